@@ -1,24 +1,49 @@
-"""Session-level helpers: the shared checkpoint folder and lineage cuts."""
+"""Session-level helpers: the shared checkpoint and output folders, lineage cuts.
+
+Both folders come from the session (`spark.checkpoint.dir`, `wardflow.output.dir`)
+and must be shared by the cluster.  Only when Spark runs in local mode, on one
+machine, and a folder is unset does the library make a fresh scratch folder of
+its own for the session.
+"""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_CONF = "wardflow.output.dir"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
     Iterative and stateful jobs cut lineage there so that a lost executor costs one
-    stage, not a replay from the sources.  The folder is set by whoever starts the
-    session; this library never picks a machine-local one.
+    stage, not a replay from the sources.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        found = tempfile.mkdtemp(prefix="wardflow-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return sc.getCheckpointDir() or found
+
+
+def output_root(spark: SparkSession) -> str:
+    """The folder jobs write their results under (wardflow.output.dir)."""
+    found = spark.conf.get(OUTPUT_CONF, None)
     if not found:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not _is_local(spark):
+            raise RuntimeError(f"set {OUTPUT_CONF} to a folder shared by the cluster")
+        found = tempfile.mkdtemp(prefix="wardflow-output-")
+        spark.conf.set(OUTPUT_CONF, found)
     return found
 
 
