@@ -3,7 +3,7 @@ SparkSession and the folder of a hospital snapshot.
 
 Read-only jobs return their result DataFrame lazily.  Jobs that change tables or
 produce files write them under the session's output folder
-(`wardflow.output.dir`), in a fresh sub-folder per run, and return a DataFrame
+(`spark.wardflow.output.dir`), in a fresh sub-folder per run, and return a DataFrame
 read back from what they wrote, so the caller sees exactly the persisted result.
 Changed tables are written together as one committed snapshot version (see
 `wardflow.sources.snapshot`).

@@ -1,6 +1,6 @@
 """Session-level helpers: the shared checkpoint and output folders, lineage cuts.
 
-Both folders come from the session (`spark.checkpoint.dir`, `wardflow.output.dir`)
+Both folders come from the session (`spark.checkpoint.dir`, `spark.wardflow.output.dir`)
 and must be shared by the cluster.  Only when Spark runs in local mode, on one
 machine, and a folder is unset does the library make a fresh scratch folder of
 its own for the session.
@@ -12,7 +12,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "wardflow.output.dir"
+OUTPUT_CONF = "spark.wardflow.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """The folder jobs write their results under (wardflow.output.dir)."""
+    """The folder jobs write their results under (spark.wardflow.output.dir)."""
     found = spark.conf.get(OUTPUT_CONF, None)
     if not found:
         if not _is_local(spark):
