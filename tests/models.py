@@ -140,3 +140,87 @@ def admit_model(requests, patients, doctors, beds, admissions, fatigue=True):
                 if n >= 5:
                     doc_state[d] = (True, ts + datetime.timedelta(hours=8))
     return out
+
+
+def census_model(requests, patients, doctors, beds, admissions):
+    """Admits and discharges in seq order; before each request, Fatigued doctors
+    whose deadline is at or before its ts become Available.  requests: dicts (seq,
+    ts, kind, valid, admission_id, patient_id, doctor_id, bed_id, discharge_date as
+    a date or None).  Returns ({seq: reason}, {bed_id: status}, {doctor_id: status})."""
+    adm = {a["admission_id"]: dict(a) for a in admissions}
+    p_act, d_act, crit = {}, {}, {}
+    for a in admissions:
+        if norm(a["status"]) == "active":
+            p_act[a["patient_id"]] = p_act.get(a["patient_id"], 0) + 1
+            d_act[a["doctor_id"]] = d_act.get(a["doctor_id"], 0) + 1
+        if a["patient_id"] in patients and norm(patients[a["patient_id"]]) == "critical":
+            crit.setdefault(a["doctor_id"], []).append(a["admission_date"])
+    bed = {b: v[1] for b, v in beds.items()}
+    doc = {d: [v[1], v[2]] for d, v in doctors.items()}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        ts = r["ts"]
+        for d, st in doc.items():
+            if norm(st[0]) == "fatigued" and st[1] is not None and st[1] <= ts:
+                doc[d] = ["Available", None]
+        if r["kind"] == "admit":
+            p, d, b, a = r["patient_id"], r["doctor_id"], r["bed_id"], r["admission_id"]
+            level = norm(patients.get(p))
+            st = doc.get(d)
+            reason = None
+            if not r["valid"]:
+                reason = "malformed"
+            elif p not in patients:
+                reason = "patient_missing"
+            elif d not in doctors:
+                reason = "doctor_missing"
+            elif norm(st[0]) == "fatigued" and (st[1] is None or st[1] > ts):
+                reason = "doctor_fatigued"
+            elif norm(doctors[d][0]) not in SPEC.get(level, set()):
+                reason = "specialization_not_allowed"
+            elif p_act.get(p, 0) > 0:
+                reason = "patient_already_active"
+            elif b not in beds:
+                reason = "bed_missing"
+            elif norm(bed[b]) != "available":
+                reason = "bed_not_available"
+            elif norm(beds[b][0]) not in BEDS.get(level, set()):
+                reason = "bed_type_not_allowed"
+            elif a in adm:
+                reason = "duplicate_admission_id"
+            out[r["seq"]] = reason
+            if reason is None:
+                adm[a] = {"admission_id": a, "admission_date": ts, "status": "Active", "patient_id": p,
+                          "doctor_id": d, "bed_id": b}
+                p_act[p] = p_act.get(p, 0) + 1
+                d_act[d] = d_act.get(d, 0) + 1
+                bed[b] = "Occupied"
+                doc[d][0] = "Busy"
+                if level == "critical":
+                    crit.setdefault(d, []).append(ts)
+                    n = sum(1 for x in crit[d] if ts - datetime.timedelta(hours=12) <= x <= ts)
+                    if n >= 5:
+                        doc[d] = ["Fatigued", ts + datetime.timedelta(hours=8)]
+        else:
+            a = r["admission_id"]
+            reason = None
+            if not r["valid"] or r["discharge_date"] is None:
+                reason = "malformed"
+            elif a not in adm:
+                reason = "admission_missing"
+            elif norm(adm[a]["status"]) == "discharged":
+                reason = "already_discharged"
+            elif r["discharge_date"] < adm[a]["admission_date"].date():
+                reason = "date_before_admission"
+            out[r["seq"]] = reason
+            if reason is None:
+                row = adm[a]
+                was_active = norm(row["status"]) == "active"
+                row["status"] = "Discharged"
+                if was_active:
+                    p_act[row["patient_id"]] -= 1
+                    d_act[row["doctor_id"]] -= 1
+                bed[row["bed_id"]] = "Available" if row["bed_id"] in bed else None
+                if row["doctor_id"] in doc and d_act.get(row["doctor_id"], 0) == 0:
+                    doc[row["doctor_id"]][0] = "Available"
+    return out, {b: s for b, s in bed.items() if b in beds}, {d: s[0] for d, s in doc.items()}

@@ -147,3 +147,23 @@ def test_conflict_chain(spark):
         "doctor_id long, bed_id long")
     got = sorted((r.seq, r.reason) for r in A.resolve_admission_conflicts(t, cmds).collect())
     assert got == [(1, None), (2, "patient_already_active"), (3, None), (4, "patient_already_active")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001"])
+def test_census_replay_matches_model(spark, folder):
+    from tests.models import census_model
+
+    t = load_tables(spark, sf_dir(folder))
+    classified = Q.classify(t.api_request.dropDuplicates(["seq"])).cache()
+    adm_cmds = Q.commands_of(classified, "admit")
+    dis_cmds = Q.commands_of(classified, "discharge")
+    reqs = [r.asDict() for r in A.census_requests(adm_cmds, dis_cmds).collect()]
+    patients = {r.patient_id: r.emergency_level for r in t.patient.collect()}
+    doctors = {r.doctor_id: (r.specialization, r.availability_status, r.fatigued_until) for r in t.doctor.collect()}
+    beds = {r.bed_id: (r.bed_type, r.status) for r in t.bed.collect()}
+    admissions = [r.asDict() for r in t.admission.collect()]
+    want, want_beds, want_docs = census_model(reqs, patients, doctors, beds, admissions)
+    tables, out = A.replay_census(t, adm_cmds, dis_cmds)
+    assert {r.seq: r.reason for r in out.collect()} == want
+    assert {r.bed_id: r.status for r in tables["bed"].collect()} == want_beds
+    assert {r.doctor_id: r.availability_status for r in tables["doctor"].collect()} == want_docs

@@ -384,6 +384,37 @@ def _stored_fatigue_end(r: DataFrame, look: dict) -> DataFrame:
     return expiry.join(freed, "doctor_id", "left").select("doctor_id", F.least("_freed", "s_expiry").alias("s_free"))
 
 
+def _census_lost(r: DataFrame, inc: DataFrame, still: DataFrame, events: DataFrame, look: dict) -> DataFrame:
+    """Pending admissions that can no longer pass, with discharges in play.
+
+    A bed that is not Available, or a patient with an Active admission, can only be
+    freed by a discharge that acts on that bed or patient.  When every event on
+    the key so far comes before the request and no pending discharge on the key
+    comes before it, the request must fail; an admission id once taken is never
+    freed.
+    """
+    pend = r.join(still, "seq", "left_semi")
+    dis = pend.filter(F.col("kind") == "discharge").select("seq")
+    dmin = inc.join(dis, "seq", "left_semi").groupBy("kt", "kv").agg(F.min("seq").alias("dmin"))
+    adm = pend.filter(F.col("kind") == "admit").select("seq", "patient_id", "bed_id", "admission_id", "s_bed")
+    bed_ev = events.filter(F.col("bed_id").isNotNull()).groupBy("bed_id").agg(
+        F.max_by("bed_status", "seq").alias("_bs"), F.max("seq").alias("_bmax"))
+    pat_ev = events.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.sum("d_patient").alias("_pd"), F.max("seq").alias("_pmax"))
+    ids = events.filter(F.col("kind") == "admit").select("admission_id").distinct().withColumn("_idt", F.lit(True))
+    b_d = dmin.filter(F.col("kt") == "b").select(F.col("kv").alias("bed_id"), F.col("dmin").alias("_bd"))
+    p_d = dmin.filter(F.col("kt") == "p").select(F.col("kv").alias("patient_id"), F.col("dmin").alias("_pdm"))
+    a = adm.join(bed_ev, "bed_id", "left").join(pat_ev, "patient_id", "left").join(ids, "admission_id", "left")
+    a = a.join(b_d, "bed_id", "left").join(p_d, "patient_id", "left").join(look["patient_active"], "patient_id", "left")
+    bed_blocked = (~is_value(F.coalesce("_bs", "s_bed"), "Available")
+                   & F.coalesce(F.col("_bmax") < F.col("seq"), F.lit(True))
+                   & F.coalesce(F.col("_bd") > F.col("seq"), F.lit(True)))
+    pat_blocked = ((F.coalesce("s_pact", F.lit(0)) + F.coalesce("_pd", F.lit(0)) > 0)
+                   & F.coalesce(F.col("_pmax") < F.col("seq"), F.lit(True))
+                   & F.coalesce(F.col("_pdm") > F.col("seq"), F.lit(True)))
+    return a.filter(bed_blocked | pat_blocked | F.coalesce("_idt", F.lit(False))).select("seq")
+
+
 # Key types each mode orders requests by.
 MODE_KEYS = {
     "resolve": ["p", "b", "a"],
@@ -473,6 +504,8 @@ def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = Non
                 F.struct(F.lit(k).alias("kt"), key_cols[k].alias("kv")) for k in kinds if k != "d"])).alias("k")
             ).select("k.kt", "k.kv").filter(F.col("kv").isNotNull()).distinct()
             decided = decided.unionByName(pinc.join(taken, ["kt", "kv"], "left_semi").select("seq"))
+        else:
+            decided = decided.unionByName(_census_lost(r, inc, pending.join(ready, "seq", "left_anti"), events, look))
         pending = cut(pending.join(decided, "seq", "left_anti"))
     if stats is not None:
         stats["rounds"] = rounds

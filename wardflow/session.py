@@ -9,6 +9,7 @@ its own for the session.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,13 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise `df` into the shared checkpoint folder and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise `df` as a table in the shared checkpoint folder and read it back.
+
+    The result is a plain Parquet scan: its plan keeps nothing of the lineage, so an
+    iterative job's plans stay the same size from round to round, and a lost
+    executor never forces a recomputation from the sources.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/wardflow-cut/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
