@@ -34,6 +34,7 @@ CASES = [
     ("next_ids", R.next_ids, R.NEXT_IDS_SQL),
     ("scope_by_role", R.scope_by_role, R.SCOPE_BY_ROLE_SQL),
     ("eligible_options", R.eligible_options, R.ELIGIBLE_OPTIONS_SQL),
+    ("search_patients", R.search_patients, R.SEARCH_PATIENTS_SQL),
 ]
 
 

@@ -853,6 +853,13 @@ def search_rows(df: DataFrame, text: str, columns=None) -> DataFrame:
     return df.filter(F.lower(shown).contains(text.lower()))
 
 
+SEARCH_PATIENTS_SQL = """
+SELECT * FROM (""" + PATIENT_ROSTER_SQL + """) r
+WHERE contains(lower(concat_ws(' ', CAST(patient_id AS VARCHAR), name, CAST(age AS VARCHAR), gender,
+                               emergency_level, current_status, CAST(admission_id AS VARCHAR))), 'ka')
+"""
+
+
 def search_patients(t: Tables, needle: str = "ka") -> DataFrame:
     """Case-insensitive literal search over the patient roster as displayed."""
     return search_rows(patient_roster(t), needle)
