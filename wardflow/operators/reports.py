@@ -38,8 +38,9 @@ def _zero(c: str) -> F.Column:
 
 
 def active_admissions_only(admission: DataFrame) -> DataFrame:
-    """Admission rows whose status is Active (filter pushed into the scan)."""
-    return admission.filter(is_active("status"))
+    """Admission rows whose status is Active.  The plain null test is pushed into
+    the Parquet reader; the normalised comparison runs right after the scan."""
+    return admission.filter(F.col("status").isNotNull() & is_active("status"))
 
 
 # --------------------------------------------------------------------------- dashboard
