@@ -228,8 +228,7 @@ def _state(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFr
     })
     s = s.drop("s_bed").join(look["bed"].select("bed_id", "s_bed"), "bed_id", "left")
     s = s.join(look["patient_active"], "patient_id", "left").join(look["doctor_active"], "doctor_id", "left")
-    # Materialised once: the per-key timelines below all start from these rows.
-    s = cut(s.fillna({"s_pact": 0, "s_dact": 0}))
+    s = s.fillna({"s_pact": 0, "s_dact": 0})
     pat = _timeline(s, events, "patient_id", ["d_patient"], {
         "p_delta": lambda w: F.sum("d_patient").over(w)})
     bed = _timeline(s, events, "bed_id", ["bed_status"], {
@@ -243,7 +242,7 @@ def _state(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFr
                 F.col("expiry_seq").alias("exp"))), ignorenulls=True).over(w),
         })
         s = s.join(doc, "seq", "left")
-    return cut(s.fillna({c: 0 for c in ("p_delta", "d_delta") if c in s.columns}))
+    return s.fillna({c: 0 for c in ("p_delta", "d_delta") if c in s.columns})
 
 
 # --------------------------------------------------------------------------- judging
