@@ -1,9 +1,9 @@
 """Admissions and discharges in bulk, exactly as if applied one at a time.
 
-An admission request is judged by nine checks in order: patient_missing,
+An admission request is assessed by nine checks in order: patient_missing,
 doctor_missing, doctor_fatigued, specialization_not_allowed,
 patient_already_active, bed_missing, bed_not_available, bed_type_not_allowed,
-duplicate_admission_id.  A discharge is judged by admission_missing,
+duplicate_admission_id.  A discharge is assessed by admission_missing,
 already_discharged and date_before_admission.  Requests change shared state
 (a bed becomes Occupied, a patient Active, an admission id taken, a doctor
 Fatigued or freed), so whether a request passes depends on which earlier
@@ -12,7 +12,7 @@ requests passed.
 The engine decides requests in rounds.  Every request touches a few keys (its
 patient, bed, admission id, and its doctor where fatigue can change); in each
 round, every pending request that is the earliest pending one on all of its keys
-is judged against the requests already accepted, and the accepted ones become
+is assessed against the requests already accepted, and the accepted ones become
 events.  The earliest pending request overall is always ready, so the loop ends,
 and unrelated requests are decided in the same round, so the number of rounds is
 the length of the longest chain of requests competing for shared keys, not the
@@ -245,10 +245,10 @@ def _state(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFr
     return s.fillna({c: 0 for c in ("p_delta", "d_delta") if c in s.columns})
 
 
-# --------------------------------------------------------------------------- judging
+# --------------------------------------------------------------------------- checking requests
 
-def _judge(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFrame:
-    """Candidates with `reason` (null = accepted), judged against the accepted
+def _assess(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFrame:
+    """Candidates with `reason` (null = accepted), assessed against the accepted
     requests with a smaller seq, plus what an accepted one changes."""
     s = _state(cands, events, mode, look)
     is_admit = F.col("kind") == "admit"
@@ -296,9 +296,9 @@ def _judge(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFr
     })
 
 
-def _events_of(judged: DataFrame, events: DataFrame, mode: str, all_reqs: DataFrame) -> DataFrame:
-    """The events produced by the accepted rows of `judged`."""
-    acc = judged.filter(F.col("reason").isNull())
+def _events_of(assessed: DataFrame, events: DataFrame, mode: str, all_reqs: DataFrame) -> DataFrame:
+    """The events produced by the accepted rows of `assessed`."""
+    acc = assessed.filter(F.col("reason").isNull())
     is_admit = F.col("kind") == "admit"
     if mode in ("admit", "census"):
         # Accepted Critical admissions of the doctor within the last 12 hours.  The
@@ -479,8 +479,8 @@ def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = Non
                           & ~F.coalesce(F.col("discharge_date") < F.to_date("a_date"), F.lit(False)))
         first = ok.groupBy("admission_id").agg(F.min("seq").alias("seq"))
         winners = ok.join(first, ["admission_id", "seq"], "left_semi")
-        judged0 = cut(_judge(winners, events, mode, look))
-        events = cut(_events_of(judged0, events, mode, times))
+        assessed0 = cut(_assess(winners, events, mode, look))
+        events = cut(_events_of(assessed0, events, mode, times))
         pending = pending.join(early.select("seq"), "seq", "left_anti")
     pending = cut(pending)
     monotone = mode != "census"
@@ -493,8 +493,8 @@ def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = Non
             F.min((F.col("seq") == F.col("m")).cast("int")).alias("ok")).filter("ok = 1").select("seq")
         # A request with no key at all is ready as well.
         ready = ready.unionByName(pending.join(pinc.select("seq").distinct(), "seq", "left_anti"))
-        judged = cut(_judge(r.join(ready, "seq", "left_semi"), events, mode, look))
-        events = cut(events.unionByName(_events_of(judged, events, mode, times)))
+        assessed = cut(_assess(r.join(ready, "seq", "left_semi"), events, mode, look))
+        events = cut(events.unionByName(_events_of(assessed, events, mode, times)))
         decided = ready
         if monotone:
             # Keys only ever get taken here, so a pending request that shares a key
@@ -508,19 +508,19 @@ def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = Non
         pending = cut(pending.join(decided, "seq", "left_anti"))
     if stats is not None:
         stats["rounds"] = rounds
-    final = _judge(r, events, mode, look)
+    final = _assess(r, events, mode, look)
     return final.select("seq", "kind", F.col("reason").isNull().alias("accepted"), "reason"), events
 
 
 # --------------------------------------------------------------------------- results
 
 def validate_admissions(t: Tables, commands: DataFrame) -> DataFrame:
-    """Each admission request judged alone against the stored tables:
+    """Each admission request assessed alone against the stored tables:
     seq, passed, reason."""
     look = _lookups(t)
     r = _static(t, admit_requests(commands), "resolve", look)
     empty = t.spark.createDataFrame([], EVENT_SCHEMA)
-    j = _judge(r.withColumn("s_expiry", F.lit(None).cast("long")), empty, "resolve", look)
+    j = _assess(r.withColumn("s_expiry", F.lit(None).cast("long")), empty, "resolve", look)
     return j.select("seq", F.col("reason").isNull().alias("passed"), "reason")
 
 
