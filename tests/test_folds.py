@@ -167,3 +167,35 @@ def test_census_replay_matches_model(spark, folder):
     assert {r.seq: r.reason for r in out.collect()} == want
     assert {r.bed_id: r.status for r in tables["bed"].collect()} == want_beds
     assert {r.doctor_id: r.availability_status for r in tables["doctor"].collect()} == want_docs
+
+
+def test_block_walk_equals_single_steps():
+    import random
+
+    import numpy as np
+
+    from wardflow.operators.stock import INT32_MAX, _fold_run
+
+    rng = random.Random(7)
+    for _ in range(200):
+        n = rng.randint(1, 3000)
+        uses = np.array([rng.random() < 0.7 for _ in range(n)])
+        amounts = np.array([rng.choice([rng.randint(-5, 60), rng.randint(0, 10), 2**31 - 1]) for _ in range(n)],
+                           dtype=np.int64)
+        q0 = rng.randint(-20, 200)
+        acc, why = np.zeros(n, bool), np.empty(n, object)
+        old, new = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        final = _fold_run(q0, uses, amounts, acc, why, old, new)
+        q = q0
+        for i in range(n):
+            a = int(amounts[i])
+            if uses[i] and q < a:
+                want = "insufficient_stock"
+            else:
+                nq = q - a if uses[i] else q + a
+                want = "negative_result" if nq < 0 else ("quantity_overflow" if nq > INT32_MAX else None)
+            assert why[i] == want and acc[i] == (want is None)
+            if want is None:
+                assert (old[i], new[i]) == (q, nq)
+                q = nq
+        assert final == q

@@ -8,7 +8,9 @@ that pass them enter the fold.
 
 The fold hash-partitions movements by item and sorts each partition by (item,
 seq) with Spark's external sort; `mapInPandas` then walks the sorted Arrow
-batches and carries one integer per item across batch boundaries.  No item's
+batches and carries one integer per item across batch boundaries.  Within a
+batch, movements are applied a block at a time with a cumulative sum, stepping
+singly only at a refusal.  No item's
 history is ever collected: memory per task is one batch, whatever the size of a
 busy item.  The walk over one item is inherently sequential, which bounds the
 speed-up for an item holding a large share of the feed; all other items proceed
@@ -48,8 +50,48 @@ def movement_checks(movements: DataFrame, inventory: DataFrame) -> DataFrame:
     return m.withColumn("static_reason", static).drop("_item")
 
 
+BLOCK = 1024
+
+
+def _fold_run(q: int, uses, amounts, accepted, reason, old, new):
+    """Apply one item's consecutive movements starting from quantity q; fills the
+    output arrays in place and returns the final quantity.
+
+    Movements are taken in blocks: a block's cumulative sum tells at once whether
+    every movement in it would pass; only at the first refusal does the walk take
+    a single step and resume after it.
+    """
+    n = len(amounts)
+    delta = np.where(uses, -amounts, amounts)
+    i = 0
+    while i < n:
+        j = min(n, i + BLOCK)
+        d = delta[i:j]
+        after = q + np.cumsum(d)
+        before = after - d
+        bad = (uses[i:j] & (before < amounts[i:j])) | (after < 0) | (after > INT32_MAX)
+        k = int(np.argmax(bad)) if bad.any() else j - i
+        if k:
+            accepted[i:i + k] = True
+            old[i:i + k] = before[:k]
+            new[i:i + k] = after[:k]
+            q = int(after[k - 1])
+        i += k
+        if i < j:
+            a = int(amounts[i])
+            if uses[i] and q < a:
+                reason[i] = "insufficient_stock"
+            elif (q - a if uses[i] else q + a) < 0:
+                reason[i] = "negative_result"
+            else:
+                reason[i] = "quantity_overflow"
+            i += 1
+    return q
+
+
 def _fold_batches(batches):
-    """Walk movements sorted by (inventory_id, seq), carrying each item's quantity."""
+    """Walk movements sorted by (inventory_id, seq), carrying each item's quantity
+    across batch boundaries."""
     current_item, q = None, 0
     for pdf in batches:
         n = len(pdf)
@@ -63,28 +105,12 @@ def _fold_batches(batches):
         reason = np.empty(n, dtype=object)
         old = np.zeros(n, dtype=np.int64)
         new = np.zeros(n, dtype=np.int64)
-        for i in range(n):
-            item = items[i]
-            if item != current_item:
-                current_item, q = item, int(q0[i])
-            a = int(amounts[i])
-            old[i] = q
-            if uses[i]:
-                if q < a:
-                    reason[i] = "insufficient_stock"
-                    continue
-                nq = q - a
-            else:
-                nq = q + a
-            if nq < 0:
-                reason[i] = "negative_result"
-                continue
-            if nq > INT32_MAX:
-                reason[i] = "quantity_overflow"
-                continue
-            q = nq
-            accepted[i] = True
-            new[i] = nq
+        starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
+        ends = np.r_[starts[1:], n]
+        for s0, e0 in zip(starts, ends):
+            if items[s0] != current_item:
+                current_item, q = items[s0], int(q0[s0])
+            q = _fold_run(q, uses[s0:e0], amounts[s0:e0], accepted[s0:e0], reason[s0:e0], old[s0:e0], new[s0:e0])
         yield pd.DataFrame(
             {
                 "seq": pdf["seq"].to_numpy(),
