@@ -76,12 +76,10 @@ def read_snapshot(spark: SparkSession, root: str, version: str | None = None) ->
             path = f"{root.rstrip('/')}/version={v}/{name}"
             try:
                 frames[name] = spark.read.schema(ALL_TABLES[name]).parquet(path)
-                spark.read.parquet(path).schema  # confirm the folder exists
                 break
-            except Exception as err:
+            except Exception as err:  # this version does not contain the table
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
-                frames.pop(name, None)
     return Tables(spark, None, frames)
 
 
