@@ -167,3 +167,40 @@ def test_classify_made_up_requests(spark):
         6: ("unknown", None, False),
         7: ("discharge", 9, False),
     }
+
+
+def test_register_inventory_scenario(spark):
+    from wardflow.sources.schemas import HOSPITAL, INVENTORY, RESOURCE_CATALOG
+    from wardflow.sources.tables import Tables
+
+    # Made-up catalog and requests.
+    res = spark.createDataFrame([(401, "Café Gauze"), (402, "Saline Bag")], RESOURCE_CATALOG)
+    hosp = spark.createDataFrame([(1, "General", None, None), (2, "North", None, None)], HOSPITAL)
+    inv = spark.createDataFrame([(501, 10, 5, 1, 402)], INVENTORY)
+    t = Tables(spark, None, {"resource_catalog": res, "hospital": hosp, "inventory": inv})
+    ts = datetime.datetime(2026, 1, 1)
+    cmds = spark.createDataFrame([
+        (1, ts, None, True, "CAFE gauze", 1, 5, 2),     # found 401
+        (2, ts, None, True, "Cafe  Gauze", 1, 5, 2),    # spaces count: new resource 403
+        (3, ts, None, True, "cafe  gauze", 2, 5, 2),    # finds 403 created just before
+        (4, ts, None, True, "saline bag", 1, 5, 2),     # stored row 501 tracks it
+        (5, ts, None, True, "Swab", 9, 5, 2),           # hospital missing; resource 404 still created
+        (6, ts, None, True, "Café Gauze", 1, 5, 2),     # registered by seq 1
+        (7, ts, None, True, "Swab", 2, -1, 2),          # negative quantity
+        (8, ts, None, False, None, None, None, None),   # malformed
+    ], "seq long, ts timestamp_ntz, target_id long, valid boolean, resource_name string, hospital_id long, "
+       "quantity int, threshold_level int")
+    tables, out = C.register_inventory(t, cmds)
+    got = {r.seq: (r.accepted, r.reason, r.resource_id, r.inventory_id) for r in out.collect()}
+    assert got == {
+        1: (True, None, 401, 502),
+        2: (True, None, 403, 503),
+        3: (True, None, 403, 504),
+        4: (False, "already_tracked", 402, None),
+        5: (False, "hospital_missing", 404, None),
+        6: (False, "already_tracked", 401, None),
+        7: (False, "bad_amount", 404, None),
+        8: (False, "malformed", None, None),
+    }
+    names = {r.resource_id: r.resource_name for r in tables["resource_catalog"].collect()}
+    assert names == {401: "Café Gauze", 402: "Saline Bag", 403: "Cafe  Gauze", 404: "Swab"}
