@@ -92,7 +92,11 @@ def classify(requests: DataFrame) -> DataFrame:
         for f in fields:
             r = r.when(~_field_ok(v, f), F.lit(f"bad_field:{f}"))
         reason = reason.when(F.col("kind") == name, r)
-    typed = [_typed(v, f).alias(f) for f in _all_fields()]
+    # Extract a field only for the routes that declare it.
+    typed = []
+    for f in _all_fields():
+        kinds = [k for k, (_, _, fields) in ROUTES.items() if f in fields]
+        typed.append(F.when(F.col("kind").isin(kinds), _typed(v, f)).alias(f))
     return df.select(
         "seq", "ts", "method", "path", "username", "body", "kind", "target_id",
         reason.isNull().alias("valid"), reason.alias("reason"), *typed,
