@@ -127,3 +127,34 @@ def detect_fatigue(t: Tables, limit: int = 5, window_hours: int = 12, rest_hours
         F.col("count").cast("long").alias("critical_count"),
         (F.col("admission_date") + hours(rest_hours)).alias("fatigued_until"),
     )
+
+
+DETECT_FATIGUE_SQL = """
+WITH c AS (SELECT admission_id, doctor_id, admission_date FROM admission
+           WHERE patient_id IN (SELECT patient_id FROM patient WHERE lower(trim(emergency_level)) = 'critical')),
+w AS (SELECT *, count(*) OVER (PARTITION BY doctor_id ORDER BY admission_date
+                               RANGE BETWEEN INTERVAL 12 HOURS PRECEDING AND CURRENT ROW) AS n FROM c)
+SELECT admission_id, doctor_id, admission_date, n::BIGINT AS critical_count,
+       admission_date + INTERVAL 8 HOURS AS fatigued_until
+FROM w WHERE n >= 5
+"""
+
+EXPIRE_FATIGUE_SQL = """
+SELECT doctor_id,
+       CASE WHEN due THEN 'Available' ELSE availability_status END AS availability_status,
+       CASE WHEN due THEN NULL ELSE fatigued_until END AS fatigued_until
+FROM (SELECT *, coalesce(lower(trim(availability_status)) = 'fatigued'
+                         AND fatigued_until <= TIMESTAMP '2026-01-01 00:00:00', false) AS due FROM doctor) d
+"""
+
+ADMISSION_EFFECTS_SQL = """
+SELECT 'bed' AS entity, b.bed_id AS id,
+       CASE WHEN EXISTS (SELECT 1 FROM admission a WHERE a.bed_id = b.bed_id AND lower(trim(a.status)) = 'active')
+            THEN 'Occupied' ELSE b.status END AS status
+FROM bed b
+UNION ALL
+SELECT 'doctor', d.doctor_id,
+       CASE WHEN EXISTS (SELECT 1 FROM admission a WHERE a.doctor_id = d.doctor_id AND lower(trim(a.status)) = 'active')
+            THEN 'Busy' ELSE d.availability_status END
+FROM doctor d
+"""
