@@ -423,3 +423,26 @@ def purge_records(t: Tables, admission_ids: DataFrame, bed_ids: DataFrame, patie
         rows(p_out, "patient", "patient_id", True)
     )
     return {"admission": admission, "bed": bed, "patient": patient}, out
+
+
+RESET_CENSUS_SQL = """
+SELECT 'bed' AS entity, bed_id AS id, 'Available' AS status, CAST(NULL AS TIMESTAMP) AS fatigued_until FROM bed
+UNION ALL SELECT 'doctor', doctor_id, 'Available', CAST(NULL AS TIMESTAMP) FROM doctor
+"""
+
+CONSOLIDATE_HOSPITALS_SQL = """
+SELECT 'ward' AS table_name, ward_id AS row_id, (SELECT min(hospital_id) FROM hospital) AS hospital_id FROM ward
+UNION ALL SELECT 'inventory', inventory_id, (SELECT min(hospital_id) FROM hospital) FROM inventory
+"""
+
+PROVISION_ACCOUNTS_SQL = """
+WITH c AS (
+  SELECT 'admin' || CAST(i AS VARCHAR) AS username, 'Admin' AS role, CAST(NULL AS BIGINT) AS doctor_id,
+         0 AS grp, i AS pos FROM range(1, 11) t(i)
+  UNION ALL
+  SELECT 'dr' || lower(replace(replace(coalesce(name, 'none'), 'Dr. ', ''), ' ', '')) || CAST(doctor_id AS VARCHAR),
+         'Doctor', doctor_id, 1, doctor_id FROM doctor
+), f AS (SELECT * FROM c WHERE username NOT IN (SELECT username FROM users))
+SELECT username, role, doctor_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY username ORDER BY grp, pos) AS rn FROM f) WHERE rn = 1
+"""

@@ -158,3 +158,17 @@ SELECT 'doctor', d.doctor_id,
             THEN 'Busy' ELSE d.availability_status END
 FROM doctor d
 """
+
+DISCHARGE_EFFECTS_SQL = """
+WITH ch AS (SELECT bed_id, doctor_id FROM admission
+            WHERE lower(trim(status)) = 'discharged' AND discharge_date >= DATE '2025-12-01'),
+freed AS (SELECT DISTINCT doctor_id FROM ch WHERE doctor_id NOT IN
+          (SELECT doctor_id FROM admission WHERE lower(trim(status)) = 'active'))
+SELECT 'bed' AS entity, b.bed_id AS id,
+       CASE WHEN b.bed_id IN (SELECT bed_id FROM ch) THEN 'Available' ELSE b.status END AS status
+FROM bed b
+UNION ALL
+SELECT 'doctor', d.doctor_id,
+       CASE WHEN d.doctor_id IN (SELECT doctor_id FROM freed) THEN 'Available' ELSE d.availability_status END
+FROM doctor d
+"""
