@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from wardflow.functions.sequence import number_rows
 from wardflow.sources import snapshot as snap
-from wardflow.sources.tables import SchemaMismatch, load_snapshot, load_tables, read_table
+from wardflow.sources.tables import LOAD_SNAPSHOT_SQL, SchemaMismatch, load_snapshot, load_tables, read_table
 
 
 def test_snapshot_round_trip_and_latest_version(spark, scratch_dir):
@@ -56,3 +56,13 @@ def test_number_rows_matches_row_number(spark):
     got = number_rows(df, ["k"], ["g"], name="n", partitions=7).select("g", "k", "n").collect()
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k"))).select("g", "k", "n").collect()
     assert sorted(got) == sorted(want)
+
+
+def test_snapshot_counts_match_sql(spark):
+    from tests.oracle import assert_same, duck
+
+    path = sf_dir("sf0.01")
+    con = duck(path)
+    assert_same(load_snapshot(spark, path), con, LOAD_SNAPSHOT_SQL)
+    up = snap.upgrade_schema(snap.older_layout(load_tables(spark, path)))["admission"]
+    assert_same(up.select("admission_id", "admission_date"), con, snap.UPGRADE_SCHEMA_SQL)

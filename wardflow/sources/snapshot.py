@@ -139,3 +139,14 @@ def export_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("ignoreNullFields", "false").option(
         "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss"
     ).option("dateFormat", "yyyy-MM-dd").json(path)
+
+
+UPGRADE_SCHEMA_SQL = """
+SELECT admission_id, CAST(CAST(admission_date AS DATE) AS TIMESTAMP) AS admission_date FROM admission
+"""
+
+WRITE_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}"
+    for name in ["hospital", "ward", "bed", "doctor", "patient", "admission", "resource_catalog", "inventory",
+                 "notification", "users"]
+)

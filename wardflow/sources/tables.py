@@ -96,3 +96,8 @@ def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+LOAD_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in ALL_TABLES
+)
