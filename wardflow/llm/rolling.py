@@ -42,3 +42,10 @@ class SliceHashes:
         """Of every slice of `length` bytes."""
         count = len(self._sums) - length
         return mixed((self._sums[length:] - self._sums[:count]) * self._inverse[:count])
+
+
+def sketch(data: bytes, length: int = 32, piece: int = 1 << 20) -> int:
+    """The smallest hash of any `length` bytes: mostly the same for texts that share most of them."""
+    array = np.frombuffer(data.ljust(length), np.uint8)
+    ends = range(0, len(array) - length + 1, piece)
+    return int(min(SliceHashes(array[at : at + piece + length - 1], 3).grams(length).min() for at in ends) >> U64(1))
