@@ -155,6 +155,13 @@ def test_classify_made_up_requests(spark):
         (6, ts, "GET", "/api/beds", "u", None),
         (7, ts, "PUT", "/api/admissions/9/discharge", "u", '{"discharge_date": null}'),
         (7, ts, "PUT", "/api/admissions/9/discharge", "u", '{"discharge_date": null}'),
+        # Numbers too large for their column, and text around the object.
+        (8, ts, "POST", "/api/beds", "u", '{"bed_id": "12345678901234567890123", "ward_id": 1, "bed_type": "ICU"}'),
+        (9, ts, "POST", "/api/inventory", "u", '{"resource_name": "A", "hospital_id": 1, "quantity": 3000000000, "threshold_level": 1}'),
+        (10, ts, "PUT", "/api/beds/17/status", "u", '{"status": "Available"} trailing'),
+        (11, ts, "PUT", "/api/beds/17/status", "u", '{"status": "Available"}} trailing'),
+        (12, ts, "PUT", "/api/beds/17/status", "u", '{"status": "Available"}] trailing'),
+        (13, ts, "PUT", "/api/beds/17/status", "u", ' {"status": "Available"}\n '),
     ]
     df = spark.createDataFrame(rows, API_REQUEST)
     got = {r.seq: (r.kind, r.target_id, r.valid) for r in Q.read_commands(df).collect()}
@@ -166,6 +173,12 @@ def test_classify_made_up_requests(spark):
         5: ("remove_bed", 17, True),
         6: ("unknown", None, False),
         7: ("discharge", 9, False),
+        8: ("add_bed", None, False),
+        9: ("register_inventory", None, False),
+        10: ("bed_status", 17, False),
+        11: ("bed_status", 17, False),
+        12: ("bed_status", 17, False),
+        13: ("bed_status", 17, True),
     }
 
 

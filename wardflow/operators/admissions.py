@@ -158,7 +158,8 @@ def _static(t: Tables, reqs: DataFrame, mode: str, look: dict | None = None) ->
         admit_ok = admit_ok & F.coalesce(F.col("s_pact") == 0, F.lit(True)) & is_value("s_bed", "Available")
     if mode == "resolve":
         admit_ok = admit_ok & ~F.col("s_fat")
-    discharge_ok = F.col("valid")
+    # Only the census can discharge admissions that an earlier request makes.
+    discharge_ok = F.col("valid") & (F.col("a_ok") | F.lit(mode == "census"))
     r = r.withColumn("eligible", F.when(F.col("kind") == "admit", admit_ok).otherwise(discharge_ok))
     return r.drop("s_pact") if "s_pact" in r.columns else r
 

@@ -278,7 +278,7 @@ def register_inventory(t: Tables, commands: DataFrame):
     tracked = t.inventory.select("hospital_id", "resource_id").distinct().withColumn("tracked", F.lit(True))
     c = c.join(tracked, ["hospital_id", "resource_id"], "left").withColumn("tracked", F.coalesce("tracked", F.lit(False)))
     c = _flag_in(c, t.hospital, "hospital_id", "hospital_id", "hospital_ok")
-    amounts_ok = (F.col("quantity") >= 0) & (F.col("threshold_level") >= 0)
+    amounts_ok = F.coalesce((F.col("quantity") >= 0) & (F.col("threshold_level") >= 0), F.lit(False))
     c = c.withColumn("pair", F.struct("hospital_id", "resource_id"))
     c = _winner(c, "pair", F.col("valid") & ~F.col("tracked") & F.col("hospital_ok") & amounts_ok)
     reason = (

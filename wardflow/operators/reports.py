@@ -899,19 +899,13 @@ SELECT u.username, a.admission_id FROM users u JOIN admission a
   OR (lower(trim(u.role)) = 'doctor' AND u.doctor_id IS NOT NULL AND a.doctor_id = u.doctor_id)
 """
 
-# Largest number of admin accounts that is replicated to every task; beyond it the
-# admin scope falls back to a shuffled cartesian product.
-ADMIN_BROADCAST_LIMIT = 100_000
-
 
 def scope_by_role(t: Tables, rows: DataFrame | None = None, principals: DataFrame | None = None) -> DataFrame:
     """Row-level scope: (username, admission_id) pairs each account may see.
 
     Doctors see the admissions of their own doctor_id (an equi-join).  Admins see
     every row, so their pairs are the product of the admin accounts with the
-    admissions; the admin list is counted first and only broadcast when it is
-    within ADMIN_BROADCAST_LIMIT.  Unknown roles and doctors without a doctor_id
-    see nothing.
+    admissions.  Unknown roles and doctors without a doctor_id see nothing.
     """
     rows = t.admission if rows is None else rows
     users = t.users if principals is None else principals
@@ -919,11 +913,7 @@ def scope_by_role(t: Tables, rows: DataFrame | None = None, principals: DataFram
     doctors = users.filter((role == "doctor") & F.col("doctor_id").isNotNull()).select("username", "doctor_id")
     doctor_scope = rows.select("admission_id", "doctor_id").join(doctors, "doctor_id").select("username", "admission_id")
     admins = users.filter(role == "admin").select("username")
-    n_admins = admins.count()
-    if n_admins == 0:
-        return doctor_scope
-    side = F.broadcast(admins) if n_admins <= ADMIN_BROADCAST_LIMIT else admins
-    admin_scope = rows.select("admission_id").crossJoin(side).select("username", "admission_id")
+    admin_scope = rows.select("admission_id").crossJoin(admins).select("username", "admission_id")
     return doctor_scope.unionByName(admin_scope)
 
 

@@ -208,9 +208,12 @@ def low_stock_alerts(t: Tables, movements: DataFrame | None = None) -> DataFrame
 
 def append_alerts(notification: DataFrame, alerts: DataFrame) -> DataFrame:
     """The notification table with the alerts appended (ids are the movements' seq)."""
-    return notification.unionByName(
-        alerts.select(F.col("seq").alias("notification_id"), "message", "type", "is_read", "created_at")
-    )
+    return notification.unionByName(alert_notifications(alerts))
+
+
+def alert_notifications(alerts: DataFrame) -> DataFrame:
+    """Alerts as rows of the notification table."""
+    return alerts.select(F.col("seq").alias("notification_id"), "message", "type", "is_read", "created_at")
 
 
 def stock_positions(t: Tables, movements: DataFrame | None = None):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
-from wardflow.operators import audits, changes, fatigue, reactions, reports, stock
+from wardflow.operators import audits, changes, fatigue, history, reactions, reports, stock
 from wardflow.session import output_root
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
@@ -461,11 +461,11 @@ def upgrade_schema(spark, root):
 
 
 def startup_maintenance(spark, root):
-    """The start-up job: upgrade the layout, provision missing accounts, expire due
-    fatigue; the resulting tables are written as one version.  Returns one row per
-    step with the rows it produced."""
+    """The start-up job: bring the stored tables to the current layout, provision missing
+    accounts, expire due fatigue; the resulting tables are written as one version.
+    What the tables hold already stays.  Returns the rows written per table."""
     t = _tables(spark, root)
-    up = snap.upgrade_schema(snap.older_layout(t))
+    up = snap.upgrade_schema({name: t[name] for name in ("admission", "doctor", "users", "notification")})
     t2 = t.replace(**up)
     new_accounts = changes.provision_accounts(t2)
     users = changes.append_accounts(t2, new_accounts, "2026-01-01 00:00:00")
@@ -475,3 +475,21 @@ def startup_maintenance(spark, root):
         {"admission": up["admission"], "doctor": doctor, "users": users, "notification": up["notification"]},
         f"{out}/snapshot")
     return counts
+
+
+# --------------------------------------------------------------------------- history
+
+def bed_turnover(spark, root):
+    return history.bed_turnover(_tables(spark, root))
+
+
+def readmission_report(spark, root):
+    return history.readmission_report(_tables(spark, root))
+
+
+def occupancy_history(spark, root):
+    return history.occupancy_history(_tables(spark, root))
+
+
+def stock_burn_rate(spark, root):
+    return history.stock_burn_rate(_tables(spark, root))

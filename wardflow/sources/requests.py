@@ -57,10 +57,22 @@ def _field_ok(v: Column, name: str) -> Column:
     t = _field_type(v, name)
     if is_integer_field(name):
         digits = (t == "STRING") & F.coalesce(F.variant_get(v, f"$.{name}", "string").rlike(r"^[0-9]+$"), F.lit(False))
-        return F.coalesce((t == "BIGINT") | digits, F.lit(False))
+        # What does not fit the table's column is no value of it.
+        return F.coalesce((t == "BIGINT") | digits, F.lit(False)) & _typed(v, name).isNotNull()
     return F.coalesce(t == "STRING", F.lit(False))
 
 
+def _ends_with_value(body: str) -> Column:
+    """Whether nothing follows the JSON value in `body`.
+
+    The parser stops after the first value.  Put into an array and into an object, the
+    value is only followed by the right bracket in both if no text comes after it.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
+
+
 def _typed(v: Column, name: str) -> Column:
     if is_integer_field(name):
         as_long = F.coalesce(
@@ -83,7 +95,7 @@ def classify(requests: DataFrame) -> DataFrame:
             target = F.when(hit, F.regexp_extract("path", f"^{pattern}$", 1).try_cast("bigint")).otherwise(target)
     df = requests.select("*", kind.alias("kind"), target.alias("target_id"), F.try_parse_json("body").alias("_v"))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & _ends_with_value("body")
     reason = F.when(F.col("kind") == "unknown", F.lit("unknown_route"))
     for name, (_, _, fields) in ROUTES.items():
         if not fields:

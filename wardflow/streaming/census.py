@@ -15,7 +15,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
 from wardflow.sources import requests as rq
@@ -30,6 +29,12 @@ def _batch_prefix(batch_id: int) -> str:
     return f"b{batch_id:012d}-"
 
 
+def _outcomes(spark: SparkSession, state_root: str, versions: list[str]) -> DataFrame:
+    """The request outcomes of the committed versions.  A batch that failed before its
+    commit marker may have left outcomes too; its retry must not see them."""
+    return spark.read.parquet(*[f"{state_root}/version={v}/census_outcome" for v in versions])
+
+
 def current_state(spark: SparkSession, initial: Tables, state_root: str) -> Tables:
     """The stored tables with admission, bed and doctor from the latest committed batch."""
     if not snap.committed_versions(spark, state_root):
@@ -46,7 +51,7 @@ def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, in
     t = current_state(spark, initial, state_root)
     fresh = batch.dropDuplicates(["seq"])
     if versions:
-        seen = spark.read.parquet(f"{state_root}/version=*/census_outcome").select("seq")
+        seen = _outcomes(spark, state_root, versions).select("seq")
         fresh = fresh.join(seen, "seq", "left_anti")
     classified = rq.classify(fresh)
     tables, outcomes = adm.replay_census(t, rq.commands_of(classified, "admit"),
@@ -80,5 +85,5 @@ def census_status(spark: SparkSession, initial: Tables, state_root: str) -> Data
 
 def census_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
     """Every request's outcome so far: seq, kind, accepted, reason."""
-    return spark.read.parquet(f"{state_root}/version=*/census_outcome").select(
-        "seq", "kind", "accepted", F.col("reason"))
+    versions = snap.committed_versions(spark, state_root)
+    return _outcomes(spark, state_root, versions).select("seq", "kind", "accepted", "reason")

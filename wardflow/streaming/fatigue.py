@@ -28,7 +28,7 @@ from wardflow.sources.schemas import ADMISSION
 
 EVENT_SCHEMA = "doctor_id long, event string, event_time_us long"
 STATE_SCHEMA = "buffer array<struct<t:long,id:long,c:boolean>>, recent array<long>, start long, until long, blocked long"
-LATENESS = "48 hours"
+LATENESS = "48 hours 1 minute"  # a row at the watermark itself would be dropped
 
 
 def _make_handler(rule: FatigueRule):

@@ -112,10 +112,16 @@ def _checked(movements: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def run_stock_alert_stream(spark: SparkSession, feed_path: str, inventory: DataFrame, resource_catalog: DataFrame,
                            out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                           available_now: bool = True):
+                           available_now: bool = True, notification: DataFrame | None = None):
     """Start (or resume) the stream; outcomes and alerts land in out_dir/outcomes and
-    out_dir/alerts, one folder per micro-batch.  Returns the StreamingQuery."""
-    from wardflow.operators.stock import alerts_from_outcomes
+    out_dir/alerts, one folder per micro-batch.  The alerts are also appended to the
+    notification table in out_dir/notification, which starts with the rows of
+    `notification`; a repeated micro-batch replaces its own rows.  Returns the
+    StreamingQuery."""
+    from wardflow.operators.stock import alert_notifications, alerts_from_outcomes
+
+    if notification is not None:
+        notification.write.mode("ignore").parquet(f"{out_dir}/notification/batch=stored")
 
     outcomes = outcome_stream(movement_stream(spark, feed_path, max_files_per_trigger), inventory)
 
@@ -124,6 +130,8 @@ def run_stock_alert_stream(spark: SparkSession, feed_path: str, inventory: DataF
         batch.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch={batch_id}")
         alerts_from_outcomes(batch, resource_catalog, inventory).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/batch={batch_id}")
+        alerts = spark.read.parquet(f"{out_dir}/alerts/batch={batch_id}")
+        alert_notifications(alerts).write.mode("overwrite").parquet(f"{out_dir}/notification/batch={batch_id}")
         batch.unpersist()
 
     writer = outcomes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -136,6 +144,11 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/alerts").drop("batch")
 
 
+def read_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The notification table with all alerts so far."""
+    return spark.read.parquet(f"{out_dir}/notification").drop("batch")
+
+
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """All movement outcomes written so far; a repeated delivery appears once."""
     return spark.read.parquet(f"{out_dir}/outcomes").drop("batch").dropDuplicates(["seq"])
