@@ -15,7 +15,9 @@ from wardflow.session import cut
 TOXIC, UNLABELLED, WORDS = 4000, 8000, 1000
 #: A word must be in so many of these texts.
 MIN_TEXTS = 5
-STEPS, RATE, DECAY = 400, 0.05, 1e-3
+#: Letters of a word's beginning.
+STEM = 4
+STEPS, RATE, DECAY = 400, 0.05, 1e-4
 #: One text in so many is kept for testing.
 HELD_OUT = 5
 
@@ -23,7 +25,9 @@ _WORD = re.compile(r"[^\W_]+")
 
 
 def text_words(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+    """The different words of a text, and how the longer ones begin, whatever their ending."""
+    words = set(_WORD.findall((text or "").lower()))
+    return words | {w[:STEM] + "-" for w in words if len(w) > STEM}
 
 
 def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
