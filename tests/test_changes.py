@@ -217,3 +217,31 @@ def test_register_inventory_scenario(spark):
     }
     names = {r.resource_id: r.resource_name for r in tables["resource_catalog"].collect()}
     assert names == {401: "Café Gauze", 402: "Saline Bag", 403: "Cafe  Gauze", 404: "Swab"}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_set_bed_status(spark, folder):
+    t, cmds, rows = _setup(spark, folder, "bed_status")
+    known = {norm(s): s for s in ("Available", "Occupied", "Maintenance")}
+    beds, want = {r.bed_id: r.status for r in t.bed.collect()}, {}
+    for r in rows:
+        if not r["valid"]:
+            want[r["seq"]] = "malformed"
+        elif norm(r["status"]) not in known:
+            want[r["seq"]] = "bad_status"
+        elif r["target_id"] not in beds:
+            want[r["seq"]] = "bed_missing"
+        else:
+            want[r["seq"]] = None
+            beds[r["target_id"]] = known[norm(r["status"])]
+    tables, out = C.set_bed_status(t, cmds)
+    assert {r.seq: r.reason for r in out.collect()} == want
+    assert {r.bed_id: r.status for r in tables["bed"].collect()} == beds
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_mark_notifications_read(spark, folder):
+    t, cmds, rows = _setup(spark, folder, "mark_read")
+    read = {r["target_id"] for r in rows if r["valid"]}
+    want = sorted((r.notification_id, True if r.notification_id in read else r.is_read) for r in t.notification.collect())
+    assert sorted(map(tuple, C.mark_notifications_read(t, cmds)[1].collect()), key=lambda r: r[0]) == want

@@ -625,15 +625,19 @@ JOIN ward w ON b.ward_id = w.ward_id JOIN hospital h ON w.hospital_id = h.hospit
 ACTIVE_ADMISSIONS_SQL = ADMISSION_DETAILS_SQL + " WHERE lower(trim(a.status)) = 'active'"
 
 
-def admission_details(t: Tables, doctor_id: int | None = None, active_only: bool = False) -> DataFrame:
-    """Every admission with patient, doctor, bed, ward and hospital details,
-    Active first, then newest."""
+def admission_detail_rows(t: Tables, doctor_id: int | None = None, active_only: bool = False) -> DataFrame:
+    """Every admission with patient, doctor, bed, ward and hospital details, in any order."""
     adm = t.admission
     if active_only:
         adm = active_admissions_only(adm)
     if doctor_id is not None:
         adm = adm.filter(F.col("doctor_id") == F.lit(doctor_id))
-    rows = _history_rows(t, adm).select(*DETAIL_COLUMNS)
+    return _history_rows(t, adm).select(*DETAIL_COLUMNS)
+
+
+def admission_details(t: Tables, doctor_id: int | None = None, active_only: bool = False) -> DataFrame:
+    """The admission details, Active first, then newest."""
+    rows = admission_detail_rows(t, doctor_id, active_only)
     order = [F.col("admission_date").desc(), F.col("admission_id").desc()]
     if not active_only:
         order = [(~is_active("status")).cast("int")] + order

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.session import cut
 from wardflow.sources.tables import Tables
 
 FOLD_SCHEMA = "seq long, inventory_id long, accepted boolean, reason string, old_quantity int, new_quantity int"
@@ -152,7 +153,7 @@ def movement_outcomes(t: Tables, movements: DataFrame | None = None) -> DataFram
 def apply_stock_movements(t: Tables, movements: DataFrame | None = None):
     """Outcomes (seq, inventory_id, accepted, reason, new_quantity) and the new
     inventory table."""
-    out = movement_outcomes(t, movements)
+    out = cut(movement_outcomes(t, movements))  # both results come from one pass over the feed
     return _new_inventory(t, out), out.select("seq", "inventory_id", "accepted", "reason", "new_quantity")
 
 
@@ -237,6 +238,7 @@ def stock_positions(t: Tables, movements: DataFrame | None = None):
         "hospital_id",
         "resource_id",
     )
+    pos = cut(pos)  # one row per stock row, read for both results
     positions = pos.select(
         "inventory_id", "quantity_before", "quantity_after", "accepted", "rejected",
         (F.col("quantity_after") < F.col("threshold_level")).alias("low_stock"),

@@ -178,7 +178,7 @@ def approx_patient_reach(spark, root):
 def export_admission_records(spark, root):
     """Admission details as JSON records: written as JSON lines, returned as
     (admission_id, record)."""
-    details = reports.admission_details(_tables(spark, root))
+    details = reports.admission_detail_rows(_tables(spark, root))
     out = output_dir(spark, "export_admission_records")
     snap.export_json(details, f"{out}/records")
     back = spark.read.schema(details.schema).json(f"{out}/records")
