@@ -146,7 +146,7 @@ def census_model(requests, patients, doctors, beds, admissions):
     """Admits and discharges in seq order; before each request, Fatigued doctors
     whose deadline is at or before its ts become Available.  requests: dicts (seq,
     ts, kind, valid, admission_id, patient_id, doctor_id, bed_id, discharge_date as
-    a date or None).  Returns ({seq: reason}, {bed_id: status}, {doctor_id: status})."""
+    a date or None).  Returns ({seq: reason}, {bed_id: status}, {doctor_id: (status, fatigued_until)})."""
     adm = {a["admission_id"]: dict(a) for a in admissions}
     p_act, d_act, crit = {}, {}, {}
     for a in admissions:
@@ -223,4 +223,4 @@ def census_model(requests, patients, doctors, beds, admissions):
                 bed[row["bed_id"]] = "Available" if row["bed_id"] in bed else None
                 if row["doctor_id"] in doc and d_act.get(row["doctor_id"], 0) == 0:
                     doc[row["doctor_id"]][0] = "Available"
-    return out, {b: s for b, s in bed.items() if b in beds}, {d: s[0] for d, s in doc.items()}
+    return out, {b: s for b, s in bed.items() if b in beds}, {d: tuple(s) for d, s in doc.items()}

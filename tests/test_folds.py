@@ -166,7 +166,7 @@ def test_census_replay_matches_model(spark, folder):
     tables, out = A.replay_census(t, adm_cmds, dis_cmds)
     assert {r.seq: r.reason for r in out.collect()} == want
     assert {r.bed_id: r.status for r in tables["bed"].collect()} == want_beds
-    assert {r.doctor_id: r.availability_status for r in tables["doctor"].collect()} == want_docs
+    assert {r.doctor_id: (r.availability_status, r.fatigued_until) for r in tables["doctor"].collect()} == want_docs
 
 
 def test_block_walk_equals_single_steps():

@@ -9,21 +9,20 @@ already_discharged and date_before_admission.  Requests change shared state
 Fatigued or freed), so whether a request passes depends on which earlier
 requests passed.
 
-The engine decides requests in rounds.  Every request touches a few keys (its
-patient, bed, admission id, and its doctor where fatigue can change); in each
-round, every pending request that is the earliest pending one on all of its keys
-is assessed against the requests already accepted, and the accepted ones become
-events.  The earliest pending request overall is always ready, so the loop ends,
-and unrelated requests are decided in the same round, so the number of rounds is
-the length of the longest chain of requests competing for shared keys, not the
-number of requests.  Each round's state is checkpointed to the shared checkpoint
+The engine works in passes.  Each pass assesses all requests at once against the
+requests that the pass before accepted, and the passes end when one accepts just
+what the last one did.  A request depends on earlier requests only, so every pass
+settles at least the earliest one still open, and usually most of them: the number
+of passes follows the longest chain in which one outcome turns the next, not the
+number of requests that share a bed, patient or doctor.  The result is that of
+applying the requests one at a time.  Each pass is written to the shared checkpoint
 folder.
 
 State "as of" a request is read with window functions over per-key timelines of
 events and requests sorted by seq (running sums and last values), never by
 pairing every request with every event of its key.
 
-Three modes share the engine:
+Four modes share the engine:
 
 * ``resolve``: fatigue is taken from the stored tables only (status Fatigued).
 * ``admit``: an accepted Critical admission counts the doctor's Critical
@@ -33,6 +32,7 @@ Three modes share the engine:
 * ``census``: as ``admit``, plus discharges (which free beds, patients and
   doctors), and before each request any Fatigued doctor whose deadline is at or
   before that request's ts becomes Available.
+* ``discharge``: discharges of stored admissions only.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ from wardflow.sources.tables import Tables
 FATIGUE_LIMIT = 5
 WINDOW_HOURS = 12
 REST_HOURS = 8
+# The expiry_seq of a rest that no request ends.
+NEVER = 2**63 - 1
 
 ADMIT_REASONS = [
     "patient_missing",
@@ -66,7 +68,7 @@ ADMIT_REASONS = [
 EVENT_SCHEMA = (
     "seq long, kind string, ts timestamp_ntz, admission_id long, patient_id long, doctor_id long, bed_id long, "
     "critical boolean, d_patient int, d_doctor int, bed_status string, doc_sets boolean, doc_state string, "
-    "until timestamp_ntz, expiry_seq long, adm_ts timestamp_ntz, discharge_date date"
+    "until timestamp_ntz, expiry_seq long, clock timestamp_ntz, adm_ts timestamp_ntz, discharge_date date"
 )
 
 
@@ -180,15 +182,44 @@ def _stored_critical_counts(t: Tables, reqs: DataFrame) -> DataFrame:
     return both.filter(F.col("_own") & (F.col("_ev") == 0)).select("seq", F.col("s_crit").cast("int").alias("s_crit"))
 
 
-def _first_request_at_or_after(all_reqs: DataFrame, points: DataFrame, after: bool) -> DataFrame:
-    """points(pid, until[, after_seq]) -> pid, expiry_seq: the smallest request seq
-    (after after_seq when `after`) whose ts is at or after `until`.  The points are
-    fatigue deadlines: few rows, joined by a range condition."""
-    reqs = all_reqs.select(F.col("seq").alias("_rseq"), F.col("ts").alias("_rts"))
-    cond = F.col("_rts") >= F.col("until")
-    if after:
-        cond = cond & (F.col("_rseq") > F.col("after_seq"))
-    return points.join(reqs, cond, "inner").groupBy("pid").agg(F.min("_rseq").alias("expiry_seq"))
+def _clocks(reqs: DataFrame) -> DataFrame:
+    """seq, ts, clock, block: the clock is the latest ts among all requests up to this one.
+
+    Requests are dealt into blocks by seq; one row per block carries the latest ts of the
+    blocks before it.
+    """
+    parts = int(reqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cut(reqs.select("seq", "ts").repartitionByRange(parts, "seq").withColumn("block", F.spark_partition_id()))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = placed.groupBy("block").agg(F.max("ts").alias("_end")).select(
+        "block", F.max("_end").over(earlier).alias("_before"))
+    so_far = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(ends, "block").select(
+        "seq", "ts", F.greatest("_before", F.max("ts").over(so_far)).alias("clock"), "block")
+
+
+def _late_expiries(clocks: DataFrame, late: DataFrame) -> DataFrame:
+    """late(seq, until) -> seq, expiry_seq: the first later request dated at or after `until`.
+
+    Only for rests that the clock had already passed when they began, because their request
+    came hours late.  Such a rest ends in its own block of requests or in the first later
+    block that reaches the deadline, so it meets the requests of two blocks at most.
+    """
+    own = late.join(clocks.select("seq", "block"), "seq")
+    ends = clocks.groupBy("block").agg(F.max("ts").alias("_end")).withColumnRenamed("block", "_next")
+    later = own.join(ends, (F.col("_next") > F.col("block")) & (F.col("_end") >= F.col("until"))).groupBy(
+        "seq", "until").agg(F.min("_next").alias("block"))
+    reqs = clocks.select(F.col("seq").alias("_rseq"), F.col("ts").alias("_rts"), "block")
+    found = own.unionByName(later).join(reqs, "block").filter(
+        (F.col("_rseq") > F.col("seq")) & (F.col("_rts") >= F.col("until")))
+    first = found.groupBy("seq").agg(F.min("_rseq").alias("expiry_seq"))
+    return late.select("seq").join(first, "seq", "left").select(
+        "seq", F.coalesce("expiry_seq", F.lit(NEVER)).alias("expiry_seq"))
+
+
+def _rest_over(until: Column, expiry_seq: Column, clock: Column, seq: Column) -> Column:
+    """Whether a rest has ended before request `seq` is handled, at which the clock shows `clock`."""
+    return F.coalesce(F.when(expiry_seq.isNotNull(), expiry_seq <= seq).otherwise(clock >= until), F.lit(False))
 
 
 # --------------------------------------------------------------------------- point-in-time state
@@ -266,12 +297,10 @@ def _assess(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataF
         has = last.isNotNull()
         src_fat = F.when(has, last["state"] == "Fatigued").otherwise(F.col("s_fat"))
         src_until = F.when(has, last["until"]).otherwise(F.col("s_until"))
-        fatigued = src_fat & (src_until.isNull() | (src_until > F.col("ts")))
         if mode == "census":
-            src_exp = F.when(has, last["exp"]).otherwise(F.col("s_expiry"))
-            fatigued = fatigued & (src_exp.isNull() | (src_exp > F.col("seq")))
-            stored_only = F.col("s_fat") & (F.col("s_free").isNull() | (F.col("seq") < F.col("s_free")))
-            fatigued = F.when(F.col("relevant"), fatigued).otherwise(stored_only)
+            fatigued = src_fat & ~_rest_over(src_until, last["exp"], F.col("clock"), F.col("seq"))
+        else:
+            fatigued = src_fat & (src_until.isNull() | (src_until > F.col("ts")))
     admit_reason = F.when(~F.col("valid"), "malformed")
     for name, bad in [
         ("patient_missing", ~F.col("p_ok")),
@@ -297,29 +326,31 @@ def _assess(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataF
     })
 
 
-def _events_of(assessed: DataFrame, events: DataFrame, mode: str, all_reqs: DataFrame) -> DataFrame:
+def _accepted_critical(acc: DataFrame, events: DataFrame) -> DataFrame:
+    """seq, e_crit: Critical admissions of the same doctor accepted before this one and dated
+    in the 12 hours up to it.  Both sides meet by doctor and half-day."""
+    half_day = F.floor(micros("ts") / (WINDOW_HOURS * 3_600_000_000))
+    ev = events.filter((F.col("kind") == "admit") & F.col("critical")).select(
+        "doctor_id", F.explode(F.array(half_day, half_day + 1)).alias("_half"),
+        F.col("seq").alias("_eseq"), F.col("ts").alias("_ets"))
+    probe = acc.filter((F.col("kind") == "admit") & F.col("critical")).select(
+        "seq", "ts", "doctor_id", half_day.alias("_half"))
+    near = probe.join(ev, ["doctor_id", "_half"]).filter(
+        (F.col("_eseq") < F.col("seq")) & F.col("_ets").between(F.col("ts") - _hours(WINDOW_HOURS), F.col("ts")))
+    return near.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("e_crit"))
+
+
+def _events_of(assessed: DataFrame, events: DataFrame, mode: str, clocks: DataFrame | None) -> DataFrame:
     """The events produced by the accepted rows of `assessed`."""
     acc = assessed.filter(F.col("reason").isNull())
     is_admit = F.col("kind") == "admit"
+    triggered, remaining = F.lit(False), F.lit(None).cast("int")
     if mode in ("admit", "census"):
-        # Accepted Critical admissions of the doctor within the last 12 hours.  The
-        # doctor is a key of every request that can reach the limit, so all of
-        # them are decided before this one.
-        ev = events.filter((F.col("kind") == "admit") & F.col("critical")).select(
-            F.col("doctor_id").alias("_ed"), F.col("ts").alias("_ets"))
-        probe = acc.filter(is_admit & F.col("critical") & F.col("relevant")).select(
-            F.col("seq").alias("_pseq"), F.col("doctor_id").alias("_pd"), F.col("ts").alias("_pts"))
-        counts = probe.join(
-            ev, (F.col("_pd") == F.col("_ed")) & (F.col("_ets") <= F.col("_pts"))
-            & (F.col("_ets") >= F.col("_pts") - _hours(WINDOW_HOURS))
-        ).groupBy("_pseq").agg(F.count(F.lit(1)).cast("int").alias("e_crit"))
-        acc = acc.join(counts.withColumnRenamed("_pseq", "seq"), "seq", "left")
-        triggered = is_admit & F.col("critical") & F.col("relevant") & (
+        acc = acc.join(_accepted_critical(acc, events), "seq", "left")
+        triggered = is_admit & F.col("critical") & (
             F.coalesce("s_crit", F.lit(0)) + F.coalesce("e_crit", F.lit(0)) + 1 >= FATIGUE_LIMIT)
+    if mode != "resolve":
         remaining = F.col("s_dact") + F.col("d_delta") - F.col("was_active").cast("int")
-    else:
-        triggered = F.lit(False)
-        remaining = F.lit(None).cast("int")
     delta = F.when(is_admit, 1).when(F.col("was_active"), -1).otherwise(0)
     out = acc.select(
         "seq", "kind", "ts", "admission_id", "patient_id", "doctor_id", "bed_id",
@@ -330,98 +361,22 @@ def _events_of(assessed: DataFrame, events: DataFrame, mode: str, all_reqs: Data
         F.when(is_admit, F.when(triggered, "Fatigued").otherwise("Busy")).otherwise("Available").alias("doc_state"),
         F.when(triggered, F.col("ts") + _hours(REST_HOURS)).alias("until"),
         F.lit(None).cast("long").alias("expiry_seq"),
+        "clock",
         F.when(is_admit, F.col("ts")).alias("adm_ts"),
         F.when(~is_admit, F.col("discharge_date")).alias("discharge_date"),
     )
     if mode == "census":
-        pts = out.filter(F.col("until").isNotNull()).select(
-            F.col("seq").alias("pid"), "until", F.col("seq").alias("after_seq"))
-        exp = _first_request_at_or_after(all_reqs, pts, True).withColumnRenamed("pid", "seq")
-        out = out.drop("expiry_seq").join(exp, "seq", "left")
+        out = cut(out)
+        late = out.filter(F.col("clock") >= F.col("until")).select("seq", "until")
+        if not late.isEmpty():
+            out = out.drop("expiry_seq").join(_late_expiries(clocks, late), "seq", "left")
     return out.select(*[f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")])
 
 
 # --------------------------------------------------------------------------- the engine
 
-def _relevant_doctors(r: DataFrame, mode: str) -> DataFrame:
-    """Doctors whose fatigue can change in this batch in a way that depends on the
-    order of decisions: those with a Critical request that could bring the 12-hour
-    count to the limit, and (admit mode) stored Fatigued doctors with a deadline,
-    whom an accepted admission after the deadline makes Busy."""
-    cand = r.filter((F.col("kind") == "admit") & F.col("eligible") & F.col("critical"))
-    cnt = trailing_counts(cand.select("doctor_id", "ts", "seq", "s_crit"), "doctor_id", "ts", WINDOW_HOURS)
-    can = cnt.filter(F.col("count") + F.coalesce("s_crit", F.lit(0)) >= FATIGUE_LIMIT).select("doctor_id")
-    if mode == "census":
-        # A stored fatigue that no request can renew ends at a point known in
-        # advance (see _stored_fatigue_end), so it needs no ordering by doctor.
-        return can.filter(F.col("doctor_id").isNotNull()).distinct().withColumn("relevant", F.lit(True))
-    stored = r.filter(F.col("s_fat") & F.col("s_until").isNotNull()).select("doctor_id")
-    return can.unionByName(stored).filter(F.col("doctor_id").isNotNull()).distinct().withColumn(
-        "relevant", F.lit(True))
-
-
-def _stored_fatigue_end(r: DataFrame, look: dict) -> DataFrame:
-    """doctor_id, s_free: for a stored Fatigued doctor no request can fatigue again,
-    the first request seq at which the stored fatigue is over.
-
-    While such a doctor is Fatigued none of their admissions can pass, so their
-    Active count only falls, through discharges of stored admissions; those are
-    decided by the admission id alone (the first valid, in-order discharge of each
-    id passes).  The fatigue ends at the earlier of the first request at or after
-    the deadline and the first passing discharge that leaves the doctor without
-    an Active admission.
-    """
-    dis = r.filter((F.col("kind") == "discharge") & F.col("eligible") & F.col("a_ok") & F.col("s_fat")
-                   & ~is_value("a_status", "Discharged")
-                   & ~F.coalesce(F.col("discharge_date") < F.to_date("a_date"), F.lit(False)))
-    first = dis.groupBy("admission_id").agg(F.min("seq").alias("seq"))
-    passed = dis.join(first, ["admission_id", "seq"], "left_semi").join(look["doctor_active"], "doctor_id", "left")
-    w = Window.partitionBy("doctor_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    passed = passed.withColumn("_left", F.coalesce("s_dact", F.lit(0)) - F.sum(
-        is_active("a_status").cast("int")).over(w))
-    freed = passed.groupBy("doctor_id").agg(F.min(F.when(F.col("_left") <= 0, F.col("seq"))).alias("_freed"))
-    expiry = r.filter(F.col("s_fat") & F.col("doctor_id").isNotNull()).select("doctor_id", "s_expiry").distinct()
-    return expiry.join(freed, "doctor_id", "left").select("doctor_id", F.least("_freed", "s_expiry").alias("s_free"))
-
-
-def _census_lost(r: DataFrame, inc: DataFrame, still: DataFrame, events: DataFrame, look: dict) -> DataFrame:
-    """Pending admissions that can no longer pass, with discharges in play.
-
-    A bed that is not Available, or a patient with an Active admission, can only be
-    freed by a discharge that acts on that bed or patient.  When every event on
-    the key so far comes before the request and no pending discharge on the key
-    comes before it, the request must fail; an admission id once taken is never
-    freed.
-    """
-    pend = r.join(still, "seq", "left_semi")
-    dis = pend.filter(F.col("kind") == "discharge").select("seq")
-    dmin = inc.join(dis, "seq", "left_semi").groupBy("kt", "kv").agg(F.min("seq").alias("dmin"))
-    adm = pend.filter(F.col("kind") == "admit").select("seq", "patient_id", "bed_id", "admission_id", "s_bed")
-    bed_ev = events.filter(F.col("bed_id").isNotNull()).groupBy("bed_id").agg(
-        F.max_by("bed_status", "seq").alias("_bs"), F.max("seq").alias("_bmax"))
-    pat_ev = events.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
-        F.sum("d_patient").alias("_pd"), F.max("seq").alias("_pmax"))
-    ids = events.filter(F.col("kind") == "admit").select("admission_id").distinct().withColumn("_idt", F.lit(True))
-    b_d = dmin.filter(F.col("kt") == "b").select(F.col("kv").alias("bed_id"), F.col("dmin").alias("_bd"))
-    p_d = dmin.filter(F.col("kt") == "p").select(F.col("kv").alias("patient_id"), F.col("dmin").alias("_pdm"))
-    a = adm.join(bed_ev, "bed_id", "left").join(pat_ev, "patient_id", "left").join(ids, "admission_id", "left")
-    a = a.join(b_d, "bed_id", "left").join(p_d, "patient_id", "left").join(look["patient_active"], "patient_id", "left")
-    bed_blocked = (~is_value(F.coalesce("_bs", "s_bed"), "Available")
-                   & F.coalesce(F.col("_bmax") < F.col("seq"), F.lit(True))
-                   & F.coalesce(F.col("_bd") > F.col("seq"), F.lit(True)))
-    pat_blocked = ((F.coalesce("s_pact", F.lit(0)) + F.coalesce("_pd", F.lit(0)) > 0)
-                   & F.coalesce(F.col("_pmax") < F.col("seq"), F.lit(True))
-                   & F.coalesce(F.col("_pdm") > F.col("seq"), F.lit(True)))
-    return a.filter(bed_blocked | pat_blocked | F.coalesce("_idt", F.lit(False))).select("seq")
-
-
-# Key types each mode orders requests by.
-MODE_KEYS = {
-    "resolve": ["p", "b", "a"],
-    "admit": ["p", "b", "a", "d"],
-    "discharge": ["a"],
-    "census": ["p", "b", "a", "d"],
-}
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.count() == b.count() and a.exceptAll(b).isEmpty()
 
 
 def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = None):
@@ -429,86 +384,30 @@ def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = Non
 
     Returns (outcomes: seq, kind, accepted, reason; events of the accepted ones).
     """
-    spark = t.spark
     look = {name: cut(df) for name, df in _lookups(t).items()}
-    times = cut(reqs.select("seq", "ts"))
+    reqs = cut(reqs)
     r = _static(t, reqs, mode, look)
     if mode in ("admit", "census"):
         r = r.join(_stored_critical_counts(t, r), "seq", "left")
-        r = r.join(_relevant_doctors(r, mode), "doctor_id", "left")
-    else:
-        r = r.withColumns({"s_crit": F.lit(None).cast("int"), "relevant": F.lit(False)})
+    clocks = None
     if mode == "census":
-        pts = r.filter(F.col("s_fat") & F.col("s_until").isNotNull() & F.col("doctor_id").isNotNull()).select(
-            F.col("doctor_id").alias("pid"), F.col("s_until").alias("until")).distinct()
-        exp = _first_request_at_or_after(times, pts, False).withColumnRenamed("pid", "doctor_id")
-        r = r.join(exp.withColumnRenamed("expiry_seq", "s_expiry"), "doctor_id", "left")
-        r = r.join(_stored_fatigue_end(r, look), "doctor_id", "left")
+        clocks = cut(_clocks(reqs))
+        r = r.join(clocks.select("seq", "clock"), "seq")
     else:
-        r = r.withColumn("s_expiry", F.lit(None).cast("long"))
-    r = cut(r.withColumn("relevant", F.coalesce("relevant", F.lit(False))))
-
-    # Keys of each eligible request.  A discharge of an admission requested in this
-    # batch also takes the keys of every earlier eligible request for that id.
-    key_cols = {"p": F.col("patient_id"), "b": F.col("bed_id"), "a": F.col("admission_id"),
-                "d": F.when(F.col("relevant"), F.col("doctor_id"))}
-    kinds = MODE_KEYS[mode]
-    elig = r.filter("eligible")
-    inc = elig.select("seq", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("kt"), key_cols[k].alias("kv")) for k in kinds])).alias("k"))
-    if mode == "census":
-        adm_reqs = elig.filter(F.col("kind") == "admit").select(
-            F.col("seq").alias("_aseq"), F.col("admission_id").alias("_aid"), "patient_id", "bed_id",
-            F.when(F.col("relevant"), F.col("doctor_id")).alias("_d"))
-        dis = elig.filter((F.col("kind") == "discharge") & ~F.col("a_ok")).select("seq", "admission_id")
-        via = dis.join(adm_reqs, (F.col("admission_id") == F.col("_aid")) & (F.col("_aseq") < F.col("seq")))
-        inc = inc.unionByName(via.select("seq", F.explode(F.array(
-            F.struct(F.lit("p").alias("kt"), F.col("patient_id").alias("kv")),
-            F.struct(F.lit("b").alias("kt"), F.col("bed_id").alias("kv")),
-            F.struct(F.lit("d").alias("kt"), F.col("_d").alias("kv")))).alias("k")))
-    inc = cut(inc.select("seq", "k.kt", "k.kv").filter(F.col("kv").isNotNull()).distinct())
-
-    events = spark.createDataFrame([], EVENT_SCHEMA)
-    pending = elig.select("seq")
-    if mode in ("census", "discharge"):
-        # A discharge of a stored admission passes exactly when it is the first
-        # valid, in-order discharge of that id; no other request can change that.
-        # Decide those at once (except for doctors whose fatigue is ordered), so
-        # only requests that depend on earlier decisions go through the rounds.
-        early = elig.filter((F.col("kind") == "discharge") & F.col("a_ok") & ~F.col("relevant"))
-        ok = early.filter(~is_value("a_status", "Discharged")
-                          & ~F.coalesce(F.col("discharge_date") < F.to_date("a_date"), F.lit(False)))
-        first = ok.groupBy("admission_id").agg(F.min("seq").alias("seq"))
-        winners = ok.join(first, ["admission_id", "seq"], "left_semi")
-        assessed0 = cut(_assess(winners, events, mode, look))
-        events = cut(_events_of(assessed0, events, mode, times))
-        pending = pending.join(early.select("seq"), "seq", "left_anti")
-    pending = cut(pending)
-    monotone = mode != "census"
-    rounds = 0
-    while not pending.isEmpty():
-        rounds += 1
-        pinc = inc.join(pending, "seq", "left_semi")
-        first = pinc.groupBy("kt", "kv").agg(F.min("seq").alias("m"))
-        ready = pinc.join(first, ["kt", "kv"]).groupBy("seq").agg(
-            F.min((F.col("seq") == F.col("m")).cast("int")).alias("ok")).filter("ok = 1").select("seq")
-        # A request with no key at all is ready as well.
-        ready = ready.unionByName(pending.join(pinc.select("seq").distinct(), "seq", "left_anti"))
-        assessed = cut(_assess(r.join(ready, "seq", "left_semi"), events, mode, look))
-        events = cut(events.unionByName(_events_of(assessed, events, mode, times)))
-        decided = ready
-        if monotone:
-            # Keys only ever get taken here, so a pending request that shares a key
-            # with an accepted one can never pass.
-            taken = events.select(F.explode(F.array(*[
-                F.struct(F.lit(k).alias("kt"), key_cols[k].alias("kv")) for k in kinds if k != "d"])).alias("k")
-            ).select("k.kt", "k.kv").filter(F.col("kv").isNotNull()).distinct()
-            decided = decided.unionByName(pinc.join(taken, ["kt", "kv"], "left_semi").select("seq"))
-        else:
-            decided = decided.unionByName(_census_lost(r, inc, pending.join(ready, "seq", "left_anti"), events, look))
-        pending = cut(pending.join(decided, "seq", "left_anti"))
+        r = r.withColumn("clock", F.lit(None).cast("timestamp_ntz"))
+    r = cut(r)
+    open_requests = r.filter("eligible")
+    events = t.spark.createDataFrame([], EVENT_SCHEMA)
+    passes = 0
+    while True:
+        passes += 1
+        assessed = cut(_assess(open_requests, events, mode, look))
+        accepted = cut(_events_of(assessed, events, mode, clocks))
+        if _same(accepted, events):
+            break
+        events = accepted
     if stats is not None:
-        stats["rounds"] = rounds
+        stats["passes"] = passes
     final = _assess(r, events, mode, look)
     return final.select("seq", "kind", F.col("reason").isNull().alias("accepted"), "reason"), events
 
@@ -521,7 +420,7 @@ def validate_admissions(t: Tables, commands: DataFrame) -> DataFrame:
     look = _lookups(t)
     r = _static(t, admit_requests(commands), "resolve", look)
     empty = t.spark.createDataFrame([], EVENT_SCHEMA)
-    j = _assess(r.withColumn("s_expiry", F.lit(None).cast("long")), empty, "resolve", look)
+    j = _assess(r, empty, "resolve", look)
     return j.select("seq", F.col("reason").isNull().alias("passed"), "reason")
 
 
@@ -549,37 +448,31 @@ def apply_events(t: Tables, events: DataFrame, reqs: DataFrame | None, mode: str
     bed_last = events.groupBy("bed_id").agg(F.max_by("bed_status", "seq").alias("_bs"))
     bed = t.bed.join(bed_last, "bed_id", "left").select(
         "bed_id", "bed_type", F.coalesce("_bs", "status").alias("status"), "ward_id")
-    # Doctor replay: Active counts, the last status-setting event, then expiry.
-    stored_act = t.admission.filter(is_active("status")).groupBy("doctor_id").agg(
-        F.count(F.lit(1)).cast("int").alias("_act0"))
-    w = Window.partitionBy("doctor_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = events.join(stored_act, "doctor_id", "left").withColumn(
-        "_after", F.coalesce("_act0", F.lit(0)) + F.sum("d_doctor").over(w))
-    ev = ev.withColumn("_sets", (F.col("kind") == "admit") | (F.col("_after") == 0))
-    last = ev.filter("_sets").groupBy("doctor_id").agg(
-        F.max_by(F.struct("doc_state", "until", "expiry_seq"), "seq").alias("_last"),
-        F.max_by(F.when(F.col("until").isNotNull(), F.col("until")), F.when(F.col("until").isNotNull(), F.col("seq"))
-                 ).alias("_last_until"),
+    # A doctor's status is that of the last event that sets one; a rest ends once it is over
+    # at the next such event, or at the last request of all.
+    w = Window.partitionBy("doctor_id").orderBy("seq")
+    sets = events.filter("doc_sets").withColumns({
+        "_next_clock": F.lead("clock").over(w), "_next_seq": F.lead("seq").over(w)})
+    end = reqs.agg(F.max("ts").alias("_end")) if mode == "census" else t.spark.createDataFrame(
+        [(None,)], "_end timestamp_ntz")
+    sets = sets.crossJoin(end).withColumn("_over", _rest_over(
+        F.col("until"), F.col("expiry_seq"), F.coalesce("_next_clock", "_end"),
+        F.coalesce("_next_seq", F.lit(NEVER - 1))))
+    last = sets.groupBy("doctor_id").agg(
+        F.max_by(F.struct("doc_state", "_over"), "seq").alias("_last"),
+        F.max_by(F.struct("until", "_over"), F.when(F.col("until").isNotNull(), F.col("seq"))).alias("_rest"),
+        F.min_by("clock", "seq").alias("_first_clock"),
     )
-    d = t.doctor.join(last, "doctor_id", "left")
-    if mode == "census" and reqs is not None:
-        pts = t.doctor.filter(is_value("availability_status", "Fatigued") & F.col("fatigued_until").isNotNull()).select(
-            F.col("doctor_id").alias("pid"), F.col("fatigued_until").alias("until"))
-        s_exp = _first_request_at_or_after(reqs, pts, False).withColumnRenamed("pid", "doctor_id")
-        d = d.join(s_exp.withColumnRenamed("expiry_seq", "_s_exp"), "doctor_id", "left")
-    else:
-        d = d.withColumn("_s_exp", F.lit(None).cast("long"))
-    has = F.col("_last").isNotNull()
-    status = F.when(has, F.col("_last.doc_state")).otherwise(F.col("availability_status"))
-    is_fat = F.when(has, F.col("_last.doc_state") == "Fatigued").otherwise(
-        is_value("availability_status", "Fatigued"))
-    until = F.when(has & (F.col("_last.doc_state") == "Fatigued"), F.col("_last.until")).otherwise(
-        F.coalesce(F.col("_last_until"), F.col("fatigued_until")))
-    expired = is_fat & F.when(has, F.col("_last.expiry_seq").isNotNull()).otherwise(F.col("_s_exp").isNotNull())
+    d = t.doctor.join(last, "doctor_id", "left").crossJoin(end)
+    stored_over = is_value("availability_status", "Fatigued") & F.coalesce(
+        F.coalesce("_first_clock", "_end") >= F.col("fatigued_until"), F.lit(False))
+    last, rest = F.col("_last"), F.col("_rest")
     doctor = d.select(
         "doctor_id", "name", "specialization",
-        F.when(expired, F.lit("Available")).otherwise(status).alias("availability_status"),
-        F.when(expired, F.lit(None).cast("timestamp_ntz")).otherwise(until).alias("fatigued_until"),
+        F.when(last.isNotNull(), F.when(last["_over"], "Available").otherwise(last["doc_state"]))
+        .when(stored_over, "Available").otherwise(F.col("availability_status")).alias("availability_status"),
+        F.when(rest.isNotNull(), F.when(~rest["_over"], rest["until"]))
+        .when(~stored_over, F.col("fatigued_until")).alias("fatigued_until"),
     )
     return {
         "admission": adm.select(*ADMISSION.fieldNames()),
