@@ -242,8 +242,21 @@ def _timeline(cands: DataFrame, events: DataFrame, key: str, event_cols: list[st
         F.col("_is_event") == 0).drop("_is_event")
 
 
-def _state(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFrame:
+def _stored_state(cands: DataFrame, look: dict) -> DataFrame:
+    """Candidates with the state of the stored tables, as if no request had been accepted."""
+    s = cands.join(look["patient_active"], "patient_id", "left").join(look["doctor_active"], "doctor_id", "left")
+    nothing = {
+        "e_admit": "struct<ts timestamp_ntz, p long, d long, b long>", "e_discharged": "int", "bed_now": "string",
+        "d_last": "struct<state string, until timestamp_ntz, exp long>",
+    }
+    s = s.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
+    return s.withColumns({"p_delta": F.lit(0), "d_delta": F.lit(0)}).fillna({"s_pact": 0, "s_dact": 0})
+
+
+def _state(cands: DataFrame, events: DataFrame | None, mode: str, look: dict) -> DataFrame:
     """Candidates with the state left by the accepted requests before them."""
+    if events is None:
+        return _stored_state(cands, look)
     adm = _timeline(cands, events, "admission_id", ["kind", "adm_ts", "patient_id", "doctor_id", "bed_id"], {
         "e_admit": lambda w: F.max(F.when(F.col("kind") == "admit", F.struct(
             F.col("adm_ts").alias("ts"), F.col("patient_id").alias("p"), F.col("doctor_id").alias("d"),
@@ -279,9 +292,10 @@ def _state(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFr
 
 # --------------------------------------------------------------------------- checking requests
 
-def _assess(cands: DataFrame, events: DataFrame, mode: str, look: dict) -> DataFrame:
+def _assess(cands: DataFrame, events: DataFrame | None, mode: str, look: dict) -> DataFrame:
     """Candidates with `reason` (null = accepted), assessed against the accepted
-    requests with a smaller seq, plus what an accepted one changes."""
+    requests with a smaller seq (None: against the stored tables alone), plus what an
+    accepted one changes."""
     s = _state(cands, events, mode, look)
     is_admit = F.col("kind") == "admit"
     from_event = F.col("e_admit").isNotNull()
@@ -340,13 +354,14 @@ def _accepted_critical(acc: DataFrame, events: DataFrame) -> DataFrame:
     return near.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("e_crit"))
 
 
-def _events_of(assessed: DataFrame, events: DataFrame, mode: str, clocks: DataFrame | None) -> DataFrame:
+def _events_of(assessed: DataFrame, events: DataFrame | None, mode: str, clocks: DataFrame | None) -> DataFrame:
     """The events produced by the accepted rows of `assessed`."""
     acc = assessed.filter(F.col("reason").isNull())
     is_admit = F.col("kind") == "admit"
     triggered, remaining = F.lit(False), F.lit(None).cast("int")
     if mode in ("admit", "census"):
-        acc = acc.join(_accepted_critical(acc, events), "seq", "left")
+        acc = acc.withColumn("e_crit", F.lit(0)) if events is None else acc.join(
+            _accepted_critical(acc, events), "seq", "left")
         triggered = is_admit & F.col("critical") & (
             F.coalesce("s_crit", F.lit(0)) + F.coalesce("e_crit", F.lit(0)) + 1 >= FATIGUE_LIMIT)
     if mode != "resolve":
@@ -397,13 +412,13 @@ def run_requests(t: Tables, reqs: DataFrame, mode: str, stats: dict | None = Non
         r = r.withColumn("clock", F.lit(None).cast("timestamp_ntz"))
     r = cut(r)
     open_requests = r.filter("eligible")
-    events = t.spark.createDataFrame([], EVENT_SCHEMA)
+    events = None
     passes = 0
     while True:
         passes += 1
         assessed = cut(_assess(open_requests, events, mode, look))
         accepted = cut(_events_of(assessed, events, mode, clocks))
-        if _same(accepted, events):
+        if events is not None and _same(accepted, events):
             break
         events = accepted
     if stats is not None:
@@ -419,8 +434,7 @@ def validate_admissions(t: Tables, commands: DataFrame) -> DataFrame:
     seq, passed, reason."""
     look = _lookups(t)
     r = _static(t, admit_requests(commands), "resolve", look)
-    empty = t.spark.createDataFrame([], EVENT_SCHEMA)
-    j = _assess(r, empty, "resolve", look)
+    j = _assess(r, None, "resolve", look)
     return j.select("seq", F.col("reason").isNull().alias("passed"), "reason")
 
 
