@@ -97,11 +97,11 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
 # --------------------------------------------------------------------------- row rules
 
-# Per-row rules: table -> [(rule, predicate that is true when the row breaks it)].
-def _row_rules():
+def row_rules():
+    """Per-row rules: table -> [(rule, predicate that is true when the row breaks it)]."""
     return {
         "admission": [("discharge_before_admission", F.col("discharge_date") < F.to_date("admission_date"))],
-        "hospital": [("blank_name", F.col("name").rlike(r"^\s*$"))],
+        "hospital": [("blank_name", F.col("name").rlike(r"(?U)^\s*$"))],
         "inventory": [("negative_quantity", F.col("quantity") < 0), ("negative_threshold", F.col("threshold_level") < 0)],
         "patient": [("age_out_of_range", (F.col("age") < 0) | (F.col("age") > 120))],
         "ward": [("nonpositive_capacity", F.col("capacity") <= 0)],
@@ -112,7 +112,7 @@ CHECK_ROW_CONSTRAINTS_SQL = """
 SELECT 'admission' AS table_name, CAST(admission_id AS VARCHAR) AS key, 'discharge_before_admission' AS rule
   FROM admission WHERE discharge_date < CAST(admission_date AS DATE)
 UNION ALL SELECT 'hospital', CAST(hospital_id AS VARCHAR), 'blank_name' FROM hospital
-  WHERE regexp_full_match(name, '\\s*')
+  WHERE regexp_full_match(name, '[\\s\\x0B\\x{85}\\pZ]*')
 UNION ALL SELECT 'inventory', CAST(inventory_id AS VARCHAR), 'negative_quantity' FROM inventory WHERE quantity < 0
 UNION ALL SELECT 'inventory', CAST(inventory_id AS VARCHAR), 'negative_threshold' FROM inventory WHERE threshold_level < 0
 UNION ALL SELECT 'patient', CAST(patient_id AS VARCHAR), 'age_out_of_range' FROM patient WHERE age < 0 OR age > 120
@@ -123,7 +123,7 @@ UNION ALL SELECT 'ward', CAST(ward_id AS VARCHAR), 'nonpositive_capacity' FROM w
 def check_row_constraints(t: Tables) -> DataFrame:
     """One row per row and broken per-row rule; a rule whose inputs are null passes."""
     parts = []
-    for table, rules in _row_rules().items():
+    for table, rules in row_rules().items():
         broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules])
         parts.append(
             t[table]

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
-from wardflow.operators import audits, changes, fatigue, history, reactions, reports, stock
-from wardflow.session import output_root
+from wardflow.operators import audits, changes, fatigue, history, reactions, repairs, reports, stock
+from wardflow.session import cut, output_root
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.tables import Tables, load_snapshot as _load_snapshot, load_tables
@@ -38,7 +38,8 @@ def _classified(t: Tables) -> DataFrame:
 
 
 def _commands(t: Tables, kind: str) -> DataFrame:
-    return rq.commands_of(_classified(t), kind)
+    """The commands of one kind, written once so that a job reads the request log once."""
+    return cut(rq.commands_of(_classified(t), kind))
 
 
 def _persist(spark: SparkSession, job: str, tables: dict, result: DataFrame, name: str = "outcomes") -> DataFrame:
@@ -332,7 +333,7 @@ def command_outcome_summary(spark, root):
     """Accepted and refused requests per kind and reason across all write routes,
     each route's operator run alone on the stored tables."""
     t = _tables(spark, root)
-    classified = _classified(t)
+    classified = cut(_classified(t).drop("method", "path", "username", "body"))
     parts = []
     for kind, fn in [
         ("register_patient", lambda c: changes.register_patients(t, c)[1]),
@@ -477,6 +478,25 @@ def startup_maintenance(spark, root):
     return counts
 
 
+# --------------------------------------------------------------------------- repairs
+
+def clean_snapshot(spark, root):
+    """Write the sound rows as one snapshot version, and the refused ones with all their
+    columns and the reason to a quarantine folder; returns the refused rows' keys."""
+    judged = repairs.judge_snapshot(_tables(spark, root))
+    out = output_dir(spark, "clean_snapshot")
+    for table, rows in judged.items():
+        rows.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine/{table}")
+    snap.write_snapshot({table: rows.filter(F.col("reason").isNull()).drop("reason")
+                         for table, rows in judged.items()}, f"{out}/snapshot")
+    return repairs.refused_rows({table: spark.read.parquet(f"{out}/quarantine/{table}") for table in judged})
+
+
+def merge_stock(spark, root):
+    tables, rows = repairs.merge_stock(_tables(spark, root))
+    return _persist(spark, "merge_stock", tables, rows, "rows")
+
+
 # --------------------------------------------------------------------------- history
 
 def bed_turnover(spark, root):
