@@ -10,7 +10,7 @@ def norm(s):
     return None if s is None else s.strip(" ").lower()
 
 
-def stock_model(movements, inventory):
+def stock_model(movements, inventory, most=None):
     """movements: dicts (seq, ts, inventory_id, action, amount, role); inventory: id -> (qty, thr).
     Returns {seq: (inventory_id, accepted, reason, new_quantity, old_quantity)}."""
     seen, out, q = set(), {}, {k: v[0] for k, v in inventory.items()}
@@ -35,6 +35,8 @@ def stock_model(movements, inventory):
             new = q[item] - amount if action == "use" else q[item] + amount
             if new < 0:
                 reason = "negative_result"
+            elif most is not None and new > most:
+                reason = "quantity_overflow"
             else:
                 out[m["seq"]] = (item, True, None, new, q[item])
                 q[item] = new

@@ -2,6 +2,7 @@
 on small made-up scenarios."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def _stock_tables(spark, quantity, threshold, moves):
     return Tables(spark, None, {"inventory": inv, "resource_catalog": res, "stock_movement": mv})
 
 
+@pytest.mark.parametrize("use, quantity", [(0.5, 20), (0.1, 5000), (0.9, 100_000), (0.3, 2**31 - 2000)])
+def test_busy_item_spread_over_tasks(spark, use, quantity):
+    rng = random.Random(quantity)
+    moves = [("use", rng.randint(-3, 60), "doctor") if rng.random() < use else ("add", rng.randint(-20, 60), "admin")
+             for _ in range(3000)]
+    t = _stock_tables(spark, quantity, 10, moves)
+    want = stock_model([r.asDict() for r in t.stock_movement.collect()], {501: (quantity, 10)}, most=2**31 - 1)
+    got = {r.seq: (r.inventory_id, r.accepted, r.reason, r.new_quantity, r.old_quantity)
+           for r in S.movement_outcomes(t).collect()}
+    assert got == want
+
+
 def test_refused_use_does_not_count(spark):
     t = _stock_tables(spark, 50, 10, [("use", 40, "doctor"), ("use", 40, "doctor"), ("use", 10, "doctor")])
     rows = sorted(S.apply_stock_movements(t)[1].collect())
@@ -170,8 +183,6 @@ def test_census_replay_matches_model(spark, folder):
 
 
 def test_block_walk_equals_single_steps():
-    import random
-
     import numpy as np
 
     from wardflow.operators.stock import INT32_MAX, _fold_run
@@ -184,8 +195,8 @@ def test_block_walk_equals_single_steps():
                            dtype=np.int64)
         q0 = rng.randint(-20, 200)
         acc, why = np.zeros(n, bool), np.empty(n, object)
-        old, new = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        final = _fold_run(q0, uses, amounts, acc, why, old, new)
+        held = np.zeros(n, np.int64)
+        final = _fold_run(q0, uses, amounts, acc, why, held)
         q = q0
         for i in range(n):
             a = int(amounts[i])
@@ -195,7 +206,7 @@ def test_block_walk_equals_single_steps():
                 nq = q - a if uses[i] else q + a
                 want = "negative_result" if nq < 0 else ("quantity_overflow" if nq > INT32_MAX else None)
             assert why[i] == want and acc[i] == (want is None)
+            assert held[i] == q
             if want is None:
-                assert (old[i], new[i]) == (q, nq)
                 q = nq
         assert final == q

@@ -6,28 +6,34 @@ per item in seq order.  Checks that do not depend on the quantity (malformed,
 forbidden, missing item, unknown action) are column expressions; only movements
 that pass them enter the fold.
 
-The fold hash-partitions movements by item and sorts each partition by (item,
-seq) with Spark's external sort; `mapInPandas` then walks the sorted Arrow
-batches and carries one integer per item across batch boundaries.  Within a
-batch, movements are applied a block at a time with a cumulative sum, stepping
-singly only at a refusal.  No item's
-history is ever collected: memory per task is one batch, whatever the size of a
-busy item.  The walk over one item is inherently sequential, which bounds the
-speed-up for an item holding a large share of the feed; all other items proceed
-in parallel.
+Movements are dealt to tasks by ranges of (item, seq), so a busy item is spread over
+many tasks.  Each task walks its part of an item's movements from an assumed starting
+quantity and notes by how much that start could differ without changing any decision.
+The parts of an item are then chained: a part whose true start lies within its margin
+is only shifted, and the others are walked again from their new start, until all fit.
+Only items that cross a task boundary need this, at most one per boundary.
+
+`mapInPandas` walks sorted Arrow batches and carries one integer per item across batch
+boundaries; within a batch, movements are applied a block at a time with a cumulative
+sum, stepping singly only at a refusal.  Memory per task is one batch.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.session import cut
 from wardflow.sources.tables import Tables
 
-FOLD_SCHEMA = "seq long, inventory_id long, accepted boolean, reason string, old_quantity int, new_quantity int"
+WALKED_SCHEMA = (
+    "seq long, ts timestamp_ntz, inventory_id long, part int, action string, amount int, threshold int, start long, "
+    "accepted boolean, reason string, held long"
+)
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
@@ -54,9 +60,10 @@ def movement_checks(movements: DataFrame, inventory: DataFrame) -> DataFrame:
 BLOCK = 1024
 
 
-def _fold_run(q: int, uses, amounts, accepted, reason, old, new):
+def _fold_run(q: int, uses, amounts, accepted, reason, held):
     """Apply one item's consecutive movements starting from quantity q; fills the
-    output arrays in place and returns the final quantity.
+    output arrays in place (`held` is the quantity that a movement meets) and returns
+    the final quantity.
 
     Movements are taken in blocks: a block's cumulative sum tells at once whether
     every movement in it would pass; only at the first refusal does the walk take
@@ -74,12 +81,12 @@ def _fold_run(q: int, uses, amounts, accepted, reason, old, new):
         k = int(np.argmax(bad)) if bad.any() else j - i
         if k:
             accepted[i:i + k] = True
-            old[i:i + k] = before[:k]
-            new[i:i + k] = after[:k]
+            held[i:i + k] = before[:k]
             q = int(after[k - 1])
         i += k
         if i < j:
             a = int(amounts[i])
+            held[i] = q
             if uses[i] and q < a:
                 reason[i] = "insufficient_stock"
             elif (q - a if uses[i] else q + a) < 0:
@@ -90,70 +97,105 @@ def _fold_run(q: int, uses, amounts, accepted, reason, old, new):
     return q
 
 
-def _fold_batches(batches):
-    """Walk movements sorted by (inventory_id, seq), carrying each item's quantity
-    across batch boundaries."""
-    current_item, q = None, 0
+def _walk(batches):
+    """Walk movements sorted by (part, inventory_id, seq), carrying the quantity across
+    batch boundaries; each item's movements in a part begin at their `start`."""
+    current, q = None, 0
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
-        items = pdf["inventory_id"].to_numpy()
+        items, parts = pdf["inventory_id"].to_numpy(), pdf["part"].to_numpy()
         uses = (pdf["action"] == "use").to_numpy()
         amounts = pdf["amount"].to_numpy().astype(np.int64)
-        q0 = pdf["q0"].to_numpy().astype(np.int64)
-        accepted = np.zeros(n, dtype=bool)
-        reason = np.empty(n, dtype=object)
-        old = np.zeros(n, dtype=np.int64)
-        new = np.zeros(n, dtype=np.int64)
-        starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
-        ends = np.r_[starts[1:], n]
-        for s0, e0 in zip(starts, ends):
-            if items[s0] != current_item:
-                current_item, q = items[s0], int(q0[s0])
-            q = _fold_run(q, uses[s0:e0], amounts[s0:e0], accepted[s0:e0], reason[s0:e0], old[s0:e0], new[s0:e0])
-        yield pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "inventory_id": items,
-                "accepted": accepted,
-                "reason": reason,
-                "old_quantity": pd.Series(old, dtype="Int32").where(accepted),
-                "new_quantity": pd.Series(new, dtype="Int32").where(accepted),
-            }
-        )
+        accepted, reason, held = np.zeros(n, dtype=bool), np.empty(n, dtype=object), np.zeros(n, dtype=np.int64)
+        firsts = np.flatnonzero(np.r_[True, (items[1:] != items[:-1]) | (parts[1:] != parts[:-1])])
+        for i, j in zip(firsts, np.r_[firsts[1:], n]):
+            if (parts[i], items[i]) != current:
+                current, q = (parts[i], items[i]), int(pdf["start"].iloc[i])
+            q = _fold_run(q, uses[i:j], amounts[i:j], accepted[i:j], reason[i:j], held[i:j])
+        yield pdf.assign(threshold=pdf["threshold"].astype("Int32"), accepted=accepted, reason=reason, held=held)
+
+
+def _after() -> Column:
+    """The quantity that a movement would leave."""
+    amount = F.col("amount").cast("bigint")
+    return F.col("held") + F.when(F.col("action") == "use", -amount).otherwise(amount)
+
+
+def _split_items(walked: DataFrame) -> list:
+    """The parts of items that lie in several parts, in order: start, end, and the range
+    [low, high] by which the start may differ without changing a decision."""
+    why, after = F.col("reason"), _after()
+    low = F.when(F.col("accepted"), -after).when(why == "quantity_overflow", INT32_MAX + 1 - after)
+    high = (F.when(F.col("accepted"), INT32_MAX - after)
+            .when(why == "insufficient_stock", F.col("amount") - F.col("held") - 1)
+            .when(why == "negative_result", -after - 1))
+    last = F.when(F.col("accepted"), after).otherwise(F.col("held"))
+    parts = walked.groupBy("inventory_id", "part").agg(
+        F.first("start").alias("start"), F.max_by(last, "seq").alias("end"),
+        F.coalesce(F.max(low), F.lit(-(2**62))).alias("low"), F.coalesce(F.min(high), F.lit(2**62)).alias("high"))
+    split = parts.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("inventory_id")
+    return parts.join(split, "inventory_id", "left_semi").orderBy("inventory_id", "part").collect()
+
+
+def _chain(parts: list) -> tuple[list, list]:
+    """(inventory_id, part, shift) of parts that fit their true start, and (inventory_id,
+    part, start) of those to be walked again."""
+    shifts, again = [], []
+    for item, rows in groupby(parts, key=lambda r: r.inventory_id):
+        q = None
+        for r in rows:
+            shift = 0 if q is None else q - r.start
+            if r.low <= shift <= r.high:
+                shifts.append((item, r.part, shift))
+                q = r.end + shift
+            else:
+                again.append((item, r.part, q))
+                q = r.end
+    return shifts, again
 
 
 def fold_movements(checked: DataFrame) -> DataFrame:
-    """Apply quantity-dependent checks in seq order per item (see module doc)."""
-    live = checked.filter(F.col("static_reason").isNull()).select("seq", "inventory_id", "action", "amount", "q0")
-    parts = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = live.repartition(parts, "inventory_id").sortWithinPartitions("inventory_id", "seq")
-    return ordered.mapInPandas(_fold_batches, FOLD_SCHEMA)
+    """Apply quantity-dependent checks in seq order per item (see module doc): seq, ts,
+    inventory_id, accepted, reason, old_quantity, new_quantity, threshold."""
+    spark = checked.sparkSession
+    columns = ["seq", "ts", "inventory_id", "part", "action", "amount", "threshold", "start"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    live = checked.filter(F.col("static_reason").isNull()).repartitionByRange(tasks, "inventory_id", "seq")
+    live = live.withColumns({"part": F.spark_partition_id(), "start": F.col("q0").cast("bigint")})
+    walked = cut(live.select(*columns).sortWithinPartitions("inventory_id", "seq").mapInPandas(_walk, WALKED_SCHEMA))
+    shifts, again = _chain(_split_items(walked))
+    while again:
+        starts = spark.createDataFrame(again, "inventory_id long, part int, new_start long")
+        redo = walked.join(starts, ["inventory_id", "part"]).withColumn("start", F.col("new_start")).select(*columns)
+        redo = redo.repartition(tasks, "part", "inventory_id").sortWithinPartitions("part", "inventory_id", "seq")
+        walked = cut(walked.join(starts, ["inventory_id", "part"], "left_anti").select(*walked.columns).unionByName(
+            redo.mapInPandas(_walk, WALKED_SCHEMA)))
+        shifts, again = _chain(_split_items(walked))
+    moved = spark.createDataFrame(shifts, "inventory_id long, part int, shift long").filter("shift != 0")
+    shift = F.coalesce("shift", F.lit(0))
+    return walked.join(moved, ["inventory_id", "part"], "left").select(
+        "seq", "ts", "inventory_id", "accepted", "reason",
+        F.when(F.col("accepted"), F.col("held") + shift).cast("int").alias("old_quantity"),
+        F.when(F.col("accepted"), _after() + shift).cast("int").alias("new_quantity"), "threshold")
 
 
 def movement_outcomes(t: Tables, movements: DataFrame | None = None) -> DataFrame:
     """Every distinct movement: seq, ts, inventory_id, accepted, reason, old_quantity,
     new_quantity, threshold (old/new are null when refused)."""
     movements = t.stock_movement if movements is None else movements
-    checked = movement_checks(movements, t.inventory)
-    folded = fold_movements(checked)
+    checked = cut(movement_checks(movements, t.inventory).drop("role", "username"))
     refused = checked.filter(F.col("static_reason").isNotNull()).select(
-        "seq",
-        "inventory_id",
-        F.lit(False).alias("accepted"),
-        F.col("static_reason").alias("reason"),
-        F.lit(None).cast("int").alias("old_quantity"),
-        F.lit(None).cast("int").alias("new_quantity"),
-    )
-    meta = checked.select("seq", "ts", "threshold")
-    return folded.unionByName(refused).join(meta, "seq")
+        "seq", "ts", "inventory_id", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
+        F.lit(None).cast("int").alias("old_quantity"), F.lit(None).cast("int").alias("new_quantity"), "threshold")
+    return fold_movements(checked).unionByName(refused)
 
 
 def apply_stock_movements(t: Tables, movements: DataFrame | None = None):
     """Outcomes (seq, inventory_id, accepted, reason, new_quantity) and the new
     inventory table."""
-    out = cut(movement_outcomes(t, movements))  # both results come from one pass over the feed
+    out = movement_outcomes(t, movements)
     return _new_inventory(t, out), out.select("seq", "inventory_id", "accepted", "reason", "new_quantity")
 
 
