@@ -5,11 +5,11 @@ Critical admission that brings the doctor's kept Critical admissions of the last
 12 hours (itself included) to 5 or more starts an 8-hour rest.  Blocking feeds
 back into the count, so the replay is an ordered fold per doctor.
 
-Admissions are hash-partitioned by doctor and sorted by (doctor, time, id) with
-Spark's external sort; `mapInPandas` walks the sorted batches carrying, per
-doctor, only the kept Critical times of the last 12 hours and the open episode.
-A doctor's history is never gathered into memory, however many admissions the
-doctor holds.
+Only stretches that can hold an episode are replayed: a doctor's Critical admissions are
+grouped into sessions with no long gap inside, and those with fewer than 5 are left out.  A
+session's rests are over before the next one begins, so sessions are independent, and a busy
+doctor's are spread over many tasks.  `mapInPandas` walks the sorted rows of each session
+carrying only the kept Critical times of the last 12 hours and the open episode.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import is_value
-from wardflow.operators.reactions import micros
+from wardflow.operators.reactions import critical_admissions, micros
 from wardflow.sources.tables import Tables
 
 EPISODE_SCHEMA = "doctor_id long, start_us long, until_us long, blocked long"
@@ -81,18 +81,19 @@ class DoctorFatigue:
 
 def _episode_batches(rule: FatigueRule):
     def run(batches):
-        doctor, state = None, None
+        doctor, session, state = None, None, None
         out = []
         for pdf in batches:
             docs = pdf["doctor_id"].to_numpy()
+            sessions = pdf["session"].to_numpy()
             times = pdf["t_us"].to_numpy().astype(np.int64)
             crit = pdf["critical"].to_numpy().astype(bool)
             for i in range(len(pdf)):
                 d = docs[i]
-                if d != doctor:
+                if d != doctor or sessions[i] != session:
                     if state is not None and (ep := state.close()) is not None:
                         out.append((doctor, *ep))
-                    doctor, state = d, DoctorFatigue(rule)
+                    doctor, session, state = d, sessions[i], DoctorFatigue(rule)
                 closed, _ = state.step(int(times[i]), bool(crit[i]))
                 if closed is not None:
                     out.append((doctor, *closed))
@@ -105,17 +106,28 @@ def _episode_batches(rule: FatigueRule):
     return run
 
 
-def admissions_for_replay(t: Tables, admission: DataFrame | None = None) -> DataFrame:
-    """doctor_id, admission_id, t_us (admission time in microseconds), critical."""
+def admissions_for_replay(t: Tables, rule: FatigueRule, admission: DataFrame | None = None) -> DataFrame:
+    """doctor_id, session, admission_id, t_us (admission time in microseconds), critical: the
+    admissions of every session that can hold an episode.
+
+    A session is named by its first microsecond and lasts longer than a rest after its last
+    Critical admission.  Admissions find their session by doctor and day.
+    """
     admission = t.admission if admission is None else admission
+    gap_us = max(rule.window_us, rule.rest_us) + HOUR_US
+    sessions = critical_admissions(t, admission).groupBy(
+        "doctor_id", F.session_window("admission_date", f"{gap_us} microseconds").alias("w")
+    ).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= rule.limit)
+    days = sessions.select(
+        "doctor_id", micros("w.start").alias("session"), micros("w.end").alias("end_us"),
+        F.explode(F.sequence(F.to_date("w.start"), F.to_date("w.end"))).alias("day"))
+    rows = admission.select(
+        "admission_id", "doctor_id", "patient_id", micros("admission_date").alias("t_us"),
+        F.to_date("admission_date").alias("day"),
+    ).join(days, ["doctor_id", "day"]).filter((F.col("t_us") >= F.col("session")) & (F.col("t_us") < F.col("end_us")))
     critical = t.patient.filter(is_value("emergency_level", "Critical")).select("patient_id").distinct()
-    critical = critical.withColumn("critical", F.lit(True))
-    return admission.select("admission_id", "doctor_id", "patient_id", "admission_date").join(
-        critical, "patient_id", "left"
-    ).select(
-        "doctor_id", "admission_id", micros("admission_date").alias("t_us"),
-        F.coalesce("critical", F.lit(False)).alias("critical"),
-    )
+    return rows.join(critical.withColumn("critical", F.lit(True)), "patient_id", "left").select(
+        "doctor_id", "session", "admission_id", "t_us", F.coalesce("critical", F.lit(False)).alias("critical"))
 
 
 def from_micros(c) -> F.Column:
@@ -125,9 +137,10 @@ def from_micros(c) -> F.Column:
 def fatigue_episodes(t: Tables, rule: FatigueRule | None = None, admission: DataFrame | None = None) -> DataFrame:
     """One row per episode: doctor_id, start, until, blocked."""
     rule = rule or FatigueRule()
-    rows = admissions_for_replay(t, admission)
+    rows = admissions_for_replay(t, rule, admission)
     parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(parts, "doctor_id").sortWithinPartitions("doctor_id", "t_us", "admission_id")
+    ordered = rows.repartition(parts, "doctor_id", "session").sortWithinPartitions(
+        "doctor_id", "session", "t_us", "admission_id")
     eps = ordered.mapInPandas(_episode_batches(rule), EPISODE_SCHEMA)
     return eps.select(
         "doctor_id", from_micros("start_us").alias("start"), from_micros("until_us").alias("until"), "blocked"
