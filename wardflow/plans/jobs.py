@@ -11,6 +11,7 @@ Changed tables are written together as one committed snapshot version (see
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
 from wardflow.operators import audits, changes, fatigue, history, reactions, repairs, reports, stock
-from wardflow.session import cut, output_root
+from wardflow.session import cut, output_root, temporary_cuts
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.tables import Tables, load_snapshot as _load_snapshot, load_tables
@@ -42,6 +43,16 @@ def _commands(t: Tables, kind: str) -> DataFrame:
     return cut(rq.commands_of(_classified(t), kind))
 
 
+def _stores_result(job):
+    """For jobs that return what they wrote: their intermediate tables go when they end."""
+    @functools.wraps(job)
+    def run(spark, root):
+        with temporary_cuts(spark):
+            return job(spark, root)
+
+    return run
+
+
 def _persist(spark: SparkSession, job: str, tables: dict, result: DataFrame, name: str = "outcomes") -> DataFrame:
     """Write changed tables as one snapshot version and `result` beside it; return
     the result as read back."""
@@ -240,48 +251,56 @@ def read_commands(spark, root):
     return back.select("seq", "ts", "kind", "target_id", "valid")
 
 
+@_stores_result
 def register_patients(spark, root):
     t = _tables(spark, root)
     tables, out = changes.register_patients(t, _commands(t, "register_patient"))
     return _persist(spark, "register_patients", tables, out)
 
 
+@_stores_result
 def add_beds(spark, root):
     t = _tables(spark, root)
     tables, out = changes.add_beds(t, _commands(t, "add_bed"))
     return _persist(spark, "add_beds", tables, out)
 
 
+@_stores_result
 def remove_beds(spark, root):
     t = _tables(spark, root)
     tables, out = changes.remove_beds(t, _commands(t, "remove_bed"))
     return _persist(spark, "remove_beds", tables, out)
 
 
+@_stores_result
 def set_bed_status(spark, root):
     t = _tables(spark, root)
     tables, out = changes.set_bed_status(t, _commands(t, "bed_status"))
     return _persist(spark, "set_bed_status", tables, out)
 
 
+@_stores_result
 def set_doctor_status(spark, root):
     t = _tables(spark, root)
     tables, out = changes.set_doctor_status(t, _commands(t, "doctor_status"))
     return _persist(spark, "set_doctor_status", tables, out)
 
 
+@_stores_result
 def register_inventory(spark, root):
     t = _tables(spark, root)
     tables, out = changes.register_inventory(t, _commands(t, "register_inventory"))
     return _persist(spark, "register_inventory", tables, out)
 
 
+@_stores_result
 def mark_notifications_read(spark, root):
     t = _tables(spark, root)
     tables, out = changes.mark_notifications_read(t, _commands(t, "mark_read"))
     return _persist(spark, "mark_notifications_read", tables, out)
 
 
+@_stores_result
 def provision_accounts(spark, root):
     t = _tables(spark, root)
     new = changes.provision_accounts(t)
@@ -289,12 +308,14 @@ def provision_accounts(spark, root):
     return _persist(spark, "provision_accounts", {"users": users}, new, "accounts")
 
 
+@_stores_result
 def consolidate_hospitals(spark, root):
     t = _tables(spark, root)
     tables, rows = changes.consolidate_hospitals(t)
     return _persist(spark, "consolidate_hospitals", tables, rows, "rows")
 
 
+@_stores_result
 def reset_census(spark, root):
     t = _tables(spark, root)
     tables, rows = changes.reset_census(t)
@@ -311,12 +332,14 @@ def resolve_admission_conflicts(spark, root):
     return adm.resolve_admission_conflicts(t, _commands(t, "admit"))
 
 
+@_stores_result
 def admit_patients(spark, root):
     t = _tables(spark, root)
     tables, out = adm.admit_patients(t, _commands(t, "admit"))
     return _persist(spark, "admit_patients", tables, out)
 
 
+@_stores_result
 def discharge_patients(spark, root):
     t = _tables(spark, root)
     tables, out = adm.discharge_patients(t, _commands(t, "discharge"))
@@ -362,18 +385,21 @@ def command_outcome_summary(spark, root):
 
 # --------------------------------------------------------------------------- triggers and rules
 
+@_stores_result
 def admission_effects(spark, root):
     t = _tables(spark, root)
     tables, rows = reactions.admission_effects(t)
     return _persist(spark, "admission_effects", tables, rows, "rows")
 
 
+@_stores_result
 def discharge_effects(spark, root):
     t = _tables(spark, root)
     tables, rows = reactions.discharge_effects(t)
     return _persist(spark, "discharge_effects", tables, rows, "rows")
 
 
+@_stores_result
 def expire_fatigue(spark, root):
     t = _tables(spark, root)
     doctor = reactions.expire_fatigue(t.doctor)
@@ -393,12 +419,14 @@ def fatigue_summary(spark, root):
     return fatigue.fatigue_summary(_tables(spark, root))
 
 
+@_stores_result
 def apply_stock_movements(spark, root):
     t = _tables(spark, root)
     tables, out = stock.apply_stock_movements(t)
     return _persist(spark, "apply_stock_movements", tables, out)
 
 
+@_stores_result
 def low_stock_alerts(spark, root):
     t = _tables(spark, root)
     alerts = stock.low_stock_alerts(t)
@@ -409,6 +437,7 @@ def low_stock_alerts(spark, root):
     return back
 
 
+@_stores_result
 def stock_positions(spark, root):
     t = _tables(spark, root)
     tables, pos = stock.stock_positions(t)
@@ -440,6 +469,7 @@ def load_snapshot(spark, root):
     return _load_snapshot(spark, root)
 
 
+@_stores_result
 def write_snapshot(spark, root):
     """Write the ten state tables as one committed version; rows read back per table."""
     from wardflow.sources.schemas import STATE_TABLES
@@ -461,6 +491,7 @@ def upgrade_schema(spark, root):
     return back["admission"].select("admission_id", "admission_date")
 
 
+@_stores_result
 def startup_maintenance(spark, root):
     """The start-up job: bring the stored tables to the current layout, provision missing
     accounts, expire due fatigue; the resulting tables are written as one version.
@@ -480,6 +511,7 @@ def startup_maintenance(spark, root):
 
 # --------------------------------------------------------------------------- repairs
 
+@_stores_result
 def clean_snapshot(spark, root):
     """Write the sound rows as one snapshot version, and the refused ones with all their
     columns and the reason to a quarantine folder; returns the refused rows' keys."""
@@ -492,6 +524,7 @@ def clean_snapshot(spark, root):
     return repairs.refused_rows({table: spark.read.parquet(f"{out}/quarantine/{table}") for table in judged})
 
 
+@_stores_result
 def merge_stock(spark, root):
     tables, rows = repairs.merge_stock(_tables(spark, root))
     return _persist(spark, "merge_stock", tables, rows, "rows")

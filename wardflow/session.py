@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.wardflow.output.dir"
 
+# The tables written by `cut` since the innermost `temporary_cuts` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -57,5 +63,24 @@ def cut(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/wardflow-cut/{uuid.uuid4().hex}"
+    if _written.get() is not None:
+        _written.get().append(path)
     df.write.mode("errorifexists").option("compression", "none").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_cuts(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end the tables that `cut` wrote inside it.
+
+    For jobs that write their results: no DataFrame made inside may be read afterwards.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for name in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

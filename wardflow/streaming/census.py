@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import admissions as adm
+from wardflow.session import temporary_cuts
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.schemas import API_REQUEST
@@ -70,7 +71,8 @@ def run_census_stream(spark: SparkSession, request_source: str, initial: Tables,
     stream = reader.parquet(request_source)
 
     def write_batch(batch: DataFrame, batch_id: int):
-        apply_request_batch(spark, batch, batch_id, initial, state_root)
+        with temporary_cuts(spark):
+            apply_request_batch(spark, batch, batch_id, initial, state_root)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
