@@ -210,3 +210,12 @@ def test_block_walk_equals_single_steps():
             if want is None:
                 q = nq
         assert final == q
+
+
+def test_no_movements_or_admissions(spark):
+    t = _stock_tables(spark, 50, 10, [("use", 1, "doctor")])
+    t = t.replace(stock_movement=t.stock_movement.limit(0))
+    tables, out = S.apply_stock_movements(t)
+    assert out.isEmpty() and tables["inventory"].first().quantity == 50
+    fatigue = _fatigue_tables(spark, [0])
+    assert FT.fatigue_episodes(fatigue.replace(admission=fatigue["admission"].limit(0))).isEmpty()
