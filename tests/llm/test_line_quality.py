@@ -4,6 +4,7 @@ import random
 import re
 
 from wardflow.llm import line_quality
+from wardflow.llm.rolling import sketches
 
 
 def prose(rng, words):
@@ -58,6 +59,22 @@ def test_boilerplate_and_depleted_documents(spark):
     assert texts[5] == rows[5][1].split("\n")[0] and texts[205] == rows[38][1] and len(texts) == 62
 
 
+def test_large_footer_on_different_pages(spark):
+    """Made-up pages that are mostly footer are different documents all the same."""
+    rng = random.Random(3)
+    footer = "\n".join(prose(rng, 17) for _ in range(10))
+    rows = [(i, f"{prose(rng, 30)}\n{footer}", "news") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = line_quality.judged(docs, max_documents=30).collect()
+    assert len(got) == 40 and all(r.n_common_words == 170 and not r.kept for r in got)
+
+
+def test_sketches_of_lines_do_not_depend_on_their_neighbours():
+    rng = random.Random(4)
+    parts = [prose(rng, rng.randint(0, 30)).encode() for _ in range(50)]
+    assert sketches(parts) == [sketches([x])[0] for x in parts] == sketches(parts, piece=100)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert line_quality.judged(docs).count() == 0 and line_quality.passing(docs).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wardflow.llm.rolling import sketch
+from wardflow.llm.rolling import sketches
 from wardflow.llm.rows import ROW, addressed, packed
 from wardflow.session import cut
 
@@ -20,8 +20,6 @@ from wardflow.session import cut
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 #: A line in more different documents of one host than this is boilerplate.
 MAX_DOCUMENTS = 100
-#: That is so unless fewer than this share of those documents are unlike one another.
-MIN_UNLIKE = 0.3
 #: A document is depleted if less than this share of its words is left.
 MIN_LEFT = 0.3
 
@@ -31,19 +29,23 @@ _DIGITS = re.compile("[0-9]+")
 _FACTS = pa.schema([
     ("_row_id", pa.int64()), ("_row_text_hash", pa.int64()), ("host", pa.string()), ("doc_id", pa.int64()),
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
-    ("n_repeat_words", pa.int64()), ("family", pa.int64()),
-    ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))),
+    ("n_repeat_words", pa.int64()),
+    ("lines", pa.list_(pa.struct([("line", pa.int64()), ("sketch", pa.int64()), ("words", pa.int32())]))),
 ])
 _FACTS_SQL = (
     "_row_id long, _row_text_hash long, host string, doc_id long, n_words long, word_chars long, n_symbols long, "
-    "n_dup_lines long, n_repeat_words long, family long, "
-    "lines array<struct<line: long, words: int>>"
+    "n_dup_lines long, n_repeat_words long, "
+    "lines array<struct<line: long, sketch: long, words: int>>"
 )
 
 
+def plain(line: str) -> bytes:
+    """A line regardless of case, spacing and numbers."""
+    return b" ".join(_DIGITS.sub("0", line.lower()).encode().split())
+
+
 def line_hash(line: str) -> int:
-    """Of a line regardless of case, spacing and numbers."""
-    return xxhash.xxh3_64_intdigest(b" ".join(_DIGITS.sub("0", line.lower()).encode().split())) - 2**63
+    return xxhash.xxh3_64_intdigest(plain(line)) - 2**63
 
 
 def repeated_words(words: list) -> int:
@@ -61,35 +63,50 @@ def repeated_words(words: list) -> int:
 
 
 def facts(text: str) -> tuple:
-    """The base figures of a text, its family and its different lines with their words.
-
-    Copies of a text with small changes mostly are of one family.
-    """
+    """The base figures of a text, and its different lines with their sketches and words."""
     words = text.encode().split()
     lines = [x for x in text.split("\n") if x.strip(SPACE)]
-    sizes: Counter[int] = Counter()
+    sizes: Counter[bytes] = Counter()
     for line, times in Counter(lines).items():
-        sizes[line_hash(line)] += len(line.encode().split()) * times
-    found = [{"line": h, "words": n} for h, n in sizes.items()]
+        sizes[plain(line)] += len(line.encode().split()) * times
+    found = [
+        {"line": xxhash.xxh3_64_intdigest(line) - 2**63, "sketch": sketch, "words": n}
+        for (line, n), sketch in zip(sizes.items(), sketches(list(sizes)), strict=True)]
     return (
         len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
-        len(lines) - len(set(lines)), repeated_words(words), sketch(b" ".join(words)), found,
+        len(lines) - len(set(lines)), repeated_words(words), found,
     )
 
 
 def _read(batches):
     for batch in batches:
         *keys, texts = (c.to_pylist() for c in batch.columns)
-        columns = list(zip(*(facts(t or "") for t in texts), strict=True)) or [[]] * 7
+        columns = list(zip(*(facts(t or "") for t in texts), strict=True)) or [[]] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([*keys, *columns], _FACTS, strict=True)], schema=_FACTS)
 
 
+def shared_lines(read: DataFrame, max_documents: int) -> DataFrame:
+    """The lines that more than `max_documents` rows of a host have in this or a similar form.
+
+    `read` has the row address, host and lines.  Returns these, a row per line, with the
+    document's family: that is its text outside such lines, however little it is.  A
+    document without any, as most changed copies are, belongs to the rarest line it has.
+    """
+    lines = read.select(*ROW, "host", F.inline("lines"))
+    often = lines.groupBy("host", "sketch").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    held = lines.join(often, ["host", "sketch"]).groupBy(*ROW, "host").agg(
+        F.collect_set(F.struct("line", "sketch", "words")).alias("held"), F.min(F.struct("n", "sketch")).alias("rarest"))
+    own = F.array_min(F.array_except("lines.sketch", "held.sketch"))
+    return cut(read.select(*ROW, "host", "lines").join(held, [*ROW, "host"]).select(
+        *ROW, "host", F.coalesce(own, "rarest.sketch").alias("family"), F.inline("held")))
+
+
 def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """The verdict on every row of `docs` (doc_id, text and the column `host`).
 
     The documents that hold a line are counted per host.  A line in more than
-    `max_documents` different ones is boilerplate, unless most of them are changed copies
-    of others.  Documents fail that are short, repeat themselves, or keep less than
+    `max_documents` different ones is boilerplate; changed copies of a document mostly
+    count as one.  Documents fail that are short, repeat themselves, or keep less than
     `min_left` of their words without boilerplate.  Returns the row's address, doc_id,
     the base figures, base_failed, n_common_words, common_lines (hashes) and kept.  A
     null text has no words and fails; null hosts form one host; repeated rows count as one
@@ -98,11 +115,11 @@ def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUM
     texts = addressed(docs.select(F.col("doc_id").cast("long"), "text", F.col(host).cast("string").alias("host")))
     read = cut(texts.select(*ROW, "host", "doc_id", "text").mapInArrow(_read, _FACTS_SQL))
     # Null hosts are kept apart from empty ones.
-    lines = read.select(*ROW, "family", F.concat(F.lit("="), "host").alias("host"), F.inline("lines")).fillna("", ["host"])
-    families = lines.groupBy("host", "line", "family").agg(F.count("*").alias("n"))
-    counts = families.groupBy("host", "line").agg(F.count("*").alias("families"), F.sum("n").alias("documents"))
-    common = counts.where((F.col("families") > max_documents) & (F.col("families") > MIN_UNLIKE * F.col("documents")))
-    lost = lines.join(common.select("host", "line"), ["host", "line"]).dropDuplicates([*ROW, "line"]).groupBy(*ROW).agg(
+    hosts = read.withColumn("host", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")))
+    shared = shared_lines(hosts, max_documents)
+    families = shared.select("host", "line", "family").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+    common = families.where(F.col("n") > max_documents).select("host", "line")
+    lost = shared.join(common, ["host", "line"]).dropDuplicates([*ROW, "line"]).groupBy(*ROW).agg(
         F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common_lines"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_common_words")
