@@ -13,23 +13,23 @@ def brute(docs, min_lines, min_words):
         lines = (text or "").split("\n")
         places = [i for i, x in enumerate(lines) if x.split()]
         gone = set()
-        for k in range(len(places) - min_lines + 1):
-            window = tuple(lines[i] for i in places[k : k + min_lines])
-            if window in seen:
-                gone.update(range(k, k + min_lines))
-            seen.add(window)
-        drop, run = set(), []
-        for k in [*sorted(gone), None]:
-            if run and k != run[-1] + 1 if k is not None else run:
-                if sum(len(lines[places[j]].split()) for j in run) >= min_words:
-                    drop.update(range(places[run[0]], places[run[-1]] + 1))
-                run = []
-            run.append(k)
+        for k in range(len(places)):
+            # Longer runs are made up of runs of these sizes, as every line has a word.
+            for size in range(min_lines, min(max(min_lines, min_words), len(places) - k) + 1):
+                run = tuple(lines[i] for i in places[k : k + size])
+                if sum(len(x.split()) for x in run) >= min_words:
+                    if run in seen:
+                        gone.update(range(k, k + size))
+                    seen.add(run)
+        drop = {places[k] for k in gone}
+        for k in gone:
+            if k + 1 in gone:
+                drop.update(range(places[k], places[k + 1]))
         out[doc_id] = "\n".join(x for i, x in enumerate(lines) if i not in drop) if text is not None else None
     return out
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 1), (2, 5), (3, 1), (5, 1)])
+@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 1), (2, 5), (3, 1), (5, 1), (1, 6)])
 def test_equals_brute_force(spark, min_lines, min_words):
     rng = random.Random(min_lines)
     lines = ["", " ", "a", "b b", "c c c", "d d", "é", "f"]
@@ -41,6 +41,14 @@ def test_equals_brute_force(spark, min_lines, min_words):
     assert all(r.n_lines - r.n_removed == len(r.text.split("\n")) for r in got if r.text)
 
 
+def test_words_are_counted_per_match(spark):
+    """Two short passages from different documents are no long one."""
+    a, b = "a1 a2 a3\na4 a5 a6", "b1 b2 b3\nb4 b5 b6"
+    docs = [(1, f"{a}\nx"), (2, f"{b}\ny"), (3, f"{a}\n{b}"), (4, f"z\n{a}\n{b}")]
+    got = remove_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string"), 2, 10).collect()
+    assert {r.doc_id: r.text for r in got} == dict(docs) | {4: "z"}
+
+
 def test_odd_rows(spark):
     text = "one two three\nfour five six"
     table = spark.createDataFrame([(None, text), (3, text), (5, "x\ny"), (5, "x\ny")], "doc_id long, text string")

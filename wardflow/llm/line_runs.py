@@ -23,49 +23,81 @@ def line_ids(texts: DataFrame) -> DataFrame:
     return texts.select(*ROW, place).select(*ROW, "place", "line.*")
 
 
-def suffix_ranks(lines: DataFrame, depth: int) -> DataFrame:
-    """The suffixes of all documents' line sequences (row address, place, id), sorted by their first `depth` lines.
-
-    Prefix doubling: the rank of a suffix by its first n lines and that of the suffix
-    some lines further on give its rank by more lines.  Suffixes whose first lines occur
-    nowhere else have found their place and are left out of later rounds, so what is
-    returned are the intervals of the suffix array with common prefixes of `depth` lines:
-    row address, place, rank (the same within an interval).
+def shortest_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The shortest runs of `lines` that count, from every line on and back from every line.
+
+    Every longer run is made up of these.  `lines` has row address, place and words;
+    returns row address, start (a place), size (in lines).
+    """
+    document = Window.partitionBy(*ROW).orderBy("place")
+    stretch = [*ROW, "stretch"]
+    placed = lines.select(*ROW, "place", "words", (F.col("place") - F.row_number().over(document)).alias("stretch")).withColumn(
+        "end", F.sum("words").over(Window.partitionBy(*stretch).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)))
+    # Every line has a word, so these frames have `min_words` lines at most.
+    onward = Window.partitionBy(*stretch).orderBy("begin").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy(*stretch).orderBy("end").rangeBetween(1 - min_words, 0)
+    sized = placed.withColumn("begin", F.col("end") - F.col("words")).select(
+        *ROW, "place", F.count("*").over(onward).alias("onward"), F.sum("words").over(onward).alias("words_onward"),
+        F.count("*").over(back).alias("back"), F.sum("words").over(back).alias("words_back"))
+    size, size_back = (F.greatest(F.col(x), F.lit(min_lines)).cast("int") for x in ("onward", "back"))
+    runs = F.array(
+        F.when(F.col("words_onward") >= min_words, F.struct(F.col("place").alias("start"), size.alias("size"))),
+        F.when(F.col("words_back") >= min_words, F.struct((F.col("place") - size_back + 1).alias("start"), size_back.alias("size"))))
+    return sized.select(*ROW, F.inline(F.array_distinct(F.array_compact(runs))))
+
+
+def doubled(ranks: DataFrame, length: int) -> DataFrame:
+    """The ranks of suffixes by twice as many lines as the `length` that `ranks` compares.
+
+    The rank of a suffix by its first lines and that of the suffix `length` lines further on
+    give its rank by both.  Suffixes whose first lines occur nowhere else have found their
+    place in the suffix array and are left out.
+    """
+    further = F.max("rank").over(Window.partitionBy(*ROW).orderBy("place").rangeBetween(length, length))
+    pairs = cut(ranks.withColumn("next", further).where("next is not null"))
+    shared = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
+    names = number_rows(shared.select("rank", "next"), ["rank", "next"], name="name")
+    return cut(pairs.join(names, ["rank", "next"]).select(*ROW, "place", F.col("name").alias("rank")))
+
+
+def later_copies(runs: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
+    """Those of `runs` (of `length` lines to less than twice as many) that stand in an earlier place too.
+
+    Two runs of one size are equal if the ranks of their first and of their last `length` lines are.
     """
-    counts = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1")
-    ranks = cut(lines.join(counts, "id").select(*ROW, "place", F.col("id").alias("rank")).dropDuplicates([*ROW, "place"]))
-    length = 1
-    while length < depth:
-        step = min(length, depth - length)
-        further = F.max("rank").over(Window.partitionBy(*ROW).orderBy("place").rangeBetween(step, step))
-        pairs = cut(ranks.withColumn("next", further).where("next is not null"))
-        shared = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
-        names = number_rows(shared.select("rank", "next"), ["rank", "next"], name="name")
-        ranks = cut(pairs.join(names, ["rank", "next"]).select(*ROW, "place", F.col("name").alias("rank")))
-        length += step
-    return ranks
+    first = ranks.select(*ROW, F.col("place").alias("start"), F.col("rank").alias("head"))
+    last = ranks.select(*ROW, F.col("place").alias("tail_start"), F.col("rank").alias("tail"))
+    ranked = cut(runs.withColumn("tail_start", F.col("start") + F.col("size") - length).join(first, [*ROW, "start"]).join(
+        last, [*ROW, "tail_start"]).drop("tail_start"))
+    here, name = F.struct(*ROW, "start"), ["size", "head", "tail"]
+    earliest = ranked.groupBy(*name).agg(F.min(here).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return ranked.join(earliest, name).where(here != F.col("earliest")).select(*ROW, "start", "size")
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """The later copies of repeated runs in `docs`: row address, first and last line number."""
     lines = cut(line_ids(addressed(docs.select("doc_id", "text"))))
-    ranks = suffix_ranks(lines, min_lines)
-    here = F.struct(*ROW, "place")
-    first = ranks.groupBy("rank").agg(F.min(here).alias("first"))
-    later = ranks.join(first, "rank").where(here != F.col("first"))
-    covered = later.select(*ROW, F.explode(F.sequence("place", F.col("place") + min_lines - 1)).alias("place")).distinct()
+    counts = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    common = cut(lines.join(counts, "id").dropDuplicates([*ROW, "place"]))
+    runs = cut(shortest_runs(common, min_lines, min_words))
+    longest = runs.agg(F.max("size")).first()[0] or 1
+    ranks, length = common.select(*ROW, "place", F.col("id").alias("rank")), 1
+    later = later_copies(runs.where("size = 1"), ranks, length)
+    while 2 * length <= longest:
+        ranks, length = doubled(ranks, length), 2 * length
+        later = later.union(later_copies(runs.where(F.col("size").between(length, 2 * length - 1)), ranks, length))
+    covered = later.select(*ROW, F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place")).distinct()
     run = F.col("place") - F.row_number().over(Window.partitionBy(*ROW).orderBy("place"))
-    return covered.join(lines.dropDuplicates([*ROW, "place"]), [*ROW, "place"]).withColumn("run", run).groupBy(*ROW, "run").agg(
-        F.min("number").alias("first"), F.max("number").alias("last"), F.sum("words").alias("words")).where(
-        F.col("words") >= min_words).drop("run", "words")
+    return covered.join(common.select(*ROW, "place", "number"), [*ROW, "place"]).withColumn("run", run).groupBy(*ROW, "run").agg(
+        F.min("number").alias("first"), F.max("number").alias("last")).drop("run")
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Deletes every line run that stands in an earlier place of the corpus too.
 
     `docs` has doc_id and text; the order is that of the ids, then of the lines.  A run
-    is as long as it can be, and has `min_lines` lines and `min_words` words at least;
-    lines without words are not compared and go if the run goes around them.  Returns a row
+    is as long as it can be, and has `min_lines` lines and `min_words` words at least in
+    either place; lines without words are not compared and go if those around them go.  Returns a row
     per row: doc_id, text (what is left), n_lines, n_removed.  Null texts stay null and
     have no lines; rows equal in id and text are one document and keep the same lines;
     null ids come first; an empty table gives no rows.
