@@ -49,6 +49,13 @@ def test_words_are_counted_per_match(spark):
     assert {r.doc_id: r.text for r in got} == dict(docs) | {4: "z"}
 
 
+def test_long_passage_on_one_line(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    docs = [(1, f"a\n{passage}\nshort line"), (2, f"b\n{passage}\nc\nshort line"), (3, passage)]
+    got = remove_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: docs[0][1], 2: "b\nc\nshort line", 3: ""}
+
+
 def test_odd_rows(spark):
     text = "one two three\nfour five six"
     table = spark.createDataFrame([(None, text), (3, text), (5, "x\ny"), (5, "x\ny")], "doc_id long, text string")

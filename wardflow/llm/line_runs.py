@@ -10,7 +10,7 @@ from wardflow.llm.rows import ROW, addressed
 from wardflow.session import cut
 
 #: A run has so many lines and words at least.
-MIN_LINES, MIN_WORDS = 2, 20
+MIN_LINES, MIN_WORDS = 1, 20
 
 WORD = r"[^\x20\x09-\x0D]+"
 
