@@ -42,6 +42,18 @@ def test_page_without_marks():
     assert main_text(html) == f"Head {long} Short. {long}"
 
 
+def test_containers_named_after_their_parts():
+    """Layout containers and a form around the page, made up for the test."""
+    long = "This sentence has enough words to be a part of the text that people come to the page to read, and it goes on."
+    text = "".join(f"<p>{long}</p>" for _ in range(6))
+    side = '<div class="sidebar"><p>Latest posts</p></div>'
+    for start, end in [('<div class="content-sidebar-wrap">', "</div>"), ('<div class="page no-sidebar">', "</div>"), ("<form>", "</form>")]:
+        for inner in ("article", "main", "div"):
+            assert main_text(f"{start}<{inner}>{text}</{inner}>{side}{end}") == " ".join([long] * 6)
+        assert main_text(f"<main>{start}{text}{end}{side}</main>") == " ".join([long] * 6)
+    assert main_text(f'<article><p>{long}</p><div class="ad">{long}</div><p>{long}</p></article>') == f"{long} {long}"
+
+
 def test_table(spark):
     rows = [(1, "u", PAGE, 1), (1, "u", PAGE, 1), (None, None, None, 2), (2, "v", "", 3), (3, "w", "<article>" + "<p>a b" * 20000, 4), (4, "x", "<<a <p <!-- </", 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")

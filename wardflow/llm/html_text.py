@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,13 +19,16 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is no text of the page, and elements around text that is not the article's.
 UNSEEN = set("head title script style noscript template svg math iframe object canvas audio video select button textarea".split())
-AROUND = set("nav footer aside form header menu dialog".split())
-#: Words in a class or id that mark such text.
+AROUND = set("nav footer aside header menu dialog".split())
+#: Words in a class or id that mark text by others, also if it has articles of its own.
+OTHERS_NAMES = set("comment comments discussion disqus related replies reply".split())
+#: Words that mark other such text, if there is not too much of it: layout containers are named after their parts.
 AROUND_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies discussion disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices "
-    "popup promo promotion related reply replies share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer header "
+    "login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that begin so tell what a page has or lacks, not what the element is.
+STATES = set("no has with without".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of their own kind, up to the nearest of the elements that can hold both.
 SIBLINGS = set("p li dt dd tr td th".split())
@@ -33,6 +36,8 @@ HOLDERS = set("article aside blockquote body div dl footer form header main nav
 
 #: Capacities: the page's own marks outweigh all edges of a block, its wording does not.
 MARKED, WORDED = 1000, 60
+#: A name is outweighed by the text of some four long paragraphs in its element.
+NAMED = 240
 NEXT, SAME_PARENT = 20, 25
 
 
@@ -44,6 +49,8 @@ class Element(NamedTuple):
     article: bool
     heading: bool
     link: bool
+    #: The nearest element that a name or form marks, 0 if none.
+    named: int = 0
 
 
 class Block(NamedTuple):
@@ -53,6 +60,12 @@ class Block(NamedTuple):
     parent: int
 
 
+def name_words(attrs: list) -> set[str]:
+    """The words in an element's class, id and role."""
+    names = [re.split("[^a-z0-9]+", x) for name, value in attrs if name in ("class", "id", "role") and value for x in value.lower().split()]
+    return {word for words in names if words[0] not in STATES for word in words}
+
+
 class _Blocks(HTMLParser):
     """Collects the blocks of text of a page, each with its element and that one's parent."""
 
@@ -63,6 +76,8 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.link_chars = 0
         self.blocks: list[Block] = []
+        #: The elements marked by a name or form, each with the next one around it.
+        self.named: dict[int, int] = {}
 
     def end_block(self):
         if text := " ".join("".join(self.parts).split()):
@@ -86,11 +101,19 @@ class _Blocks(HTMLParser):
             return
         up = self.open[-1]
         self.count += 1
-        named = tag not in ("html", "body") and any(
-            not AROUND_NAMES.isdisjoint(re.split("[^a-z0-9]+", value.lower())) for name, value in attrs if name in ("class", "id", "role") and value)
+        words = name_words(attrs) if tag not in ("html", "body") else set()
+        article = tag in ("article", "main")
+        # The page's main element is content wherever it stands; an article can be a comment or a teaser.
+        around = (up.around and tag != "main") or not OTHERS_NAMES.isdisjoint(words) or (
+            tag in AROUND and not (tag == "header" and up.article))
+        named = 0 if article else up.named
+        marked = tag == "form" or not AROUND_NAMES.isdisjoint(words)
+        if marked and not article:
+            self.named[self.count] = named
+            named = self.count
         self.open.append(Element(
-            tag, self.count, up.unseen or tag in UNSEEN, up.around or named or (tag in AROUND and not (tag == "header" and up.article)),
-            up.article or tag in ("article", "main"), up.heading or tag in HEADINGS, up.link or tag == "a"))
+            tag, self.count, up.unseen or tag in UNSEEN, around, article or (up.article and not marked),
+            up.heading or tag in HEADINGS, up.link or tag == "a", named))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -126,9 +149,13 @@ def costs(block: Block) -> tuple[int, int]:
     return round(WORDED * content), round(WORDED * (1 - content))
 
 
-def cut_labels(content: list[int], boilerplate: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
+def cut_labels(
+    content: list[int], boilerplate: list[int], edges: list[tuple[int, int, int]], needs: Iterable[tuple[int, int]] = (),
+) -> list[bool]:
     """Which nodes a minimum cut leaves on the content side.
 
+    For each pair in `needs`, the first node is content only if the second one is.
+
     Flow goes from nodes with more capacity on the content side to the others.  A
     search that meets none of those has found nodes that no flow can leave any more:
     they are content, and later searches pass them by.
@@ -138,6 +165,9 @@ def cut_labels(content: list[int], boilerplate: list[int], edges: list[tuple[int
     for a, b, capacity in edges:
         room[a][b] = room[a].get(b, 0) + capacity
         room[b][a] = room[b].get(a, 0) + capacity
+    for a, b in needs:
+        room[a][b] = sum(content) + 1
+        room[b].setdefault(a, 0)
     kept = [False] * len(left)
     for start in range(len(left)):
         while left[start] > 0 and not kept[start]:
@@ -185,9 +215,13 @@ def main_text(html: str) -> str:
         if near in last:
             edges.append((last[near], i, SAME_PARENT))
         last[near] = i
-    capacities = [costs(b) for b in blocks]
-    kept = cut_labels([c for c, _ in capacities], [b for _, b in capacities], edges)
-    return " ".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
+    # Elements marked by name are nodes too: text in them is content at the price of the mark, paid once.
+    node = {number: len(blocks) + i for i, number in enumerate(parser.named)}
+    needs = [(i, node[b.element.named]) for i, b in enumerate(blocks) if b.element.named]
+    needs += [(node[number], node[outer]) for number, outer in parser.named.items() if outer]
+    capacities = [costs(b) for b in blocks] + [(0, NAMED)] * len(node)
+    kept = cut_labels([c for c, _ in capacities], [b for _, b in capacities], edges, needs)
+    return " ".join(b.text for b, keep in zip(blocks, kept, strict=False) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +235,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Per row of `pages` (page_id, url, html): page_id, url, text, n_chars.
 
-    A block's own marks (elements such as nav or article, names in class and id) and
-    wording set its terminal capacities; edges join blocks that follow one another or
+    A block's own marks (elements such as nav or article) and wording set its terminal
+    capacities, and names in class and id those of the elements that have them; edges join blocks that follow one another or
     share a parent.  Text hidden in scripts, styles or form controls never counts.
     Null or empty html gives an empty text, broken markup whatever text it holds.  Rows
     are independent: repeated rows, null ids and other columns change nothing.
