@@ -54,6 +54,10 @@ def test_containers_named_after_their_parts():
     assert main_text(f'<article><p>{long}</p><div class="ad">{long}</div><p>{long}</p></article>') == f"{long} {long}"
 
 
+def test_many_unclosed_inline_tags():
+    assert main_text("<nav>" + "<font>" * 30 + "Menu</nav><article>" + "<b>" * 30 + "Text</article>") == "Text"
+
+
 def test_table(spark):
     rows = [(1, "u", PAGE, 1), (1, "u", PAGE, 1), (None, None, None, 2), (2, "v", "", 3), (3, "w", "<article>" + "<p>a b" * 20000, 4), (4, "x", "<<a <p <!-- </", 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")

@@ -51,6 +51,9 @@ class Element(NamedTuple):
     link: bool
     #: The nearest element that a name or form marks, 0 if none.
     named: int = 0
+    #: For inline elements the block element around them, and for the others the number of theirs.
+    block: Element | None = None
+    parent: int = 0
 
 
 class Block(NamedTuple):
@@ -81,8 +84,8 @@ class _Blocks(HTMLParser):
 
     def end_block(self):
         if text := " ".join("".join(self.parts).split()):
-            outer = [e for e in self.open[-20:] if e.tag not in INLINE] or self.open[:1]
-            self.blocks.append(Block(text, self.link_chars, outer[-1], outer[-2:][0].number))
+            element = self.open[-1].block or self.open[-1]
+            self.blocks.append(Block(text, self.link_chars, element, element.parent))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -111,9 +114,11 @@ class _Blocks(HTMLParser):
         if marked and not article:
             self.named[self.count] = named
             named = self.count
+        outer = up.block or up
         self.open.append(Element(
             tag, self.count, up.unseen or tag in UNSEEN, around, article or (up.article and not marked),
-            up.heading or tag in HEADINGS, up.link or tag == "a", named))
+            up.heading or tag in HEADINGS, up.link or tag == "a", named,
+            outer if tag in INLINE else None, outer.number))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
