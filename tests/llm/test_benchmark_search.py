@@ -8,13 +8,17 @@ from wardflow.llm.benchmark_search import benchmark_matches, without_benchmark
 
 
 def slow_matches(docs, items):
-    def runs(text):
+    def runs(text, size=5):
         words = re.sub(r"[^a-z0-9\x80-\U0010ffff]", " ", (text or "").lower()).split(" ")
         words = [w for w in words if w]
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
+    # An item of fewer than five words is compared as a whole.
+    sized = [(i, next((n for n in (5, 4, 3, 2, 1) if runs(item, n)), 5), item) for i, item in items]
+    found = {(k, n): runs(text, n) for k, (_, text) in enumerate(docs) for n in {n for _, n, _ in sized}}
     return sorted(
-        ((d, i) for d, text in docs for i, item in items if (own := runs(item)) and len(own & runs(text)) >= 0.8 * len(own) - 1e-9), key=str)
+        ((d, i) for k, (d, _) in enumerate(docs) for i, n, item in sized
+         if (own := runs(item, n)) and len(own & found[k, n]) >= 0.8 * len(own) - 1e-9), key=str)
 
 
 def made_up(rng):
@@ -46,3 +50,9 @@ def test_equals_brute_force(spark, monkeypatch):
         assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in wanted}
     assert benchmark_matches(a.limit(0), b).count() == 0
     assert benchmark_matches(a, b.limit(0)).count() == 0 and without_benchmark(a, b.limit(0)).count() == len(docs)
+
+
+def test_short_items():
+    searcher = benchmark_search.Searcher([(1, "Forty two"), (2, "Paris"), (3, "?!"), (4, "two forty")])
+    assert sorted(searcher.find("It is forty-two, in Paris.")) == [(1, 1, 1), (2, 1, 1)]
+    assert searcher.find("") == []

@@ -60,12 +60,14 @@ class Searcher:
     shingles of the largest item in the class that a match can lack, so a document
     that contains enough of an item has a hash of its sketch, however long it is.
     Documents with fewer shingles than a class asks for are not looked up in it.
+    The words of an item too short for a shingle are its only one, looked up as they are.
     """
 
     def __init__(self, items: list[tuple[int, str]], contained: float = CONTAINED):
         self.contained = contained
         self.classes: dict[int, SizeClass] = {}
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.short: dict[tuple[bytes, ...], list[int]] = {}
         for item_id, text in items:
             found = words(text or "")
             if own := shingles(found):
@@ -76,6 +78,9 @@ class Searcher:
                 item = Item(item_id, own)
                 for value in sketch.tolist():
                     size_class.items.setdefault(value, []).append(item)
+            elif found:
+                self.short.setdefault(tuple(found), []).append(item_id)
+        self.short_sizes = {len(x) for x in self.short}
 
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """The items in a text: id, shingles found, shingles of the item."""
@@ -89,7 +94,8 @@ class Searcher:
             for h in hits for item in c.items.get(h, ())}
         own = shingles(found) if candidates else set()
         matches = ((i.item_id, len(i.shingles & own), len(i.shingles)) for i in candidates.values())
-        return [m for m in matches if m[1] >= self.contained * m[2] - 1e-9]
+        short = {run for n in self.short_sizes for run in zip(*(found[i:] for i in range(n)), strict=False) if run in self.short}
+        return [m for m in matches if m[1] >= self.contained * m[2] - 1e-9] + [(i, 1, 1) for run in short for i in self.short[run]]
 
 
 def _searchers(benchmark: DataFrame):
@@ -106,8 +112,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which rows of `benchmark` (item_id, text) the rows of `docs` (doc_id, text) contain.
 
     A document contains an item if it has 80 percent of the item's different shingles
-    of five words, wherever they stand.  Returns a row for each pair: doc_id, item_id,
-    n_found, n_shingles.  Null texts and items of fewer than five words match nothing;
+    of five words, wherever they stand; a shorter item is one shingle.  Returns a row for
+    each pair: doc_id, item_id, n_found, n_shingles.  Texts that are null or have no words match nothing;
     repeated rows match each for itself, null ids are kept; empty tables give no rows.
     """
 
