@@ -13,7 +13,8 @@ from wardflow.llm.token_files import END, Sequences, write_token_files, written_
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test.
 ODD = [None, "", " ", "\n", "Don't STOP", "café ́x", "a b c\u001cd", "ΟΔΟΣ Σ", "x<|endoftext|>y <|ENDOFTEXT|>",
-       "日本 語", "12345 ...!?", "ab " * 3000, "z" * 5000, "# # #"]
+       "日本 語", "12345 ...!?", "ab " * 3000, "z" * 5000, "# # #",
+       "It's. It's, a_b. é. é., X.", "<|ENDOFTEXT|>. <|endoftext|>."]
 
 
 TOKENIZER = tokenizers.Tokenizer.from_file(FILE)
@@ -33,7 +34,7 @@ def check(spark, path, rows, length):
     found = [tuple(row) for row in written_documents(spark, path).orderBy("start").collect()]
     assert found == expected
     sequences = Sequences(path)
-    whole = [x for i in range(len(sequences)) for x in sequences[i][0][sequences[i][1] == 1].tolist()]
+    whole = [x for i in range(len(sequences)) for x in sequences[i][0][np.array(sequences[i][1])].tolist()]
     assert whole == [x for _, text in rows for x in encoded(text)]
     assert all(len(part) == length for i in range(len(sequences)) for part in sequences[i])
 
@@ -55,7 +56,7 @@ def test_documents_round_trip(spark, scratch_dir):
 def test_sequences_are_not_copied(spark, scratch_dir):
     write_token_files(spark.createDataFrame([(1, "one two three")], "doc_id long, text string"), f"{scratch_dir}/t", FILE, 2)
     ids, mask = Sequences(f"{scratch_dir}/t")[1]
-    assert not ids.flags.owndata and not ids.flags.writeable and mask.tolist() == [1, 1]
+    assert not ids.flags.owndata and not ids.flags.writeable and mask.to_pylist() == [True, True]
     with pytest.raises(IndexError):
         Sequences(f"{scratch_dir}/t")[2]
 

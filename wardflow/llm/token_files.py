@@ -3,9 +3,10 @@
 The documents' tokens are laid end to end in order of doc_id and cut into sequences of
 one length.  Each file is in the Arrow file format and holds the columns
 
-* `ids`: the sequence, a fixed-size list of unsigned 32-bit integers,
-* `mask`: a fixed-size list with 1 for every token and 0 for the padding that fills up the
-  last sequence of a file,
+* `ids`: the sequence, a fixed-size list of unsigned integers of 16 bits, or of 32 if the
+  tokenizer has more than 65,536 tokens,
+* `mask`: a fixed-size list of booleans, true for every token and false for the padding that
+  fills up the last sequence of a file,
 * `doc_ids` and `doc_starts`: the documents that begin in the sequence, and where.
 
 A document lies in one file.  A training job maps the files into memory and takes any
@@ -15,11 +16,12 @@ sequence and its mask without copying or decoding (`Sequences`).
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -43,49 +45,70 @@ MAGIC = b"ARROW1"
 
 # --------------------------------------------------------------------------- writing
 
-def schema(length: int) -> pa.Schema:
-    return pa.schema([
-        ("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)),
-        ("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int32()))])
-
-
 def arrow_file(ids: np.ndarray, doc_ids: pa.Array, sizes: np.ndarray, length: int, place: str) -> bytes:
     """The file of documents whose tokens lie end to end in `ids`; `place` is kept as its place among all files."""
     rows = -(-len(ids) // length)
-    padded, mask = np.full(rows * length, END, np.uint32), np.zeros(rows * length, np.uint8)
-    padded[: len(ids)], mask[: len(ids)] = ids, 1
+    padded = np.full(rows * length, END, ids.dtype)
+    padded[: len(ids)] = ids
     starts = np.cumsum(sizes) - sizes
     offsets = pa.array(np.searchsorted(starts, np.arange(rows + 1) * length), pa.int32())
-    table = pa.table([
-        pa.FixedSizeListArray.from_arrays(padded, length), pa.FixedSizeListArray.from_arrays(mask, length),
-        pa.ListArray.from_arrays(offsets, doc_ids),
-        pa.ListArray.from_arrays(offsets, pa.array(starts % length, pa.int32())),
-    ], schema=schema(length).with_metadata({"place": place}))
+    table = pa.table({
+        "ids": pa.FixedSizeListArray.from_arrays(padded, length),
+        "mask": pa.FixedSizeListArray.from_arrays(np.arange(len(padded)) < len(ids), length),
+        "doc_ids": pa.ListArray.from_arrays(offsets, doc_ids),
+        "doc_starts": pa.ListArray.from_arrays(offsets, pa.array(starts % length, pa.int32())),
+    }).replace_schema_metadata({"place": place})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_file(sink, table.schema) as writer:
         writer.write_table(table, max_chunksize=BATCH)
     return sink.getvalue().to_pybytes()
 
 
-def _by_word(path: str) -> Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]]:
-    """Encodes texts with a tokenizer file that drops white space, so that it reads every word by itself."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-    import tokenizers
+#: A full stop or comma between a letter and white space.
+STOP = re.compile(r"([.,])(?<=[A-Za-z].)(?=\s)")
 
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    words = Words(lambda new: ([x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)],))
 
-    def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        found = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        [(ids, sizes)] = words.take([word for one in found for word in one])
-        return ids, sums(sizes, np.array([*map(len, found)], np.int64))
+class Encoder:
+    """Encodes texts with a tokenizer file that drops white space, so that it reads every word by itself."""
 
-    return encode
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
+        import tokenizers
+
+        self._tokenizer = one = tokenizers.Tokenizer.from_file(path)
+        self._special = [token.content for token in one.get_added_tokens_decoder().values()]
+        #: Whether case does not matter, and a word and the full stop after it are read one by one.
+        self._plain = bool(one.normalizer and one.pre_tokenizer and one.normalizer.normalize_str("Ab.") == "ab."
+                           and [part for part, _ in one.pre_tokenizer.pre_tokenize_str("ab.")] == ["ab", "."])
+        self.dtype = np.uint16 if one.get_vocab_size() <= 1 << 16 else np.uint32
+        self._words = Words(self._encode)
+
+    def _encode(self, words: list[str]) -> tuple[list[list[int]]]:
+        # What is left to do for lower-case letters is to merge them, the model's part.
+        merge = self._tokenizer.model.tokenize
+        found = {word: [token.id for token in merge(word)] for word in words
+                 if self._plain and word.isascii() and word.isalpha() and word.islower()}
+        others = [word for word in words if word not in found]
+        found.update(zip(others, (x.ids for x in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)),
+                         strict=True))
+        return ([found[word] for word in words],)
+
+    def _split(self, text: str) -> list[str]:
+        # The names of special tokens count only as they are written.
+        if self._plain and text.isascii() and not any(name in text.lower() for name in self._special):
+            text = text.lower()
+        return (STOP.sub(r" \1", text) if self._plain else text).replace("\n", " ").split(" ")
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts end to end, and how many each has."""
+        found = [self._split(text or "") for text in texts]
+        [(ids, sizes)] = self._words.take([*chain.from_iterable(found)])
+        return ids.astype(self.dtype), sums(sizes, np.array([*map(len, found)], np.int64))
 
 
 def _files(batches: Iterable[pa.RecordBatch], tokenizer: str, length: int, file_tokens: int) -> Iterator[pa.RecordBatch]:
     """One row for each file of this task's documents, without the file's last bytes (see `write_token_files`)."""
-    encode, task = _by_word(tokenizer), TaskContext.get().partitionId()
+    encoder, task = Encoder(tokenizer), TaskContext.get().partitionId()
     held: list[tuple] = []
     number = count()
 
@@ -97,7 +120,7 @@ def _files(batches: Iterable[pa.RecordBatch], tokenizer: str, length: int, file_
         return pa.RecordBatch.from_arrays([pa.array([file.removesuffix(MAGIC)], pa.binary())], ["file"])
 
     for batch in portions(batches):
-        ids, sizes = encode(batch.column("text").to_pylist())
+        ids, sizes = encoder.encode(batch.column("text").to_pylist())
         held.append((np.insert(ids, np.cumsum(sizes), END), batch.column("doc_id"), sizes + 1))
         if sum(len(x[0]) for x in held) >= file_tokens:
             yield closed()
@@ -135,7 +158,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, length: int =
 class Sequences:
     """The sequences in a folder of token files on this machine, mapped into memory.
 
-    `sequences[i]` is the i-th sequence's ids and mask; neither is copied.
+    `sequences[i]` is the i-th sequence's ids, as a numpy array, and mask, as an Arrow array of
+    bits; neither is copied.
     """
 
     def __init__(self, folder: str) -> None:
@@ -147,13 +171,13 @@ class Sequences:
     def __len__(self) -> int:
         return int(self._ends[-1]) if len(self._ends) else 0
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
         which = int(np.searchsorted(self._ends, i, side="right"))
         batch = self._batches[which]
         row = i - int(self._ends[which]) + len(batch)
-        return tuple(batch.column(k)[row].values.to_numpy(zero_copy_only=True) for k in ("ids", "mask"))
+        return batch.column("ids")[row].values.to_numpy(zero_copy_only=True), batch.column("mask")[row].values
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +190,7 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, mask, doc_ids, starts = (column.chunk(0) for column in table.columns)
             row = np.repeat(np.arange(len(table)), np.diff(starts.offsets.to_numpy()))
             begins = row * ids.type.list_size + starts.flatten().to_numpy()
-            ids, end = ids.flatten().to_numpy(), int(mask.flatten().to_numpy().sum(dtype=np.int64))
+            ids, end = ids.flatten().to_numpy().astype("<u4"), mask.flatten().true_count
             ends = np.r_[begins[1:], end]
             yield pa.RecordBatch.from_arrays([
                 pa.array([place] * len(begins), pa.string()), doc_ids.flatten(), pa.array(begins, pa.int64()),

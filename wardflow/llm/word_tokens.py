@@ -7,6 +7,7 @@ Texts repeat their words, so a task encodes each one once and looks it up from t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ class Lists:
         self._values, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def extend(self, lists: list[list[int]]) -> None:
-        values = np.fromiter((x for one in lists for x in one), np.int32)
+        values = np.fromiter(chain.from_iterable(lists), np.int32)
         ends = np.cumsum([len(one) for one in lists], dtype=np.int64) + self._ends[-1]
         self._values, self._ends = np.r_[self._values, values], np.r_[self._ends, ends]
 
@@ -35,6 +36,18 @@ class Lists:
         return self._values[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
 
 
+class _Numbered(dict):
+    """Numbers words from 0 as they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class Words:
     """Remembers what `encode` gives for words: one or more lists of numbers for each."""
 
@@ -43,23 +56,18 @@ class Words:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._lists: list[Lists] | None = None
-        self._characters = 0
+        self._numbers, self._characters = _Numbered(), 0
+        self._lists = [Lists() for _ in self._encode([])]
 
     def take(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each list that words have: its numbers for all `words`, end to end, and how many each has."""
         if self._characters > REMEMBERED:
             self._forget()
-        new = list(dict.fromkeys(word for word in words if word not in self._known))
-        if new or self._lists is None:
-            found = self._encode(new)
-            self._lists = self._lists or [Lists() for _ in found]
-            for lists, more in zip(self._lists, found, strict=True):
-                lists.extend(more)
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
-            self._characters += sum(map(len, new))
-        at = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        new, self._numbers.new = self._numbers.new, []
+        for lists, more in zip(self._lists, self._encode(new), strict=True):
+            lists.extend(more)
+        self._characters += sum(map(len, new))
         return [lists.take(at) for lists in self._lists]
 
 
