@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from wardflow.llm.word_tokens import Words, portions, sums
+from wardflow.llm.word_tokens import Words, portions, sums, token_ids
 from wardflow.session import cut
 
 #: A space between two other characters, none of them white: tokens of both kinds begin there.
@@ -47,12 +49,11 @@ class Pair:
 
     def __init__(self, a_file: str, b_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-        import sentencepiece
-        import tokenizers
-
-        self._a = tokenizers.Tokenizer.from_file(a_file)
+        self._a = Tokenizer.from_file(a_file)
         self._a.encode_special_tokens = True
-        self._b = sentencepiece.SentencePieceProcessor(model_file=b_file)
+        #: Whether a space and the letters after it are read as one word.
+        self._letters_whole = [x for x, _ in self._a.pre_tokenizer.pre_tokenize_str(" aB b")] == ["ĠaB", "Ġb"]
+        self._b = SentencePieceProcessor(model_file=b_file)
         byte_of = _byte_of()
         entries = self._a.get_vocab(with_added_tokens=True)
         self.a_bytes = [b""] * (max(entries.values()) + 1)
@@ -66,7 +67,8 @@ class Pair:
 
     def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], list[list[int]]]:
         """Tokens of each kind for a space and the word, and whether both spell just that."""
-        a = [x.ids for x in self._a.encode_batch([f" {word}" for word in words], add_special_tokens=False)]
+        letters = {f" {word}": f"Ġ{word}" for word in words if self._letters_whole and word.isascii() and word.isalpha()}
+        a = token_ids(self._a, [f" {word}" for word in words], letters)
         b = self._b.encode(words, num_threads=1) if words else []
         return a, b, [[self._spelled(*x)] for x in zip(words, a, b, strict=True)]
 

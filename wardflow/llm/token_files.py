@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from wardflow.llm.word_tokens import Words, portions, sums
+from wardflow.llm.word_tokens import Words, portions, sums, token_ids
 from wardflow.session import checkpoint_dir, cut
 
 END = 2
@@ -73,9 +74,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-        import tokenizers
-
-        self._tokenizer = one = tokenizers.Tokenizer.from_file(path)
+        self._tokenizer = one = Tokenizer.from_file(path)
         self._special = [token.content for token in one.get_added_tokens_decoder().values()]
         #: Whether case does not matter, and a word and the full stop after it are read one by one.
         self._plain = bool(one.normalizer and one.pre_tokenizer and one.normalizer.normalize_str("Ab.") == "ab."
@@ -84,14 +83,8 @@ class Encoder:
         self._words = Words(self._encode)
 
     def _encode(self, words: list[str]) -> tuple[list[list[int]]]:
-        # What is left to do for lower-case letters is to merge them, the model's part.
-        merge = self._tokenizer.model.tokenize
-        found = {word: [token.id for token in merge(word)] for word in words
-                 if self._plain and word.isascii() and word.isalpha() and word.islower()}
-        others = [word for word in words if word not in found]
-        found.update(zip(others, (x.ids for x in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)),
-                         strict=True))
-        return ([found[word] for word in words],)
+        letters = {word: word for word in words if self._plain and word.isascii() and word.isalpha() and word.islower()}
+        return (token_ids(self._tokenizer, words, letters),)
 
     def _split(self, text: str) -> list[str]:
         # The names of special tokens count only as they are written.

@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 #: Characters of words that a task remembers; beyond them it forgets all and starts anew.
 REMEMBERED = 1 << 23
@@ -71,6 +72,17 @@ class Words:
         return [lists.take(at) for lists in self._lists]
 
 
+def token_ids(tokenizer: Tokenizer, words: list[str], merged: dict[str, str]) -> list[list[int]]:
+    """The token ids of `words` by a tokenizer of the tokenizers library, without special tokens.
+
+    For the words in `merged` all steps but the last are done: their letters only have to be merged.
+    """
+    found = {word: [token.id for token in tokenizer.model.tokenize(letters)] for word, letters in merged.items()}
+    others = [word for word in words if word not in found]
+    found.update(zip(others, (x.ids for x in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+    return [found[word] for word in words]
+
+
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The sum of each run of `values`; the runs lie end to end and may be empty."""
     total = np.r_[0, np.cumsum(values, dtype=np.int64)]
