@@ -11,12 +11,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Characters of words that a task remembers; beyond them it forgets all and starts anew.
-REMEMBERED = 1 << 23
+REMEMBERED = 1 << 22
 #: Characters of the texts that are encoded together; a longer text is encoded alone.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
 
 
 class Lists:
@@ -93,7 +94,7 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def portions(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in slices whose texts have about TOGETHER bytes."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // TOGETHER
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
         for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
