@@ -87,18 +87,21 @@ def admit_requests(commands: DataFrame) -> DataFrame:
     )
 
 
+def calendar_date(text: str) -> Column:
+    """The date that a text column gives as YYYY-MM-DD; null for any other text."""
+    parsed = F.to_date(F.try_to_timestamp(F.col(text), F.lit("yyyy-MM-dd")))
+    return F.when(F.col(text).rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.date_format(parsed, "yyyy-MM-dd") == F.col(text)), parsed)
+
+
 def discharge_requests(commands: DataFrame) -> DataFrame:
     """Typed discharge commands (seq, ts, valid, target_id, discharge_date text) in
     the engine's request shape; a date that is not YYYY-MM-DD makes it malformed."""
-    text = F.col("discharge_date")
-    parsed = F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-    ok = F.coalesce(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit(False)) & parsed.isNotNull()
-    ok = ok & (F.date_format(parsed, "yyyy-MM-dd") == text)
+    day = calendar_date("discharge_date")
     return commands.select(
-        "seq", "ts", F.lit("discharge").alias("kind"), (F.col("valid") & ok).alias("valid"),
+        "seq", "ts", F.lit("discharge").alias("kind"), (F.col("valid") & day.isNotNull()).alias("valid"),
         F.col("target_id").alias("admission_id"), F.lit(None).cast("bigint").alias("patient_id"),
         F.lit(None).cast("bigint").alias("doctor_id"), F.lit(None).cast("bigint").alias("bed_id"),
-        F.when(ok, parsed).alias("discharge_date"),
+        day.alias("discharge_date"),
     )
 
 

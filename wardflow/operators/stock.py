@@ -38,23 +38,28 @@ WALKED_SCHEMA = (
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
-def movement_checks(movements: DataFrame, inventory: DataFrame) -> DataFrame:
+def movement_checks(movements: DataFrame, inventory: DataFrame, created: DataFrame | None = None) -> DataFrame:
     """Distinct movements with the item's stored quantity and threshold and the
-    first quantity-independent failure (null when the movement may apply)."""
+    first quantity-independent failure (null when the movement may apply).
+
+    `created` (inventory_id, since) names items of `inventory` that movements before `since` don't find.
+    """
     m = movements.dropDuplicates(["seq"])
     items = inventory.groupBy("inventory_id").agg(
         F.first("quantity").alias("q0"), F.first("threshold_level").alias("threshold")
     )
+    items = items.withColumn("since", F.lit(None).cast("bigint")) if created is None else items.join(
+        created, "inventory_id", "left")
     m = m.join(items.withColumn("_item", F.lit(True)), "inventory_id", "left")
     role = F.coalesce(F.lower(F.col("role")), F.lit("admin"))
     action = F.col("action")
     static = (
         F.when(F.col("inventory_id").isNull() | action.isNull() | F.col("amount").isNull(), "malformed")
         .when(((action == "use") & (role != "doctor")) | ((action == "add") & (role == "doctor")), "forbidden")
-        .when(F.col("_item").isNull(), "item_missing")
+        .when(F.col("_item").isNull() | (F.col("seq") < F.col("since")), "item_missing")
         .when(~action.isin("use", "add"), "bad_action")
     )
-    return m.withColumn("static_reason", static).drop("_item")
+    return m.withColumn("static_reason", static).drop("_item", "since")
 
 
 BLOCK = 1024
@@ -181,11 +186,11 @@ def fold_movements(checked: DataFrame) -> DataFrame:
         F.when(F.col("accepted"), _after() + shift).cast("int").alias("new_quantity"), "threshold")
 
 
-def movement_outcomes(t: Tables, movements: DataFrame | None = None) -> DataFrame:
+def movement_outcomes(t: Tables, movements: DataFrame | None = None, created: DataFrame | None = None) -> DataFrame:
     """Every distinct movement: seq, ts, inventory_id, accepted, reason, old_quantity,
-    new_quantity, threshold (old/new are null when refused)."""
+    new_quantity, threshold (old/new are null when refused).  For `created` see `movement_checks`."""
     movements = t.stock_movement if movements is None else movements
-    checked = cut(movement_checks(movements, t.inventory).drop("role", "username"))
+    checked = cut(movement_checks(movements, t.inventory, created).drop("role", "username"))
     refused = checked.filter(F.col("static_reason").isNotNull()).select(
         "seq", "ts", "inventory_id", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
         F.lit(None).cast("int").alias("old_quantity"), F.lit(None).cast("int").alias("new_quantity"), "threshold")
@@ -196,7 +201,7 @@ def apply_stock_movements(t: Tables, movements: DataFrame | None = None):
     """Outcomes (seq, inventory_id, accepted, reason, new_quantity) and the new
     inventory table."""
     out = movement_outcomes(t, movements)
-    return _new_inventory(t, out), out.select("seq", "inventory_id", "accepted", "reason", "new_quantity")
+    return new_inventory(t, out), out.select("seq", "inventory_id", "accepted", "reason", "new_quantity")
 
 
 def _final_quantities(out: DataFrame) -> DataFrame:
@@ -205,7 +210,7 @@ def _final_quantities(out: DataFrame) -> DataFrame:
     )
 
 
-def _new_inventory(t: Tables, out: DataFrame) -> dict:
+def new_inventory(t: Tables, out: DataFrame) -> dict:
     final = _final_quantities(out)
     inv = t.inventory.join(final, "inventory_id", "left").select(
         "inventory_id",

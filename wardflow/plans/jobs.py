@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
 from wardflow.operators import audits, changes, fatigue, history, reactions, repairs, reports, stock
+from wardflow.operators import roll_forward as forward
 from wardflow.session import cut, output_root, temporary_cuts
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
@@ -383,6 +384,20 @@ def command_outcome_summary(spark, root):
     return out.groupBy("kind", "accepted", "reason").agg(F.count(F.lit(1)).alias("requests"))
 
 
+@_stores_result
+def roll_forward(spark, root):
+    """Apply all requests and stock movements together in arrival order; every changed table is
+    written in one version, malformed requests to a quarantine.  Returns every outcome."""
+    t = _tables(spark, root)
+    classified = cut(_classified(t))
+    tables, outcomes = forward.roll_forward(t, classified)
+    out = output_dir(spark, "roll_forward")
+    rq.quarantine(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
+    snap.write_snapshot(tables, f"{out}/snapshot")
+    return spark.read.parquet(f"{out}/outcomes")
+
+
 # --------------------------------------------------------------------------- triggers and rules
 
 @_stores_result
