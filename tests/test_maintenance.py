@@ -3,6 +3,8 @@
 import datetime
 import glob
 
+import pytest
+
 from tests.conftest import sf_dir
 from wardflow.operators import admissions
 from wardflow.plans import jobs
@@ -30,7 +32,9 @@ def test_startup_keeps_stored_rows(spark, scratch_dir):
     assert due and all(status[d] == "Available" for d in due)
 
 
-def test_census_retry_loses_nothing(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [50, 2])
+def test_census_retry_loses_nothing(spark, scratch_dir, monkeypatch, compact_every):
+    monkeypatch.setattr(census, "COMPACT_EVERY", compact_every)
     t = load_tables(spark, sf_dir("sf0.001"))
     log = t.api_request.dropDuplicates(["seq"]).orderBy("seq").limit(60)
     classified = requests.classify(log).cache()
@@ -46,6 +50,10 @@ def test_census_retry_loses_nothing(spark, scratch_dir):
     log.where(f"seq >= {middle}").coalesce(1).write.parquet(f"{landing}/2")
     run()
     assert sorted(map(str, census.census_outcomes(spark, state).select("seq", "accepted", "reason").collect())) == wanted
+    whole = glob.glob(f"{state}/version=*/bed")
+    assert len(whole) == (compact_every == 2)
+    changed = sum(spark.read.parquet(x).count() for x in glob.glob(f"{state}/version=*/changes/*"))
+    assert changed < 3 * len(wanted)
     assert sorted(map(str, census.census_status(spark, t, state).collect())) == sorted(map(str, admissions.entity_status(tables).collect()))
 
 

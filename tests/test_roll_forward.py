@@ -84,7 +84,7 @@ def made_up(spark, seed, size):
 @pytest.mark.parametrize("seed", range(2))
 def test_random_feeds_equal_the_model(spark, seed):
     passes = []
-    expected = check(made_up(spark, seed, 300), passes)
+    expected = check(made_up(spark, seed, 400), passes)
     assert len({reason for _, reason in expected.values()}) > 25
     assert passes[-1] < passes[0] / 4
 

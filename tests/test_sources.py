@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from wardflow.functions.sequence import number_rows
 from wardflow.sources import snapshot as snap
-from wardflow.sources.tables import LOAD_SNAPSHOT_SQL, SchemaMismatch, load_snapshot, load_tables, read_table
+from wardflow.sources.schemas import BED
+from wardflow.sources.tables import LOAD_SNAPSHOT_SQL, SchemaMismatch, Tables, load_snapshot, load_tables, read_table
 
 
 def test_snapshot_round_trip_and_latest_version(spark, scratch_dir):
@@ -66,3 +67,19 @@ def test_snapshot_counts_match_sql(spark):
     assert_same(load_snapshot(spark, path), con, LOAD_SNAPSHOT_SQL)
     up = snap.upgrade_schema(snap.older_layout(load_tables(spark, path)))["admission"]
     assert_same(up.select("admission_id", "admission_date"), con, snap.UPGRADE_SCHEMA_SQL)
+
+
+def test_changes_are_put_over_the_last_whole_table(spark, scratch_dir):
+    root = f"{scratch_dir}/snapshot"
+    rows = lambda *pairs: spark.createDataFrame([(i, "ICU", status, 1) for i, status in pairs], BED)
+    base = Tables(spark, None, {"bed": rows((1, "Available"), (2, "Available"))})
+    read = lambda version=None: sorted((r.bed_id, r.status) for r in snap.read_snapshot(spark, root, version, base)["bed"].collect())
+    first, _ = snap.write_snapshot({}, root, changes={"bed": rows((2, "Occupied"), (3, "Occupied"))})
+    snap.write_snapshot({}, root, changes={"bed": rows((2, None))})
+    rows((1, "Failed")).write.parquet(f"{root}/version=9-failed/changes/bed")  # never committed
+    assert read() == [(1, "Available"), (2, None), (3, "Occupied")]
+    assert read(first) == [(1, "Available"), (2, "Occupied"), (3, "Occupied")]
+    snap.write_snapshot({"bed": rows((7, "Available"))}, root)
+    assert read() == [(7, "Available")]
+    _, counts = snap.write_snapshot({}, root, changes={"bed": rows((8, "Available"))})
+    assert read() == [(7, "Available"), (8, "Available")] and [tuple(r) for r in counts.collect()] == [("bed", 1)]

@@ -1,12 +1,17 @@
 """Snapshot versions, schema upgrade and JSON export.
 
 A snapshot is a folder of versions.  Writing a version puts every changed table
-into `<root>/version=<id>/<table>` and then writes the commit marker
+into `<root>/version=<id>/<table>` and then creates the commit marker
 `<root>/version=<id>/_commit`; readers take the latest version that has a marker,
 so they see a version whole or not at all, and a version is never overwritten
 while someone reads it.  Version ids sort by creation time.  Tables a version does
 not contain are read from the latest earlier version that has them, so a change
 that touches one table writes one table.
+
+A version may also hold only the new and changed rows of a table, in
+`<root>/version=<id>/changes/<table>`.  Readers put them over the rows of the same keys, so
+a writer that commits often writes little.  Now and then it should write a table whole,
+which keeps the number of change sets that readers merge small.
 """
 
 from __future__ import annotations
@@ -28,59 +33,88 @@ def new_version_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version ids under `root`, oldest first (one small row per version)."""
-    try:
-        markers = spark.read.text(f"{root.rstrip('/')}/version=*/{MARKER}")
-    except Exception as err:  # an empty root has no marker to read
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted(r.value for r in markers.distinct().collect())
+def _store(spark: SparkSession, path: str) -> tuple:
+    """The store that holds `path`, and the path, as Hadoop objects."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    store, at = _store(spark, path)
+    return store.exists(at)
+
+
+def version_path(root: str, version: str) -> str:
+    return f"{root.rstrip('/')}/version={version}"
 
 
-def write_snapshot(tables: dict[str, DataFrame], root: str, version: str | None = None) -> tuple[str, DataFrame]:
-    """Write `tables` as one new committed version under `root`.
+def committed_versions(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Committed version ids under `root` that begin with `prefix`, oldest first."""
+    store, at = _store(spark, root)
+    names = [status.getPath().getName() for status in store.listStatus(at)] if store.exists(at) else []
+    versions = sorted(name.removeprefix("version=") for name in names if name.startswith(f"version={prefix}"))
+    return [v for v in versions if _exists(spark, f"{version_path(root, v)}/{MARKER}")]
+
+
+def write_snapshot(tables: dict[str, DataFrame], root: str, version: str | None = None,
+                   changes: dict[str, DataFrame] | None = None) -> tuple[str, DataFrame]:
+    """Write `tables`, and of `changes` only the new and changed rows, as one new committed version under `root`.
 
     Returns (version id, per-table row counts written) with counts read back from
     the written files.
     """
-    if not tables:
+    if not tables and not changes:
         raise ValueError("nothing to write")
     version = version or new_version_id()
-    base = f"{root.rstrip('/')}/version={version}"
-    spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    base = version_path(root, version)
+    written = {name: (df, f"{base}/{name}") for name, df in tables.items()}
+    written |= {name: (df, f"{base}/changes/{name}") for name, df in (changes or {}).items()}
+    spark = next(iter(written.values()))[0].sparkSession
     counts = None
-    for name in tables:
-        c = spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
+    for name, (df, path) in written.items():
+        df.write.mode("errorifexists").parquet(path)
+        c = spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{base}/{MARKER}")
+    store, marker = _store(spark, f"{base}/{MARKER}")
+    store.create(marker, False).close()
     return version, counts
 
 
-def read_snapshot(spark: SparkSession, root: str, version: str | None = None) -> Tables:
-    """The tables of the latest committed version (or `version`), each table taken
-    from the newest committed version at or before it that contains it."""
-    versions = committed_versions(spark, root)
-    if version is not None:
-        versions = [v for v in versions if v <= version]
-    if not versions:
+def read_snapshot(spark: SparkSession, root: str, version: str | None = None, base: Tables | None = None) -> Tables:
+    """The tables of the latest committed version (or `version`): each table from the newest version at or
+    before it that has it whole, with the changes of later ones.
+
+    `base` is what the first version was made from: the tables that no version has whole.
+    """
+    versions = [v for v in committed_versions(spark, root) if version is None or v <= version]
+    if not versions and base is None:
         raise FileNotFoundError(f"no committed version under {root}")
     frames = {}
     for name in ALL_TABLES:
+        whole, changes = None, []
         for v in reversed(versions):
-            path = f"{root.rstrip('/')}/version={v}/{name}"
-            try:
-                frames[name] = spark.read.schema(ALL_TABLES[name]).parquet(path)
+            if _exists(spark, f"{version_path(root, v)}/{name}"):
+                whole = spark.read.schema(ALL_TABLES[name]).parquet(f"{version_path(root, v)}/{name}")
                 break
-            except Exception as err:  # this version does not contain the table
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-    return Tables(spark, None, frames)
+            if _exists(spark, f"{version_path(root, v)}/changes/{name}"):
+                changes.append(f"{version_path(root, v)}/changes/{name}")
+        if whole is None and changes:
+            whole = spark.createDataFrame([], ALL_TABLES[name]) if base is None else base[name]
+        if whole is not None:
+            frames[name] = _with_changes(whole, changes, name)
+    return Tables(spark, None, frames) if base is None else base.replace(**frames)
+
+
+def _with_changes(whole: DataFrame, changes: list[str], name: str) -> DataFrame:
+    """The rows of `whole` under those in the folders `changes`, of which the newest version's count."""
+    if not changes:
+        return whole
+    columns = ALL_TABLES[name].fieldNames()
+    rows = whole.sparkSession.read.schema(ALL_TABLES[name]).parquet(*changes)
+    version = F.regexp_extract("_metadata.file_path", r"/version=([^/]+)/changes/", 1)
+    newest = rows.groupBy(columns[0]).agg(F.max_by(F.struct(*columns[1:]), version).alias("row")).select(columns[0], "row.*")
+    return whole.join(newest, columns[0], "left_anti").select(*columns).unionByName(newest)
 
 
 # --------------------------------------------------------------------------- older layout

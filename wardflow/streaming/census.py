@@ -1,13 +1,15 @@
 """The live census: admissions, beds and doctors kept current from the stream of
 admit and discharge requests.
 
-Each micro-batch of the request log is classified, repeated deliveries already
-seen in earlier batches are dropped, and the batch's admit and discharge requests
-are replayed together in seq order (see `operators.admissions.replay_census`)
-against the state committed by the previous batch.  The new admission, bed and
-doctor tables and the batch's request outcomes are written as one snapshot
-version named after the batch id; a batch whose version is already committed is
-skipped, so a restart from the checkpoint neither loses nor repeats a change.
+Each micro-batch of the request log is classified, and its admit and discharge requests
+are replayed together in seq order (see `operators.admissions`) against the state committed
+by the previous batch.  The rows of admissions, beds and doctors that this changes and the
+batch's request outcomes are written as one snapshot version named after the batch id; a
+batch whose version is already committed is skipped, so a restart from the checkpoint
+neither loses nor repeats a change.  Every COMPACT_EVERY batches the tables are written whole.
+
+Repeated deliveries are dropped by the stream itself, whose state holds the seqs seen so far.
+So a batch costs as much as it brings, however many came before it.
 """
 
 from __future__ import annotations
@@ -15,51 +17,54 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
-from wardflow.session import temporary_cuts
+from wardflow.session import cut, temporary_cuts
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.schemas import API_REQUEST
 from wardflow.sources.tables import Tables
 
 STATE_TABLES = ("admission", "bed", "doctor")
+COMPACT_EVERY = 50
 
 
 def _batch_prefix(batch_id: int) -> str:
     return f"b{batch_id:012d}-"
 
 
-def _outcomes(spark: SparkSession, state_root: str, versions: list[str]) -> DataFrame:
-    """The request outcomes of the committed versions.  A batch that failed before its
-    commit marker may have left outcomes too; its retry must not see them."""
-    return spark.read.parquet(*[f"{state_root}/version={v}/census_outcome" for v in versions])
-
-
 def current_state(spark: SparkSession, initial: Tables, state_root: str) -> Tables:
-    """The stored tables with admission, bed and doctor from the latest committed batch."""
-    if not snap.committed_versions(spark, state_root):
-        return initial
-    latest = snap.read_snapshot(spark, state_root)
+    """The stored tables with admission, bed and doctor as the latest committed batch left them."""
+    latest = snap.read_snapshot(spark, state_root, base=initial)
     return initial.replace(**{name: latest[name] for name in STATE_TABLES})
 
 
+def _changed_rows(t: Tables, events: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the state tables that the accepted requests and ended rests make or change."""
+    touched = {name: t[name].join(events.select(f"{name}_id").distinct(), f"{name}_id", "left_semi")
+               for name in ("admission", "bed")}
+    tables = adm.apply_events(t.replace(**touched), events, requests, "census")
+    before = t.doctor.select("doctor_id", F.struct("availability_status", "fatigued_until").alias("before"))
+    doctor = tables["doctor"].join(before, "doctor_id")
+    same = F.struct("availability_status", "fatigued_until").eqNullSafe(F.col("before"))
+    return tables | {"doctor": doctor.filter(~same).drop("before")}
+
+
 def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial: Tables, state_root: str):
-    """Replay one micro-batch of raw request-log rows onto the committed state."""
-    versions = snap.committed_versions(spark, state_root)
-    if any(v.startswith(_batch_prefix(batch_id)) for v in versions):
+    """Replay one micro-batch of request-log rows, each new to the stream, onto the committed state."""
+    if snap.committed_versions(spark, state_root, _batch_prefix(batch_id)):
         return
     t = current_state(spark, initial, state_root)
-    fresh = batch.dropDuplicates(["seq"])
-    if versions:
-        seen = _outcomes(spark, state_root, versions).select("seq")
-        fresh = fresh.join(seen, "seq", "left_anti")
-    classified = rq.classify(fresh)
-    tables, outcomes = adm.replay_census(t, rq.commands_of(classified, "admit"),
-                                         rq.commands_of(classified, "discharge"))
-    tables = dict(tables)
-    tables["census_outcome"] = outcomes
-    snap.write_snapshot(tables, state_root, version=_batch_prefix(batch_id) + uuid.uuid4().hex[:8])
+    classified = rq.classify(batch)
+    requests = cut(adm.census_requests(rq.commands_of(classified, "admit"), rq.commands_of(classified, "discharge")))
+    outcomes, events = adm.run_requests(t, requests, "census")
+    version = _batch_prefix(batch_id) + uuid.uuid4().hex[:8]
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        whole = adm.apply_events(t, events, requests, "census")
+        snap.write_snapshot(whole | {"census_outcome": outcomes}, state_root, version)
+    else:
+        snap.write_snapshot({"census_outcome": outcomes}, state_root, version, _changed_rows(t, events, requests))
 
 
 def run_census_stream(spark: SparkSession, request_source: str, initial: Tables, state_root: str, checkpoint: str,
@@ -68,7 +73,7 @@ def run_census_stream(spark: SparkSession, request_source: str, initial: Tables,
     reader = spark.readStream.schema(API_REQUEST)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(request_source)
+    stream = reader.parquet(request_source).dropDuplicates(["seq"])
 
     def write_batch(batch: DataFrame, batch_id: int):
         with temporary_cuts(spark):
@@ -86,6 +91,10 @@ def census_status(spark: SparkSession, initial: Tables, state_root: str) -> Data
 
 
 def census_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every request's outcome so far: seq, kind, accepted, reason."""
+    """Every request's outcome so far: seq, kind, accepted, reason.
+
+    A batch that failed before its commit may have left outcomes too; those are not read.
+    """
     versions = snap.committed_versions(spark, state_root)
-    return _outcomes(spark, state_root, versions).select("seq", "kind", "accepted", "reason")
+    return spark.read.parquet(*(f"{snap.version_path(state_root, v)}/census_outcome" for v in versions)).select(
+        "seq", "kind", "accepted", "reason")
