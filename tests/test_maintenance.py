@@ -11,7 +11,7 @@ from wardflow.plans import jobs
 from wardflow.session import OUTPUT_CONF
 from wardflow.sources import requests, snapshot
 from wardflow.sources.tables import load_tables
-from wardflow.streaming import census, stock_alerts
+from wardflow.streaming import batches, census, stock_alerts
 
 
 def test_startup_keeps_stored_rows(spark, scratch_dir):
@@ -34,7 +34,7 @@ def test_startup_keeps_stored_rows(spark, scratch_dir):
 
 @pytest.mark.parametrize("compact_every", [50, 2])
 def test_census_retry_loses_nothing(spark, scratch_dir, monkeypatch, compact_every):
-    monkeypatch.setattr(census, "COMPACT_EVERY", compact_every)
+    monkeypatch.setattr(batches, "COMPACT_EVERY", compact_every)
     t = load_tables(spark, sf_dir("sf0.001"))
     log = t.api_request.dropDuplicates(["seq"]).orderBy("seq").limit(60)
     classified = requests.classify(log).cache()

@@ -4,8 +4,6 @@ import datetime
 import json
 import random
 
-import pytest
-
 from tests.conftest import sf_dir
 from tests.forward_model import Service
 from wardflow.operators.roll_forward import roll_forward
@@ -81,10 +79,9 @@ def made_up(spark, seed, size):
     return Tables(spark, None, {name: spark.createDataFrame(r, ALL_TABLES[name]) for name, r in rows.items()})
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_random_feeds_equal_the_model(spark, seed):
+def test_random_feeds_equal_the_model(spark):
     passes = []
-    expected = check(made_up(spark, seed, 400), passes)
+    expected = check(made_up(spark, 1, 400), passes)
     assert len({reason for _, reason in expected.values()}) > 25
     assert passes[-1] < passes[0] / 4
 

@@ -8,6 +8,7 @@ from tests.conftest import sf_dir
 from wardflow.operators import fatigue as FT
 from wardflow.operators import stock as S
 from wardflow.sources.tables import load_tables
+from wardflow.streaming import batches
 from wardflow.streaming import fatigue as SF
 from wardflow.streaming import stock_alerts as SA
 
@@ -25,7 +26,8 @@ def _land(df, col, folder, pieces, start=0):
         yield i, part
 
 
-def test_stock_alert_stream_survives_restart(spark, scratch_dir):
+def test_stock_alert_stream_survives_restart(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 3)
     t = load_tables(spark, sf_dir("sf0.01"))
     landing = os.path.join(scratch_dir, "landing")
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
@@ -46,6 +48,8 @@ def test_stock_alert_stream_survives_restart(spark, scratch_dir):
     outcomes = SA.read_outcomes(spark, out).select("seq", "accepted", "reason", "new_quantity")
     batch = S.apply_stock_movements(t)[1].select("seq", "accepted", "reason", "new_quantity")
     assert sorted(outcomes.collect()) == sorted(batch.collect())
+    stock = S.apply_stock_movements(t)[0]["inventory"]
+    assert sorted(SA.stock_now(spark, out).collect()) == sorted(stock.collect())
 
 
 def test_fatigue_stream_equals_replay(spark, scratch_dir):

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.rules import bed_type_allowed, specialization_allowed
-from wardflow.functions.sequence import number_rows
 from wardflow.functions.text import BED_STATUS, DOCTOR_STATUS, canonical, in_domain, is_active, is_value
 from wardflow.operators import admissions, changes, stock
 from wardflow.session import cut
@@ -227,12 +226,12 @@ def _with_events(s: DataFrame, clocks: DataFrame) -> DataFrame:
         .when((kind == "discharge") & (F.col("doctor_stays") == was_active), doctor("Available", True))
         .when(kind == "doctor_status", doctor(canonical("availability_status", DOCTOR_STATUS), False)),
     })
-    s = cut(s.select("seq", "reason", *EVENT))
+    s = cut(s.select("seq", "reason", *EVENT))  # read several times
     late = s.filter(F.col("reason").isNull() & (F.col("clock") >= F.col("doctor.until"))).select(
         "seq", F.col("doctor.until").alias("until"))
     if not late.isEmpty():
-        s = s.join(admissions._late_expiries(clocks, late), "seq", "left").withColumn(
-            "doctor", F.col("doctor").withField("expiry_seq", F.col("expiry_seq")))
+        s = cut(s.join(admissions._late_expiries(clocks, late), "seq", "left").withColumn(
+            "doctor", F.col("doctor").withField("expiry_seq", F.col("expiry_seq"))))
     return s.select("seq", "reason", F.when(F.col("reason").isNull(), F.struct(*EVENT)).alias("event"))
 
 
@@ -279,7 +278,7 @@ def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: Data
         if passes is not None:
             passes.append(todo.count())
         events = nothing if judged is None else judged.filter("reason IS NULL").select("seq", "event.*")
-        new = cut(_judge(todo, events, facts, late_critical, clocks))
+        new = _judge(todo, events, facts, late_critical, clocks)
         touched = cut(_touched(judged, new))
         judged = new if judged is None else cut(judged.join(new.select("seq"), "seq", "left_anti").unionByName(new))
         if touched.isEmpty():
@@ -346,11 +345,9 @@ def _stock_and_notices(t: Tables, classified: DataFrame) -> tuple[dict[str, Data
     after = t.replace(**tables)
     moved = cut(stock.movement_outcomes(after, created=created))
     tables |= stock.new_inventory(after, moved)
-    top = t.notification.agg(F.coalesce(F.max("notification_id"), F.lit(0)).alias("top"))  # one row
-    alerts = number_rows(stock.alerts_from_outcomes(moved, after.resource_catalog, after.inventory), ["seq"])
-    alerts = alerts.crossJoin(F.broadcast(top)).withColumn("notification_id", F.col("top") + F.col("n"))
+    alerts = stock.alerts_from_outcomes(moved, after.resource_catalog, after.inventory)
     notices = t.notification.withColumn("seq", F.lit(None).cast("bigint")).unionByName(
-        alerts.select(*t.notification.columns, "seq"))
+        stock.numbered_notifications(alerts, t.notification))
     marks = commands_of(classified, "mark_read").withColumnRenamed("seq", "mark").join(
         notices.select(F.col("notification_id").alias("target_id"), "seq", F.lit(True).alias("there")), "target_id", "left")
     there = F.coalesce(F.col("there") & (F.col("seq").isNull() | (F.col("seq") < F.col("mark"))), F.lit(False))

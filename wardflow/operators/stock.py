@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.sequence import number_rows
 from wardflow.session import cut
 from wardflow.sources.tables import Tables
 
@@ -264,6 +265,13 @@ def alert_notifications(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.col("seq").alias("notification_id"), "message", "type", "is_read", "created_at")
 
 
+def numbered_notifications(alerts: DataFrame, notification: DataFrame) -> DataFrame:
+    """Alerts as rows of the notification table, numbered in seq order after its largest id; their seq is kept."""
+    top = notification.agg(F.coalesce(F.max("notification_id"), F.lit(0)).alias("top"))  # one row
+    return number_rows(alerts, ["seq"]).crossJoin(F.broadcast(top)).select(
+        (F.col("top") + F.col("n")).alias("notification_id"), "message", "type", "is_read", "created_at", "seq")
+
+
 def stock_positions(t: Tables, movements: DataFrame | None = None):
     """Per stock row: quantity before and after the feed, accepted and refused
     movement counts, and the new low-stock flag.  Returns (tables, positions)."""

@@ -6,7 +6,7 @@ are replayed together in seq order (see `operators.admissions`) against the stat
 by the previous batch.  The rows of admissions, beds and doctors that this changes and the
 batch's request outcomes are written as one snapshot version named after the batch id; a
 batch whose version is already committed is skipped, so a restart from the checkpoint
-neither loses nor repeats a change.  Every COMPACT_EVERY batches the tables are written whole.
+neither loses nor repeats a change.  Now and then a batch writes the tables whole.
 
 Repeated deliveries are dropped by the stream itself, whose state holds the seqs seen so far.
 So a batch costs as much as it brings, however many came before it.
@@ -14,24 +14,20 @@ So a batch costs as much as it brings, however many came before it.
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
-from wardflow.session import cut, temporary_cuts
+from wardflow.session import cut
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.schemas import API_REQUEST
 from wardflow.sources.tables import Tables
+from wardflow.streaming import batches
 
 STATE_TABLES = ("admission", "bed", "doctor")
-COMPACT_EVERY = 50
-
-
-def _batch_prefix(batch_id: int) -> str:
-    return f"b{batch_id:012d}-"
 
 
 def current_state(spark: SparkSession, initial: Tables, state_root: str) -> Tables:
@@ -51,16 +47,14 @@ def _changed_rows(t: Tables, events: DataFrame, requests: DataFrame) -> dict[str
     return tables | {"doctor": doctor.filter(~same).drop("before")}
 
 
-def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial: Tables, state_root: str):
+def apply_request_batch(batch: DataFrame, batch_id: int, version: str, initial: Tables, state_root: str) -> None:
     """Replay one micro-batch of request-log rows, each new to the stream, onto the committed state."""
-    if snap.committed_versions(spark, state_root, _batch_prefix(batch_id)):
-        return
+    spark = batch.sparkSession
     t = current_state(spark, initial, state_root)
     classified = rq.classify(batch)
     requests = cut(adm.census_requests(rq.commands_of(classified, "admit"), rq.commands_of(classified, "discharge")))
     outcomes, events = adm.run_requests(t, requests, "census")
-    version = _batch_prefix(batch_id) + uuid.uuid4().hex[:8]
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+    if batches.writes_whole_tables(batch_id):
         whole = adm.apply_events(t, events, requests, "census")
         snap.write_snapshot(whole | {"census_outcome": outcomes}, state_root, version)
     else:
@@ -75,13 +69,8 @@ def run_census_stream(spark: SparkSession, request_source: str, initial: Tables,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(request_source).dropDuplicates(["seq"])
 
-    def write_batch(batch: DataFrame, batch_id: int):
-        with temporary_cuts(spark):
-            apply_request_batch(spark, batch, batch_id, initial, state_root)
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    apply = partial(apply_request_batch, initial=initial, state_root=state_root)
+    return batches.start(stream, apply, state_root, checkpoint, available_now)
 
 
 def census_status(spark: SparkSession, initial: Tables, state_root: str) -> DataFrame:
@@ -91,10 +80,5 @@ def census_status(spark: SparkSession, initial: Tables, state_root: str) -> Data
 
 
 def census_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every request's outcome so far: seq, kind, accepted, reason.
-
-    A batch that failed before its commit may have left outcomes too; those are not read.
-    """
-    versions = snap.committed_versions(spark, state_root)
-    return spark.read.parquet(*(f"{snap.version_path(state_root, v)}/census_outcome" for v in versions)).select(
-        "seq", "kind", "accepted", "reason")
+    """Every request's outcome so far: seq, kind, accepted, reason."""
+    return batches.read_all(spark, state_root, "census_outcome").select("seq", "kind", "accepted", "reason")

@@ -1,154 +1,82 @@
 """Continuous stock application and low-stock alerts (Structured Streaming).
 
-The movement feed is read as a file stream with its declared schema.  Checks that
-do not depend on the quantity are plain columns (with a stream-static join to the
-stock rows); the quantity itself is kept per item in `applyInPandasWithState`
-state and never expires.  The state also holds the last applied seq, so a repeated
-delivery of a movement that was already applied is skipped, and movements within
-a micro-batch are applied in seq order.
-
-Outcomes and alerts are written by `foreachBatch` into folders named by the batch
-id, overwriting on replay, so a restart from the checkpoint neither loses nor
-repeats rows.
+Each micro-batch of the movement feed runs through the same fold as a whole feed
+(`operators.stock`), starting from the quantities that the batch before it left.  The fold
+spreads a busy item's movements over tasks, so no task needs a batch's share of one item at
+once.  A batch's outcomes, its alerts, the stock rows that it moved and the notifications
+that it adds are written as one snapshot version, which readers see whole or not at all.
+
+Repeated deliveries are dropped by the stream itself, whose state holds the seqs seen so far.
+Movements must arrive in seq order from batch to batch; within a batch any order will do.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from wardflow.sources.schemas import STOCK_MOVEMENT
-
-OUT_SCHEMA = (
-    "seq long, ts timestamp_ntz, inventory_id long, accepted boolean, reason string, "
-    "old_quantity int, new_quantity int, threshold int"
-)
-STATE_SCHEMA = "quantity long, last_seq long"
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
 
-def _apply(key, batches, state):
-    (item,) = key
-    if state.exists:
-        q, last = state.get
-    else:
-        q, last = None, None
-    rows = []
-    for pdf in batches:
-        rows.append(pdf)
-    pdf = pd.concat(rows).sort_values("seq").drop_duplicates("seq")
-    out = []
-    for r in pdf.itertuples(index=False):
-        if last is not None and r.seq <= last:
-            continue
-        if q is None:
-            q = int(r.q0)
-        old = q
-        a = int(r.amount)
-        if r.action == "use":
-            if q < a:
-                out.append((r.seq, r.ts, item, False, "insufficient_stock", None, None, r.threshold))
-                last = r.seq
-                continue
-            nq = q - a
-        else:
-            nq = q + a
-        if nq < 0:
-            out.append((r.seq, r.ts, item, False, "negative_result", None, None, r.threshold))
-        elif nq > 2**31 - 1:
-            out.append((r.seq, r.ts, item, False, "quantity_overflow", None, None, r.threshold))
-        else:
-            q = nq
-            out.append((r.seq, r.ts, item, True, None, old, nq, r.threshold))
-        last = r.seq
-    state.update((q, last))
-    cols = ["seq", "ts", "inventory_id", "accepted", "reason", "old_quantity", "new_quantity", "threshold"]
-    frame = pd.DataFrame(out, columns=cols)
-    frame["old_quantity"] = frame["old_quantity"].astype("Int32")
-    frame["new_quantity"] = frame["new_quantity"].astype("Int32")
-    yield frame
+from wardflow.operators import stock
+from wardflow.session import cut
+from wardflow.sources import snapshot as snap
+from wardflow.sources.schemas import NOTIFICATION, STOCK_MOVEMENT
+from wardflow.streaming import batches
 
 
 def movement_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The movement feed as a stream with its declared schema."""
+    """The movement feed as a stream with its declared schema, each movement once."""
     reader = spark.readStream.schema(STOCK_MOVEMENT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_path)
-
-
-def outcome_stream(movements: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per movement outcome, stateful per item (see module doc)."""
-    checked = _checked(movements, inventory)
-    static = checked.filter(F.col("static_reason").isNotNull()).select(
-        "seq", "ts", "inventory_id", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
-        F.lit(None).cast("int").alias("old_quantity"), F.lit(None).cast("int").alias("new_quantity"),
-        F.col("threshold").cast("int").alias("threshold"),
-    )
-    live = checked.filter(F.col("static_reason").isNull()).select(
-        "seq", "ts", "inventory_id", "action", "amount", "q0", "threshold")
-    folded = live.groupBy("inventory_id").applyInPandasWithState(
-        _apply, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return folded.unionByName(static)
-
-
-def _checked(movements: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Quantity-independent checks for a stream (no stream-wide de-duplication:
-    repeats are dropped per item by the state)."""
-    items = inventory.groupBy("inventory_id").agg(
-        F.first("quantity").alias("q0"), F.first("threshold_level").alias("threshold"))
-    m = movements.join(items.withColumn("_item", F.lit(True)), "inventory_id", "left")
-    role = F.coalesce(F.lower(F.col("role")), F.lit("admin"))
-    action = F.col("action")
-    static = (
-        F.when(F.col("inventory_id").isNull() | action.isNull() | F.col("amount").isNull(), "malformed")
-        .when(((action == "use") & (role != "doctor")) | ((action == "add") & (role == "doctor")), "forbidden")
-        .when(F.col("_item").isNull(), "item_missing")
-        .when(~action.isin("use", "add"), "bad_action")
-    )
-    return m.withColumn("static_reason", static).drop("_item")
+    return reader.parquet(feed_path).dropDuplicates(["seq"])
+
+
+def apply_movement_batch(batch: DataFrame, batch_id: int, version: str, resource_catalog: DataFrame, out_dir: str) -> None:
+    """Apply one micro-batch of new movements to the committed stock."""
+    t = snap.read_snapshot(batch.sparkSession, out_dir).replace(resource_catalog=resource_catalog)
+    outcomes = cut(stock.movement_outcomes(t, batch))
+    alerts = cut(stock.alerts_from_outcomes(outcomes, t.resource_catalog, t.inventory))
+    tables = {"outcomes": outcomes, "alerts": alerts}
+    changes = {"notification": stock.numbered_notifications(alerts, t.notification).drop("seq")}
+    if batches.writes_whole_tables(batch_id):
+        tables |= stock.new_inventory(t, outcomes)
+    else:
+        moved = outcomes.filter("accepted").select("inventory_id").distinct()
+        changes |= stock.new_inventory(t.replace(inventory=t.inventory.join(moved, "inventory_id", "left_semi")), outcomes)
+    snap.write_snapshot(tables, out_dir, version, changes)
 
 
 def run_stock_alert_stream(spark: SparkSession, feed_path: str, inventory: DataFrame, resource_catalog: DataFrame,
                            out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True, notification: DataFrame | None = None):
-    """Start (or resume) the stream; outcomes and alerts land in out_dir/outcomes and
-    out_dir/alerts, one folder per micro-batch.  The alerts are also appended to the
-    notification table in out_dir/notification, which starts with the rows of
-    `notification`; a repeated micro-batch replaces its own rows.  Returns the
-    StreamingQuery."""
-    from wardflow.operators.stock import alert_notifications, alerts_from_outcomes
+    """Start (or resume) the stream; its versions land in `out_dir`.
 
-    if notification is not None:
-        notification.write.mode("ignore").parquet(f"{out_dir}/notification/batch=stored")
-
-    outcomes = outcome_stream(movement_stream(spark, feed_path, max_files_per_trigger), inventory)
-
-    def write_batch(batch: DataFrame, batch_id: int):
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch={batch_id}")
-        alerts_from_outcomes(batch, resource_catalog, inventory).write.mode("overwrite").parquet(
-            f"{out_dir}/alerts/batch={batch_id}")
-        alerts = spark.read.parquet(f"{out_dir}/alerts/batch={batch_id}")
-        alert_notifications(alerts).write.mode("overwrite").parquet(f"{out_dir}/notification/batch={batch_id}")
-        batch.unpersist()
-
-    writer = outcomes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    The first one holds the stored rows of `inventory` and `notification`, which later runs
+    don't read again.  Returns the StreamingQuery.
+    """
+    if not snap.committed_versions(spark, out_dir, "a"):
+        notification = spark.createDataFrame([], NOTIFICATION) if notification is None else notification
+        stored = {"inventory": inventory, "notification": notification}
+        snap.write_snapshot(stored, out_dir, f"a{snap.new_version_id()}")
+    apply = partial(apply_movement_batch, resource_catalog=resource_catalog, out_dir=out_dir)
+    return batches.start(movement_stream(spark, feed_path, max_files_per_trigger), apply, out_dir, checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All alerts written so far (the notification rows to append)."""
-    return spark.read.parquet(f"{out_dir}/alerts").drop("batch")
+    return batches.read_all(spark, out_dir, "alerts")
 
 
 def read_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
     """The notification table with all alerts so far."""
-    return spark.read.parquet(f"{out_dir}/notification").drop("batch")
+    return snap.read_snapshot(spark, out_dir).notification
 
 
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All movement outcomes written so far; a repeated delivery appears once."""
-    return spark.read.parquet(f"{out_dir}/outcomes").drop("batch").dropDuplicates(["seq"])
+    """All movement outcomes written so far."""
+    return batches.read_all(spark, out_dir, "outcomes")
+
+
+def stock_now(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stock rows as the latest committed batch left them."""
+    return snap.read_snapshot(spark, out_dir).inventory
