@@ -19,20 +19,29 @@ def folded(name):
 
 
 class Service:
-    """`tables`: name -> list of row dicts.  `rows` holds them by key and changes with every call."""
+    """`tables`: name -> list of row dicts.  `rows` holds them by key and changes with every call.
 
-    def __init__(self, tables):
+    `expires`: whether rests that are over end before every request, whichever doctor it names.
+    """
+
+    def __init__(self, tables, expires=True):
+        self.expires = expires
         keys = {"resource_catalog": "resource_id"}
         self.rows = {name: {r[keys.get(name, f"{name}_id")]: dict(r) for r in rows} for name, rows in tables.items()}
 
     def _stays(self, key, value):
         return sum(norm(a["status"]) == "active" and a[key] == value for a in self.rows["admission"].values())
 
+    @staticmethod
+    def _tired(doctor, ts):
+        until = doctor["fatigued_until"]
+        return norm(doctor["availability_status"]) == "fatigued" and (until is None or until > ts)
+
     def apply(self, r):
         """The reason for refusing request or movement `r`, or None."""
         if r["kind"] == "stock_movement":
             return self.stock_movement(r)
-        for d in self.rows["doctor"].values():
+        for d in self.rows["doctor"].values() if self.expires else ():
             if norm(d["availability_status"]) == "fatigued" and d["fatigued_until"] and d["fatigued_until"] <= r["ts"]:
                 d.update(availability_status="Available", fatigued_until=None)
         if r["kind"] == "unknown":
@@ -58,7 +67,7 @@ class Service:
             return "patient_missing"
         if not doctor:
             return "doctor_missing"
-        if norm(doctor["availability_status"]) == "fatigued":
+        if self._tired(doctor, r["ts"]):
             return "doctor_fatigued"
         level = norm(patient["emergency_level"])
         if norm(doctor["specialization"]) not in SPEC.get(level, ()):
@@ -108,7 +117,7 @@ class Service:
             return "bad_status"
         if not doctor:
             return "doctor_missing"
-        if norm(doctor["availability_status"]) == "fatigued" and status != "Fatigued":
+        if self._tired(doctor, r["ts"]) and status != "Fatigued":
             return "doctor_fatigued"
         doctor.update(availability_status=status, fatigued_until=r["ts"] + 8 * HOUR if status == "Fatigued" else None)
 

@@ -6,7 +6,7 @@ import glob
 import pytest
 
 from tests.conftest import sf_dir
-from wardflow.operators import admissions
+from wardflow.operators import admissions, reports
 from wardflow.plans import jobs
 from wardflow.session import OUTPUT_CONF
 from wardflow.sources import requests, snapshot
@@ -54,6 +54,8 @@ def test_census_retry_loses_nothing(spark, scratch_dir, monkeypatch, compact_eve
     assert len(whole) == (compact_every == 2)
     changed = sum(spark.read.parquet(x).count() for x in glob.glob(f"{state}/version=*/changes/*"))
     assert changed < 3 * len(wanted)
+    live = reports.dashboard(census.current_state(spark, t, state))
+    assert live.collect() == reports.dashboard(t.replace(**tables)).collect()
     assert sorted(map(str, census.census_status(spark, t, state).collect())) == sorted(map(str, admissions.entity_status(tables).collect()))
 
 
