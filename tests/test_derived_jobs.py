@@ -8,9 +8,9 @@ import pytest
 from tests.conftest import sf_dir
 from tests.forward_model import Service
 from tests.models import BEDS, SPEC, admit_model, fatigue_model, norm, stock_model
-from wardflow.operators import changes
+from wardflow.operators import admissions, changes
 from wardflow.plans import jobs
-from wardflow.sources.requests import classify
+from wardflow.sources.requests import classify, commands_of
 from wardflow.sources.tables import load_tables
 
 FOLDER = "sf0.001"
@@ -135,3 +135,13 @@ def test_fatigue_summary(spark, rows):
                 expected[doctor][i] += more
     found = jobs.fatigue_summary(spark, sf_dir(FOLDER)).collect()
     assert {r.doctor_id: [r.episodes, r.blocked, r.rest_hours] for r in found} == expected
+
+
+def test_discharges_leave_the_models_tables(t, rows, requests):
+    service = Service(rows, expires=False)
+    reasons = {r["seq"]: service.apply(r) for r in sorted(requests, key=lambda r: r["seq"]) if r["kind"] == "discharge"}
+    commands = commands_of(classify(t.api_request.dropDuplicates(["seq"])), "discharge")
+    tables, out = admissions.discharge_patients(t, commands)
+    assert {r.seq: r.reason for r in out.collect()} == reasons and None in reasons.values()
+    for name, table in tables.items():
+        assert {r[0]: r.asDict() for r in table.select(f"{name}_id", *t[name].drop(f"{name}_id").columns).collect()} == service.rows[name]

@@ -22,7 +22,7 @@ State "as of" a request is read with window functions over per-key timelines of
 events and requests sorted by seq (running sums and last values), never by
 pairing every request with every event of its key.
 
-Four modes share the engine:
+Three modes share the engine:
 
 * ``resolve``: fatigue is taken from the stored tables only (status Fatigued).
 * ``admit``: an accepted Critical admission counts the doctor's Critical
@@ -32,7 +32,6 @@ Four modes share the engine:
 * ``census``: as ``admit``, plus discharges (which free beds, patients and
   doctors), and before each request any Fatigued doctor whose deadline is at or
   before that request's ts becomes Available.
-* ``discharge``: discharges of stored admissions only.
 """
 
 from __future__ import annotations
@@ -163,9 +162,7 @@ def _static(t: Tables, reqs: DataFrame, mode: str, look: dict | None = None) ->
         admit_ok = admit_ok & F.coalesce(F.col("s_pact") == 0, F.lit(True)) & is_value("s_bed", "Available")
     if mode == "resolve":
         admit_ok = admit_ok & ~F.col("s_fat")
-    # Only the census can discharge admissions that an earlier request makes.
-    discharge_ok = F.col("valid") & (F.col("a_ok") | F.lit(mode == "census"))
-    r = r.withColumn("eligible", F.when(F.col("kind") == "admit", admit_ok).otherwise(discharge_ok))
+    r = r.withColumn("eligible", F.when(F.col("kind") == "admit", admit_ok).otherwise(F.col("valid")))
     return r.drop("s_pact") if "s_pact" in r.columns else r
 
 
@@ -507,9 +504,44 @@ def admit_patients(t: Tables, commands: DataFrame):
 
 def discharge_patients(t: Tables, commands: DataFrame):
     """Discharge in bulk; beds and doctors are freed as the discharge trigger does.
-    Returns (new admission/bed/doctor tables, outcomes)."""
-    out, events = run_requests(t, discharge_requests(commands), "discharge")
-    return apply_events(t, events, None, "discharge"), out.select("seq", "accepted", "reason")
+    Returns (new admission/bed/doctor tables, outcomes).
+
+    A discharge depends only on earlier ones of the same admission, so the earliest that could
+    be accepted is, and all later ones find the admission discharged.  A doctor's Active
+    admissions only get fewer, so the doctor is freed if none remains at the end.
+    """
+    stored = t.admission.select("admission_id", F.struct(
+        "admission_date", "status", "doctor_id", "bed_id").alias("stay"))
+    r = discharge_requests(commands).select("seq", "valid", "admission_id", "discharge_date").join(
+        stored, "admission_id", "left")
+    gone = is_value("stay.status", "Discharged")
+    early = F.col("discharge_date") < F.to_date("stay.admission_date")
+    r = cut(r.withColumn("could", F.coalesce(F.col("valid") & F.col("stay").isNotNull() & ~gone & ~early, F.lit(False))))
+    first = r.filter("could").groupBy("admission_id").agg(F.min("seq").alias("first"))
+    r = r.join(first, "admission_id", "left").withColumn(
+        "reason", F.when(~F.col("valid"), "malformed").when(F.col("stay").isNull(), "admission_missing")
+        .when(gone | (F.col("seq") > F.col("first")), "already_discharged").when(early, "date_before_admission"))
+    r = cut(r)
+    done = r.filter("reason IS NULL")
+    admission = t.admission.join(done.select("admission_id", F.col("discharge_date").alias("day")), "admission_id", "left")
+    admission = admission.withColumns({
+        "discharge_date": F.coalesce("day", "discharge_date"),
+        "status": F.when(F.col("day").isNotNull(), "Discharged").otherwise(F.col("status")),
+    }).select(*ADMISSION.fieldNames())
+    holding = admission.filter(is_active("status")).select("doctor_id")
+    doctors = done.select("stay.doctor_id").distinct().join(holding, "doctor_id", "left_anti")
+    tables = {
+        "admission": admission,
+        "bed": _freed(t.bed, done.select("stay.bed_id").distinct(), "status").select(*BED.fieldNames()),
+        "doctor": _freed(t.doctor, doctors, "availability_status").select(*DOCTOR.fieldNames()),
+    }
+    return tables, r.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
+
+
+def _freed(df: DataFrame, keys: DataFrame, status: str) -> DataFrame:
+    """`df` with the rows that the one column of `keys` names set to Available."""
+    marked = df.join(keys.withColumn("freed", F.lit(True)), keys.columns[0], "left")
+    return marked.withColumn(status, F.when(F.col("freed"), "Available").otherwise(F.col(status))).drop("freed")
 
 
 def census_requests(admit_cmds: DataFrame, discharge_cmds: DataFrame) -> DataFrame:
