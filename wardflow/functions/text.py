@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 # Enumerated domains, each in its declared (ordinal) order.
 ADMISSION_STATUS = ["Active", "Discharged", "Transferred"]
@@ -70,3 +71,11 @@ def bed_status_rank(c) -> Column:
 
 def is_active(c="status") -> Column:
     return is_value(c, "Active")
+
+
+def written(c, kind: DataType) -> Column:
+    """A value as text: integers in decimal, dates as YYYY-MM-DD, timestamps with six digits after the second."""
+    text = col_of(c).cast("string")
+    if kind != TimestampNTZType():
+        return text
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardflow.operators import admissions as adm
 from wardflow.operators import audits, changes, fatigue, history, reactions, repairs, reports, stock
 from wardflow.operators import roll_forward as forward
+from wardflow.operators.change_feed import changes_between
 from wardflow.session import cut, output_root, temporary_cuts
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
@@ -398,6 +399,15 @@ def roll_forward(spark, root):
     return spark.read.parquet(f"{out}/outcomes")
 
 
+@_stores_result
+def snapshot_changes(spark, root):
+    """Roll the snapshot forward and write what that changes, value by value, beside the new version."""
+    t = _tables(spark, root)
+    tables, _ = forward.roll_forward(t, cut(_classified(t)))
+    tables = {name: cut(rows) for name, rows in tables.items()}
+    return _persist(spark, "snapshot_changes", tables, changes_between(t, tables), "changes")
+
+
 # --------------------------------------------------------------------------- triggers and rules
 
 @_stores_result
