@@ -1,9 +1,9 @@
 """Session-level helpers: the shared checkpoint and output folders, lineage cuts.
 
 Both folders come from the session (`spark.checkpoint.dir`, `spark.wardflow.output.dir`)
-and must be shared by the cluster.  Only when Spark runs in local mode, on one
-machine, and a folder is unset does the library make a fresh scratch folder of
-its own for the session.
+and must be shared by the cluster.  Results go below the first one if the second is unset.
+Only when Spark runs in local mode, on one machine, and the first is unset does the library
+make a fresh scratch folder of its own for the session.
 """
 
 from __future__ import annotations
@@ -44,14 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """The folder jobs write their results under (spark.wardflow.output.dir)."""
-    found = spark.conf.get(OUTPUT_CONF, None)
-    if not found:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {OUTPUT_CONF} to a folder shared by the cluster")
-        found = tempfile.mkdtemp(prefix="wardflow-output-")
-        spark.conf.set(OUTPUT_CONF, found)
-    return found
+    """The folder jobs write their results under: spark.wardflow.output.dir, or if that is unset a
+    folder of its own in the cluster's shared checkpoint folder."""
+    return spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/wardflow-output"
 
 
 def cut(df: DataFrame) -> DataFrame:
