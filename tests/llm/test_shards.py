@@ -29,3 +29,9 @@ def test_shards_are_even_and_without_gaps(spark):
     again = sharded(docs.repartition(3), 7).collect()
     assert {r.doc_id: r.slot for r in got if r.doc_id != 3} == {r.doc_id: r.slot for r in again if r.doc_id != 3}
     assert sharded(docs.limit(0)).count() == 0
+
+
+def test_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a", 7, "x", 3, 4)], "doc_id long, text string, _at long, _number string, shard int, _row int")
+    (got,) = sharded(docs, 2).collect()
+    assert got.asDict() == {"doc_id": 1, "text": "a", "_at": 7, "_number": "x", "shard": 0, "_row": 4, "slot": 0}

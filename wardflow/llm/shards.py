@@ -52,9 +52,9 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFram
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy() - 1, count, seed))
 
-    at = F.pandas_udf(place, LongType())("_number")
-    return numbered.select("_row", at.alias("_at")).select("_row.*", "_at").withColumns({
-        "shard": (F.col("_at") % shards).cast("int"), "slot": F.floor(F.col("_at") / shards)}).drop("_at")
+    placed = numbered.select("_row", F.pandas_udf(place, LongType())("_number").alias("_at"))
+    row = F.col("_row").withField("shard", (F.col("_at") % shards).cast("int")).withField("slot", F.floor(F.col("_at") / shards))
+    return placed.select(row.alias("_row")).select("_row.*")
 
 
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
