@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from wardflow.llm.source_mix import mixed, mixture, targets
+from wardflow.llm.source_mix import inclusion, mixed, mixture, targets
 
 
 def slow_targets(sizes):
@@ -58,5 +58,40 @@ def test_sources_come_near_their_targets(spark, monkeypatch):
     assert out.where("doc_id < 9000").count() == sum(r.copies for r in got if r.doc_id is not None and r.doc_id < 9000)
 
 
+def slow_chances(sizes, quota):
+    """The chance of each size: proportional to it, but 1 at most."""
+    certain = set()
+    while True:
+        rest = [s for i, s in enumerate(sizes) if i not in certain]
+        part = (quota - len(certain)) / sum(rest) if rest else 0
+        over = {i for i, s in enumerate(sizes) if i not in certain and part * s >= 1}
+        if not over:
+            return {s: 1.0 if i in certain else part * s for i, s in enumerate(sizes)}
+        certain |= over
+
+
+def test_chances_grow_with_the_size(spark):
+    rng = random.Random(5)
+    groups = {i: [rng.randint(100, 108) for _ in range(rng.randint(1, 40))] for i in range(60)} | {99: [1, 2, 3, 50, 50]}
+    quotas = {i: rng.randint(1, len(sizes)) for i, sizes in groups.items()}
+    rows = [("=a", i, s, sizes.count(s), quotas[i]) for i, sizes in groups.items() for s in set(sizes)]
+    got = inclusion(spark.createDataFrame(rows, "of string, class int, size long, n long, quota long")).collect()
+    for r in got:
+        chance = 1.0 if r.certain else r.odds / (1 + r.odds) if r.odds else 0.0
+        assert chance == pytest.approx(slow_chances(groups[r["class"]], r.quota)[r.size])
+
+
+def test_share_of_documents_taken_matches_their_chances(spark):
+    docs = spark.range(40000).selectExpr(
+        "id as doc_id", "repeat('w ', if(id < 20000, 101, 107)) as text", "if(id % 10 < 3, 'a', 'b') as source")
+    taken = defaultdict(list)
+    for r in mixed(docs, weights=(27, 73)).where("target < source_size").collect():
+        taken[r.size].append(r.copies)
+    assert {size: len(copies) for size, copies in taken.items()} == {101: 6000, 107: 6000}
+    chances = slow_chances([101] * 6000 + [107] * 6000, sum(map(sum, taken.values())))
+    for size, copies in taken.items():
+        assert sum(copies) / len(copies) == pytest.approx(chances[size], abs=0.012)
+
+
 def test_empty_table(spark):
     assert mixed(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

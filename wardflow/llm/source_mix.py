@@ -66,6 +66,27 @@ def sample_sizes(classes: list, part: float) -> list[tuple[int, int]]:
     return out
 
 
+def inclusion(sizes: DataFrame) -> DataFrame:
+    """`sizes` (of, class, size, n, quota) plus certain, odds, draws and among.
+
+    The chance of a document is the quota of its class times its share of the words there.
+    Where that reaches 1 the document is certain, and the others share what the certain ones
+    leave of the quota: `draws` documents `among` so many.  `odds` are chance / (1 - chance),
+    null if nothing is left to draw.
+    """
+    group = Window.partitionBy("of", "class")
+    by_size = group.orderBy(F.desc("size"))
+    larger = F.coalesce(F.sum("n").over(by_size.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    words_left = F.sum(F.col("n") * F.col("size")).over(by_size.rowsBetween(0, Window.unboundedFollowing))
+    judged = sizes.withColumn("certain", (F.col("quota") - larger) * F.col("size") >= words_left)
+    rest = F.when(~F.col("certain"), F.col("n")).otherwise(0)
+    drawn = judged.withColumns({
+        "draws": F.col("quota") - F.sum(F.col("n") - rest).over(group), "among": F.sum(rest).over(group),
+        "words": F.sum(rest * F.col("size")).over(group)})
+    share = F.col("draws") * F.col("size")
+    return drawn.withColumn("odds", F.when(~F.col("certain") & (F.col("draws") > 0), share / (F.col("words") - share))).drop("words")
+
+
 def mixed(docs: DataFrame, seed: int = 1, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """How many copies of each row of `docs` (doc_id, text, source) the mix takes.
 
@@ -90,28 +111,30 @@ def mixed(docs: DataFrame, seed: int = 1, weights: tuple[int, ...] = WEIGHTS, mo
         F.collect_list(F.when(F.col("class") >= 0, F.struct("class", "n", "words"))).alias("classes"))
     times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     quotas = F.udf(sample_sizes, "array<struct<class: int, quota: long>>")
-    plan = targets(sources, weights, most).withColumn("whole", F.floor(times)).select(
-        "of", "source_size", "target", "whole", F.inline_outer(quotas("classes", times - F.col("whole"))))
-    plan = cut(plan.join(classes.select("of", "class", "n", (F.col("words") / F.col("n")).alias("mean")), ["of", "class"]))
-
-    # The odds as a share between 0 and 1, spread over ranges of about RANKED documents.
-    odds = F.col("chance") / (1 - F.col("chance")) * F.col("mean") / F.col("size")
-    drawn = rows.where("size > 0").join(plan.where("quota > 0"), ["of", "class"]).withColumn("rank", odds / (1 + odds)).withColumn(
-        "range", F.floor(F.col("rank") * F.ceil(F.col("n") / RANKED)))
+    plan = cut(targets(sources, weights, most).withColumn("whole", F.floor(times)).select(
+        "of", "source_size", "target", "whole", F.inline_outer(quotas("classes", times - F.col("whole")))))
     group = ["of", "class"]
+    sizes = rows.where("size > 0").groupBy(*group, "size").agg(F.count("*").alias("n"))
+    chances = cut(inclusion(sizes.join(plan.where("quota > 0").select(*group, "quota"), group)))
+
+    # Random odds by inclusion odds, as a share between 0 and 1 that is spread over ranges of about RANKED documents.
+    typical = F.col("draws") / (F.col("among") - F.col("draws"))
+    odds = F.col("chance") / (1 - F.col("chance")) * typical / F.col("odds")
+    drawn = rows.join(chances.where("odds is not null"), [*group, "size"]).withColumn("rank", odds / (1 + odds)).withColumn(
+        "range", F.floor(F.col("rank") * F.ceil(F.col("among") / RANKED)))
     before = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    last = drawn.groupBy(*group, "range", "quota").agg(F.count("*").alias("here")).withColumn(
-        "missing", F.col("quota") - F.coalesce(F.sum("here").over(before), F.lit(0))).where("missing between 1 and here")
+    last = drawn.groupBy(*group, "range", "draws").agg(F.count("*").alias("here")).withColumn(
+        "missing", F.col("draws") - F.coalesce(F.sum("here").over(before), F.lit(0))).where("missing between 1 and here")
     place = F.row_number().over(Window.partitionBy(*group).orderBy("rank"))
     ends = drawn.select(*group, "range", "rank").join(last.select(*group, "range", "missing"), [*group, "range"]).withColumn(
         "place", place).where("place = missing").select(*group, F.col("rank").alias("end"))
 
     totals = plan.select("of", "source_size", "target", "whole").dropDuplicates(["of"])
-    limits = plan.where("quota > 0").select(*group, "mean").join(ends, group)
-    sampled = (odds / (1 + odds) <= F.col("end")).cast("int")
-    return cut(limits).join(rows, group, "right").join(totals, "of", "left").select(
+    limits = cut(chances.join(ends, group, "left").where("certain or end is not null").drop("n", "quota"))
+    sampled = F.when(F.col("certain") | (F.col("odds").isNotNull() & (odds / (1 + odds) <= F.col("end"))), 1).otherwise(0)
+    return limits.join(rows, [*group, "size"], "right").join(totals, "of", "left").select(
         *ROW, "doc_id", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
-        (F.coalesce("whole", F.lit(0)) + F.coalesce(sampled, F.lit(0))).alias("copies"))
+        (F.coalesce("whole", F.lit(0)) + sampled).alias("copies"))
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:
