@@ -4,7 +4,6 @@ import random
 import re
 
 from wardflow.llm import line_quality
-from wardflow.llm.rolling import sketches
 
 
 def prose(rng, words):
@@ -32,15 +31,12 @@ def test_base_figures():
 
 
 def corpus(rng):
-    """Made-up hosts: one with a footer on every page, one with many changed copies of a page."""
+    """Made-up hosts: one with a footer on every page, one with many copies of a page."""
     footer = "\n".join(f"{prose(rng, 5)} 2024" for _ in range(10))
     rows = [(i, f"{prose(rng, 70)}\n{footer.replace('2024', str(i))}", "news") for i in range(30)]
     rows += [(100 + i, f"{prose(rng, 10)}\n{footer}", "news") for i in range(3)]
     page = [prose(rng, 20) for _ in range(8)]
-    for i in range(30):
-        changed = page.copy()
-        changed[i % 8] += f" {prose(rng, 1)}"
-        rows.append((200 + i, "\n".join(changed), "copies"))
+    rows += [(200 + i, "\n".join(page), "copies") for i in range(30)]
     rows += [(300, prose(rng, 60) + f"\n{footer}", None), (301, None, "news"), (302, "", None), (None, prose(rng, 55), "news")]
     return rows + [rows[0]]
 
@@ -69,10 +65,35 @@ def test_large_footer_on_different_pages(spark):
     assert len(got) == 40 and all(r.n_common_words == 170 and not r.kept for r in got)
 
 
-def test_sketches_of_lines_do_not_depend_on_their_neighbours():
+def slow_verdicts(rows, limit):
+    """Which documents are kept, counting the different texts of a host that hold a line."""
+    def lines(text):
+        return [" ".join(re.sub("[0-9]+", "0", x.lower()).split()) for x in (text or "").split("\n")]
+    holders = {}
+    for _, text, host in rows:
+        for line in filter(None, lines(text)):
+            holders.setdefault((host, line), set()).add(text)
+    out = {}
+    for doc_id, text, host in rows:
+        words, *_, repeated = slow_facts(text or "")
+        lost = sum(len(x.split()) for x in lines(text) if len(holders.get((host, x), ())) > limit)
+        out[doc_id] = words >= 50 and repeated <= 0.5 * words and words - lost >= 0.3 * words, lost
+    return out
+
+
+def test_verdicts_on_documents_of_shared_lines_alone(spark):
+    """Made-up documents: choices of common lines, changed copies, exact copies, and pages with a footer."""
     rng = random.Random(4)
-    parts = [prose(rng, rng.randint(0, 30)).encode() for _ in range(50)]
-    assert sketches(parts) == [sketches([x])[0] for x in parts] == sketches(parts, piece=100)
+    common = [prose(rng, 6) for _ in range(30)]
+    rows = [(i, "\n".join(rng.sample(common, 12)), "news") for i in range(60)]
+    rows += [(100 + i, f"{prose(rng, 20 * (i % 6))}\n" + "\n".join(common[:8]), rng.choice(["news", "", None])) for i in range(80)]
+    page = "\n".join(prose(rng, 20) for _ in range(4))
+    rows += [(200 + i, page, "copies") for i in range(40)] + [(300 + i, f"{page}\n{prose(rng, 1)}", "changed") for i in range(40)]
+    wanted = slow_verdicts(rows, 15)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.kept, r.n_common_words) for r in line_quality.judged(docs, max_documents=15).collect()}
+    assert got == wanted
+    assert not any(got[i][0] for i in range(60)) and got[200] == (True, 0) and not got[300][0]
 
 
 def test_empty_table(spark):

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wardflow.llm.rolling import sketches
-from wardflow.llm.rows import ROW, addressed, packed
+from wardflow.llm.rows import ROW, TEXT_HASH, addressed, packed
 from wardflow.session import cut
 
 #: A document needs so many words, and at most this share of them in repeated 3-word windows.
@@ -22,6 +21,8 @@ MIN_WORDS, MAX_REPEATED = 50, 0.5
 MAX_DOCUMENTS = 100
 #: A document is depleted if less than this share of its words is left.
 MIN_LEFT = 0.3
+#: The rows of a common line are joined with their verdict in so many groups.
+SALTS = 16
 
 SPACE, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 _DIGITS = re.compile("[0-9]+")
@@ -30,12 +31,12 @@ _FACTS = pa.schema([
     ("_row_id", pa.int64()), ("_row_text_hash", pa.int64()), ("host", pa.string()), ("doc_id", pa.int64()),
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
     ("n_repeat_words", pa.int64()),
-    ("lines", pa.list_(pa.struct([("line", pa.int64()), ("sketch", pa.int64()), ("words", pa.int32())]))),
+    ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))),
 ])
 _FACTS_SQL = (
     "_row_id long, _row_text_hash long, host string, doc_id long, n_words long, word_chars long, n_symbols long, "
     "n_dup_lines long, n_repeat_words long, "
-    "lines array<struct<line: long, sketch: long, words: int>>"
+    "lines array<struct<line: long, words: int>>"
 )
 
 
@@ -63,15 +64,13 @@ def repeated_words(words: list) -> int:
 
 
 def facts(text: str) -> tuple:
-    """The base figures of a text, and its different lines with their sketches and words."""
+    """The base figures of a text, and its different lines with their words."""
     words = text.encode().split()
     lines = [x for x in text.split("\n") if x.strip(SPACE)]
     sizes: Counter[bytes] = Counter()
     for line, times in Counter(lines).items():
         sizes[plain(line)] += len(line.encode().split()) * times
-    found = [
-        {"line": xxhash.xxh3_64_intdigest(line) - 2**63, "sketch": sketch, "words": n}
-        for (line, n), sketch in zip(sizes.items(), sketches(list(sizes)), strict=True)]
+    found = [{"line": xxhash.xxh3_64_intdigest(line) - 2**63, "words": n} for line, n in sizes.items()]
     return (
         len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)), repeated_words(words), found,
@@ -85,28 +84,25 @@ def _read(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([*keys, *columns], _FACTS, strict=True)], schema=_FACTS)
 
 
-def shared_lines(read: DataFrame, max_documents: int) -> DataFrame:
-    """The lines that more than `max_documents` rows of a host have in this or a similar form.
+def lost_words(read: DataFrame, max_documents: int) -> DataFrame:
+    """Per row with boilerplate: n_common_words and common_lines, of lines in more than `max_documents` texts of its host.
 
-    `read` has the row address, host and lines.  Returns these, a row per line, with the
-    document's family: that is its text outside such lines, however little it is.  A
-    document without any, as most changed copies are, belongs to the rarest line it has.
+    `read` has the row's address, host and lines.  Equal texts of a host count once.
     """
     lines = read.select(*ROW, "host", F.inline("lines"))
-    often = lines.groupBy("host", "sketch").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
-    held = lines.join(often, ["host", "sketch"]).groupBy(*ROW, "host").agg(
-        F.collect_set(F.struct("line", "sketch", "words")).alias("held"), F.min(F.struct("n", "sketch")).alias("rarest"))
-    own = F.array_min(F.array_except("lines.sketch", "held.sketch"))
-    return cut(read.select(*ROW, "host", "lines").join(held, [*ROW, "host"]).select(
-        *ROW, "host", F.coalesce(own, "rarest.sketch").alias("family"), F.inline("held")))
+    texts = lines.select("host", "line", TEXT_HASH).distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+    common = texts.where(F.col("n") > max_documents).select(
+        "host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    dealt = lines.withColumn("salt", F.pmod(F.xxhash64(*ROW), F.lit(SALTS)).cast("int"))
+    return dealt.join(common, ["host", "line", "salt"]).dropDuplicates([*ROW, "line"]).groupBy(*ROW).agg(
+        F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common_lines"))
 
 
 def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """The verdict on every row of `docs` (doc_id, text and the column `host`).
 
     The documents that hold a line are counted per host.  A line in more than
-    `max_documents` different ones is boilerplate; changed copies of a document mostly
-    count as one.  Documents fail that are short, repeat themselves, or keep less than
+    `max_documents` different ones is boilerplate.  Documents fail that are short, repeat themselves, or keep less than
     `min_left` of their words without boilerplate.  Returns the row's address, doc_id,
     the base figures, base_failed, n_common_words, common_lines (hashes) and kept.  A
     null text has no words and fails; null hosts form one host; repeated rows count as one
@@ -116,11 +112,7 @@ def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUM
     read = cut(texts.select(*ROW, "host", "doc_id", "text").mapInArrow(_read, _FACTS_SQL))
     # Null hosts are kept apart from empty ones.
     hosts = read.withColumn("host", F.coalesce(F.concat(F.lit("="), "host"), F.lit("")))
-    shared = shared_lines(hosts, max_documents)
-    families = shared.select("host", "line", "family").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-    common = families.where(F.col("n") > max_documents).select("host", "line")
-    lost = shared.join(common, ["host", "line"]).dropDuplicates([*ROW, "line"]).groupBy(*ROW).agg(
-        F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common_lines"))
+    lost = lost_words(hosts, max_documents)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_common_words")
     return read.drop("lines", "host").join(lost, ROW, "left").fillna(0, ["n_common_words"]).withColumn(

@@ -42,29 +42,3 @@ class SliceHashes:
         """Of every slice of `length` bytes."""
         count = len(self._sums) - length
         return mixed((self._sums[length:] - self._sums[:count]) * self._inverse[:count])
-
-
-def sketches(parts: list[bytes], length: int = 32, piece: int = 1 << 20) -> list[int]:
-    """Of each part the smallest hash of any `length` bytes: mostly the same for parts that share most of them."""
-    smallest, group, size = [], [], 0
-    for part in [*parts, None]:
-        if group and (part is None or size + len(part) > piece):
-            smallest += _smallest(group, length, piece)
-            group, size = [], 0
-        if part is not None:
-            group.append(part.ljust(length))
-            size += len(group[-1]) + 1
-    return smallest
-
-
-def _smallest(parts: list[bytes], length: int, piece: int) -> list[int]:
-    if len(parts) == 1:
-        array = np.frombuffer(parts[0], np.uint8)
-        ends = range(0, len(array) - length + 1, piece)
-        return [int(min(SliceHashes(array[at : at + piece + length - 1], 3).grams(length).min() for at in ends) >> U64(1))]
-    grams = SliceHashes(np.frombuffer(b"\n".join([*parts, b""]), np.uint8), 3).grams(length)
-    sizes = np.array([len(part) for part in parts])
-    starts = np.cumsum(sizes + 1) - sizes - 1
-    # Slices that reach into the next part lie between the pairs of bounds.
-    bounds = np.stack([starts, starts + sizes - length + 1], axis=1).ravel()
-    return (np.minimum.reduceat(grams, bounds)[::2] >> U64(1)).tolist()
