@@ -90,7 +90,7 @@ def _stored_facts(t: Tables) -> dict[str, DataFrame]:
 
 def state_before(requests: DataFrame, events: DataFrame, key: str, total: str | None = None,
                  last: str | None = None) -> DataFrame:
-    """seq and, over the events of the request's `key` before it, the sum of `total` and the newest `last`.
+    """seq, `key` and, over the events of the request's `key` before it, the sum of `total` and the newest `last`.
 
     Both tables have seq, block and the key; blocks are ranges of seq.
     """
@@ -114,7 +114,41 @@ def state_before(requests: DataFrame, events: DataFrame, key: str, total: str |
         both.append(F.coalesce(last, "_last").alias(last))
     inside = rows.select(key, "block", "seq", "event", *inside).filter("event = 0")
     before = rows.groupBy(key, "block").agg(*whole).select(key, "block", *before)
-    return inside.join(before, [key, "block"]).select("seq", *both)
+    return inside.join(before, [key, "block"]).select("seq", key, *both)
+
+
+def resources_before(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """seq and what the events before each request have done to its patient, doctor and bed.
+
+    All three are read in one go, as keys of one table.
+    """
+    kind, nothing = F.col("kind"), F.lit(None)
+
+    def state(bed: Column, doctor: Column) -> Column:
+        return F.struct(bed.cast(BED_STATE).alias("bed"), doctor.cast(DOCTOR_STATE).alias("doctor"))
+
+    def effect(key: str, total: Column, last: Column, changes_it: Column) -> Column:
+        named = F.struct(F.lit(key).alias("name"), F.col(key).alias("id"))
+        return F.struct(named.alias("key"), total.cast("int").alias("total"), F.when(changes_it, last).alias("last"))
+
+    effects = F.array(
+        effect("patient_id", F.col("stays"), state(nothing, nothing), F.lit(False)),
+        effect("doctor_id", F.col("stays"), state(nothing, F.col("doctor")), F.col("doctor").isNotNull()),
+        effect("bed_id", kind == "admit", state(F.col("bed"), nothing), F.col("bed").isNotNull()))
+    given = events.select("seq", "block", F.inline(effects)).filter("key.id IS NOT NULL")
+    # Only admissions look at their patient's stays.
+    asked = requests.withColumn("patient_id", F.when(kind == "admit", F.col("patient_id"))).select(
+        "seq", "block", F.explode(F.array(*(
+            F.when(F.col(key).isNotNull(), F.struct(F.lit(key).alias("name"), F.col(key).alias("id"))) for key in KEYS[1:]))).alias("key"))
+    found = state_before(asked, given, "key", total="total", last="last")
+
+    def total(key: str) -> Column:
+        return F.max(F.when(F.col("key.name") == key, F.col("total")))
+
+    return found.groupBy("seq").agg(
+        total("patient_id").alias("new_patient_stays"), total("doctor_id").alias("new_doctor_stays"),
+        total("bed_id").alias("bed_admissions"), F.first("last.doctor", ignorenulls=True).alias("doctor"),
+        F.first("last.bed", ignorenulls=True).alias("bed"))
 
 
 # --------------------------------------------------------------------------- judging requests
@@ -169,20 +203,15 @@ def _judge(todo: DataFrame, events: DataFrame, facts: dict[str, DataFrame], late
     """seq, reason and event of the requests `todo`, given what the accepted ones in `events` have done."""
     kind = F.col("kind")
     s = todo.join(facts["admission_id"], "admission_id", "left").join(
-        state_before(todo.filter(kind.isin("admit", "discharge")), events, "admission_id", last="admission"), "seq", "left")
+        state_before(todo.filter(kind.isin("admit", "discharge")), events, "admission_id", last="admission").drop("admission_id"),
+        "seq", "left")
     s = s.withColumn("admission", F.coalesce("admission", "stored_admission"))
     # A discharge acts on its admission's patient, doctor and bed.
     s = cut(s.withColumns({key: F.when(kind == "discharge", F.col("admission")[key]).otherwise(F.col(key))
                            for key in KEYS[1:]}))
     for key in KEYS[1:]:
         s = s.join(facts[key], key, "left")
-    asked = s.select("seq", "block", "kind", *KEYS)
-    stays = state_before(asked.filter(kind == "admit"), events, "patient_id", total="stays")
-    s = s.join(stays.withColumnRenamed("stays", "new_patient_stays"), "seq", "left")
-    stays = state_before(asked, events, "doctor_id", total="stays", last="doctor")
-    s = s.join(stays.withColumnRenamed("stays", "new_doctor_stays"), "seq", "left")
-    admitted = events.withColumn("bed_admissions", (kind == "admit").cast("int"))
-    s = s.join(state_before(asked, admitted, "bed_id", total="bed_admissions", last="bed"), "seq", "left")
+    s = s.join(resources_before(s.select("seq", "block", "kind", *KEYS), events), "seq", "left")
     s = s.withColumns({
         "bed": F.coalesce("bed", "stored_bed"), "doctor": F.coalesce("doctor", "stored_doctor"),
         **{f"{who}_stays": F.coalesce(f"{who}_stays", F.lit(0)) + F.coalesce(f"new_{who}_stays", F.lit(0))
