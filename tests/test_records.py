@@ -40,3 +40,9 @@ def test_estimated_reach_is_close(spark):
     for r in jobs.approx_patient_reach(spark, sf_dir("sf0.01")).collect():
         doctor, estimate = r[0], r[1]
         assert abs(estimate - len(exact[doctor])) <= max(1, 0.05 * len(exact[doctor]))
+
+
+def test_patient_sketches_grow_with_what_they_hold(spark):
+    # Buffers of a fixed size, one for each doctor, are kept in rows; those that grow are objects.
+    plan = jobs.approx_patient_reach(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate(keys=[doctor_id" in plan

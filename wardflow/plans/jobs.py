@@ -180,11 +180,13 @@ def eligible_options(spark, root):
 
 
 def approx_patient_reach(spark, root):
-    """Per doctor row, an estimate of distinct patients ever admitted (HyperLogLog++
-    with 1% relative standard deviation, so nearly every estimate is within 5%)."""
+    """Per doctor row, an estimate of distinct patients ever admitted (HyperLogLog sketches
+    with 0.8% relative standard deviation, so nearly every estimate is within 5%).
+
+    A sketch grows with the patients it has seen, so many doctors with few patients take little memory."""
     t = _tables(spark, root)
     est = t.admission.groupBy("doctor_id").agg(
-        F.approx_count_distinct("patient_id", rsd=0.01).cast("double").alias("patients_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", 14)).cast("double").alias("patients_est"))
     return t.doctor.select("doctor_id").join(est, "doctor_id", "left").select(
         "doctor_id", F.coalesce("patients_est", F.lit(0.0)).alias("patients_est"))
 
