@@ -13,9 +13,10 @@ change falls into parts that don't need each other's outcomes:
   whose effect has just changed.  A request depends on earlier ones only, so this ends, and
   with the result of applying them in order.
 
-What the accepted requests before a given one have done to its bed or doctor is read block
-by block of the feed: inside the request's own block row by row, and from the blocks before
-it as one row each.  So no task gets the whole history of a busy doctor.
+What the accepted requests before a given one have done to its admission, patient or bed is read
+block by block of the feed: inside the request's own block row by row, and from the blocks before
+it as one row each.  The requests of one doctor or bed are decided in order within a pass (see
+`walks`), so the number of passes doesn't grow with the requests for a busy one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.rules import bed_type_allowed, specialization_allowed
 from wardflow.functions.text import BED_STATUS, DOCTOR_STATUS, canonical, in_domain, is_active, is_value
 from wardflow.operators import admissions, changes, stock
+from wardflow.operators.walks import ABSENT, ENDED, walk_beds, walk_doctors
 from wardflow.session import cut
 from wardflow.sources.requests import commands_of
 from wardflow.sources.schemas import ADMISSION, BED, DOCTOR
@@ -86,6 +88,22 @@ def _stored_facts(t: Tables) -> dict[str, DataFrame]:
     return {key: cut(rows) for key, rows in facts.items()}
 
 
+def _with_stored(t: Tables, requests: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Requests with s_crit, the doctor's stored Critical admissions of the last hours, rest_ends and asked_for, the
+    first admission that a request asks for under their admission_id.
+
+    A rest that the clock has passed when its request comes ends with request `rest_ends`; others end by the clock.
+    """
+    requests = cut(requests)
+    until = F.col("ts") + admissions._hours(admissions.REST_HOURS)
+    tires = F.when(F.col("kind") == "admit", F.col("critical")).otherwise(is_value("availability_status", "Fatigued"))
+    late = cut(requests.filter(tires & (F.col("clock") >= until)).select("seq", until.alias("until")))
+    ends = admissions._late_expiries(clocks, late).withColumnRenamed("expiry_seq", "rest_ends")
+    asked_for = requests.filter("kind = 'admit' AND valid").groupBy("admission_id").agg(F.min_by(_admitted(), "seq").alias("asked_for"))
+    return cut(requests.join(admissions._stored_critical_counts(t, requests), "seq", "left").join(ends, "seq", "left").join(
+        asked_for, "admission_id", "left"))
+
+
 # --------------------------------------------------------------------------- state before a request
 
 def state_before(requests: DataFrame, events: DataFrame, key: str, total: str | None = None,
@@ -118,72 +136,60 @@ def state_before(requests: DataFrame, events: DataFrame, key: str, total: str |
 
 
 def resources_before(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """seq and what the events before each request have done to its patient, doctor and bed.
+    """seq and what the events before each request have done to its patient and bed.
 
-    All three are read in one go, as keys of one table.
+    Both are read in one go, as keys of one table.
     """
-    kind, nothing = F.col("kind"), F.lit(None)
-
-    def state(bed: Column, doctor: Column) -> Column:
-        return F.struct(bed.cast(BED_STATE).alias("bed"), doctor.cast(DOCTOR_STATE).alias("doctor"))
+    kind = F.col("kind")
 
-    def effect(key: str, total: Column, last: Column, changes_it: Column) -> Column:
+    def effect(key: str, total: Column, last: Column) -> Column:
         named = F.struct(F.lit(key).alias("name"), F.col(key).alias("id"))
-        return F.struct(named.alias("key"), total.cast("int").alias("total"), F.when(changes_it, last).alias("last"))
+        return F.struct(named.alias("key"), total.cast("int").alias("total"), last.cast(BED_STATE).alias("last"))
 
-    effects = F.array(
-        effect("patient_id", F.col("stays"), state(nothing, nothing), F.lit(False)),
-        effect("doctor_id", F.col("stays"), state(nothing, F.col("doctor")), F.col("doctor").isNotNull()),
-        effect("bed_id", kind == "admit", state(F.col("bed"), nothing), F.col("bed").isNotNull()))
+    effects = F.array(effect("patient_id", F.col("stays"), F.lit(None)), effect("bed_id", kind == "admit", F.col("bed")))
     given = events.select("seq", "block", F.inline(effects)).filter("key.id IS NOT NULL")
     # Only admissions look at their patient's stays.
     asked = requests.withColumn("patient_id", F.when(kind == "admit", F.col("patient_id"))).select(
         "seq", "block", F.explode(F.array(*(
-            F.when(F.col(key).isNotNull(), F.struct(F.lit(key).alias("name"), F.col(key).alias("id"))) for key in KEYS[1:]))).alias("key"))
+            F.when(F.col(key).isNotNull(), F.struct(F.lit(key).alias("name"), F.col(key).alias("id"))) for key in ("patient_id", "bed_id")))).alias("key"))
     found = state_before(asked, given, "key", total="total", last="last")
 
     def total(key: str) -> Column:
         return F.max(F.when(F.col("key.name") == key, F.col("total")))
 
     return found.groupBy("seq").agg(
-        total("patient_id").alias("new_patient_stays"), total("doctor_id").alias("new_doctor_stays"),
-        total("bed_id").alias("bed_admissions"), F.first("last.doctor", ignorenulls=True).alias("doctor"),
-        F.first("last.bed", ignorenulls=True).alias("bed"))
+        total("patient_id").alias("new_patient_stays"), total("bed_id").alias("bed_admissions"),
+        F.first("last", ignorenulls=True).alias("bed"))
 
 
 # --------------------------------------------------------------------------- judging requests
 
-def _resting(doctor: Column) -> Column:
-    """Whether the doctor is Fatigued once the rests due before the request have ended."""
-    over = admissions._rest_over(doctor["until"], doctor["expiry_seq"], F.col("clock"), F.col("seq"))
-    return is_value(doctor["status"], "Fatigued") & ~over
-
-
-def _reasons() -> Column:
-    """The first failing check of each request; null for those to accept."""
+def _reasons(resting: Column) -> Column:
+    """The first failing check of each request, null for those to accept; `resting`: whether its doctor rests."""
     def first_failure(*checks: tuple[str, Column]) -> Column:
         reason = F.when(~F.col("valid"), "malformed")
         for name, fails in checks:
             reason = reason.when(F.coalesce(fails, F.lit(False)), name)
         return reason
 
-    bed, doctor, admission = F.col("bed"), F.col("doctor"), F.col("admission")
+    bed, admission = F.col("bed"), F.col("admission")
     no_bed, no_doctor = ~F.coalesce(bed["there"], F.lit(False)), F.col("stored_doctor").isNull()
     reasons = {
         "admit": first_failure(
             ("patient_missing", ~F.col("patient_there")), ("doctor_missing", no_doctor),
-            ("doctor_fatigued", _resting(doctor)),
+            ("doctor_fatigued", resting),
             ("specialization_not_allowed", ~specialization_allowed("level", "specialization")),
             ("patient_already_active", F.col("patient_stays") > 0), ("bed_missing", no_bed),
-            ("bed_not_available", ~is_value(bed["status"], "Available")),
+            ("bed_not_available", ~F.col("free")),
             ("bed_type_not_allowed", ~bed_type_allowed(F.col("level"), bed["bed_type"])),
             ("duplicate_admission_id", admission.isNotNull())),
         "discharge": first_failure(
-            ("admission_missing", admission.isNull()), ("already_discharged", is_value(admission["status"], "Discharged")),
+            ("admission_missing", admission.isNull() | (F.col("stay") == ABSENT)),
+            ("already_discharged", is_value(admission["status"], "Discharged") | (F.col("stay") == ENDED)),
             ("date_before_admission", F.col("day") < F.to_date(admission["admission_date"]))),
         "doctor_status": first_failure(
             ("bad_status", ~in_domain("availability_status", DOCTOR_STATUS)), ("doctor_missing", no_doctor),
-            ("doctor_fatigued", _resting(doctor) & ~is_value("availability_status", "Fatigued"))),
+            ("doctor_fatigued", resting & ~is_value("availability_status", "Fatigued"))),
         "bed_status": first_failure(("bad_status", ~in_domain("status", BED_STATUS)), ("bed_missing", no_bed)),
         "add_bed": first_failure(
             ("bad_bed_type", ~in_domain("bed_type", changes.CREATABLE_BED_TYPES)), ("duplicate_id", ~no_bed),
@@ -198,14 +204,22 @@ def _reasons() -> Column:
     return out
 
 
-def _judge(todo: DataFrame, events: DataFrame, facts: dict[str, DataFrame], late_critical: DataFrame,
-           clocks: DataFrame) -> DataFrame:
-    """seq, reason and event of the requests `todo`, given what the accepted ones in `events` have done."""
+def _judge(todo: DataFrame, judged: DataFrame | None, events: DataFrame, facts: dict[str, DataFrame],
+           late_critical: DataFrame) -> DataFrame:
+    """seq, reason, event and mistaken of the requests `todo`, given what the accepted ones in `events` have done.
+
+    `mistaken` has the keys of a request that the walk of its bed took for accepted and that was not, or the reverse.
+    """
     kind = F.col("kind")
-    s = todo.join(facts["admission_id"], "admission_id", "left").join(
+    s = todo.join(
         state_before(todo.filter(kind.isin("admit", "discharge")), events, "admission_id", last="admission").drop("admission_id"),
         "seq", "left")
-    s = s.withColumn("admission", F.coalesce("admission", "stored_admission"))
+    # What an admission made by the feed has come to is read in the walk of its bed.
+    asked_for = F.when(kind == "discharge", F.coalesce("admission", "asked_for")).otherwise(F.col("admission"))
+    asked_for = F.when(kind == "discharge", asked_for.withField("status", F.lit("Active")).withField(
+        "discharge_date", F.lit(None).cast("date"))).otherwise(asked_for)
+    s = s.withColumn("admission", F.when(F.col("stored_admission").isNull(), asked_for).otherwise(
+        F.coalesce("admission", "stored_admission")))
     # A discharge acts on its admission's patient, doctor and bed.
     s = cut(s.withColumns({key: F.when(kind == "discharge", F.col("admission")[key]).otherwise(F.col(key))
                            for key in KEYS[1:]}))
@@ -213,28 +227,39 @@ def _judge(todo: DataFrame, events: DataFrame, facts: dict[str, DataFrame], late
         s = s.join(facts[key], key, "left")
     s = s.join(resources_before(s.select("seq", "block", "kind", *KEYS), events), "seq", "left")
     s = s.withColumns({
-        "bed": F.coalesce("bed", "stored_bed"), "doctor": F.coalesce("doctor", "stored_doctor"),
-        **{f"{who}_stays": F.coalesce(f"{who}_stays", F.lit(0)) + F.coalesce(f"new_{who}_stays", F.lit(0))
-           for who in ("patient", "doctor")},
+        "bed": F.coalesce("bed", "stored_bed"),
+        "patient_stays": F.coalesce("patient_stays", F.lit(0)) + F.coalesce("new_patient_stays", F.lit(0)),
     })
-    s = cut(s.withColumn("reason", _reasons()))
-    near = admissions._accepted_critical(s.filter("reason IS NULL"), events.select(*late_critical.columns).unionByName(
-        late_critical))
-    return _with_events(s.join(near, "seq", "left"), clocks)
-
-
-def _with_events(s: DataFrame, clocks: DataFrame) -> DataFrame:
+    rested = F.lit(False)
+    if judged is not None:
+        s = s.join(judged.filter("reason = 'doctor_fatigued'").select("seq", F.lit(True).alias("rested")), "seq", "left")
+        rested = F.coalesce("rested", F.lit(False))
+    s = s.withColumns({"free": F.lit(True), "stay": F.lit(None).cast("int")})
+    s = cut(s.withColumn("ok", _reasons(rested).isNull()).drop("free", "stay"))
+    s = s.join(walk_beds(s, events, facts["bed_id"]), "seq", "left").withColumns({
+        "free": F.coalesce("free", F.lit(False)),
+        "stay": F.when((kind == "discharge") & F.col("stored_admission").isNull(), F.coalesce("stay", F.lit(ABSENT)))})
+    s = cut(s.withColumn("ok", _reasons(F.lit(False)).isNull()))
+    s = s.join(walk_doctors(s, events, facts["doctor_id"], late_critical), "seq", "left")
+    return _with_events(s.withColumn("reason", _reasons(F.coalesce("resting", F.lit(False)))))
+
+
+def _admitted() -> Column:
+    """The admission that a request asks for."""
+    return F.struct(F.col("ts").alias("admission_date"), F.lit(None).alias("discharge_date"), F.lit("Active").alias("status"),
+                    *KEYS[1:]).cast(ADMISSION_STATE)
+
+
+def _with_events(s: DataFrame) -> DataFrame:
     kind, bed, admission = F.col("kind"), F.col("bed"), F.col("admission")
     was_active = F.when(kind == "discharge", is_active(admission["status"])).otherwise(F.lit(False)).cast("int")
-    critical_stays = F.coalesce("s_crit", F.lit(0)) + F.coalesce("e_crit", F.lit(0)) + 1
-    tired = F.when(kind == "admit", F.col("critical") & (critical_stays >= admissions.FATIGUE_LIMIT)).otherwise(
-        is_value("availability_status", "Fatigued"))
+    tired = F.coalesce("tired", F.lit(False))
 
     def doctor(status: Column | str, keeps_until: bool) -> Column:
         status = F.lit(status) if isinstance(status, str) else status
         until = F.when(tired, F.col("ts") + admissions._hours(admissions.REST_HOURS))
         return F.struct(status.alias("status"), until.alias("until"), (F.lit(keeps_until) & ~tired).alias("keeps_until"),
-                        F.lit(None).alias("expiry_seq")).cast(DOCTOR_STATE)
+                        F.when(tired, F.col("rest_ends")).alias("expiry_seq")).cast(DOCTOR_STATE)
 
     def changed_bed(status: Column | str) -> Column:
         return bed.withField("status", F.lit(status) if isinstance(status, str) else status)
@@ -242,26 +267,20 @@ def _with_events(s: DataFrame, clocks: DataFrame) -> DataFrame:
     new_bed = F.struct(F.lit(True).alias("there"), canonical("bed_type", changes.CREATABLE_BED_TYPES).alias("bed_type"),
                        F.lit("Available").alias("status"), "ward_id").cast(BED_STATE)
     gone = F.struct(F.lit(False).alias("there"), *(F.lit(None).alias(c) for c in ("bed_type", "status", "ward_id")))
-    admitted = F.struct(F.col("ts").alias("admission_date"), F.lit(None).alias("discharge_date"),
-                        F.lit("Active").alias("status"), *KEYS[1:]).cast(ADMISSION_STATE)
     left = admission.withField("status", F.lit("Discharged")).withField("discharge_date", F.col("day"))
     s = s.withColumns({
         "stays": F.when(kind == "admit", 1).when(kind == "discharge", -was_active).otherwise(0),
-        "admission": F.when(kind == "admit", admitted).when(kind == "discharge", left),
+        "admission": F.when(kind == "admit", _admitted()).when(kind == "discharge", left),
         "bed": F.when(kind == "admit", changed_bed("Occupied")).when(kind == "discharge", changed_bed("Available"))
         .when(kind == "bed_status", changed_bed(canonical("status", BED_STATUS))).when(kind == "add_bed", new_bed)
         .when(kind == "remove_bed", gone.cast(BED_STATE)),
         "doctor": F.when(kind == "admit", doctor(F.when(tired, "Fatigued").otherwise("Busy"), True))
-        .when((kind == "discharge") & (F.col("doctor_stays") == was_active), doctor("Available", True))
+        .when((kind == "discharge") & F.col("frees"), doctor("Available", True))
         .when(kind == "doctor_status", doctor(canonical("availability_status", DOCTOR_STATUS), False)),
     })
-    s = cut(s.select("seq", "reason", *EVENT))  # read several times
-    late = s.filter(F.col("reason").isNull() & (F.col("clock") >= F.col("doctor.until"))).select(
-        "seq", F.col("doctor.until").alias("until"))
-    if not late.isEmpty():
-        s = cut(s.join(admissions._late_expiries(clocks, late), "seq", "left").withColumn(
-            "doctor", F.col("doctor").withField("expiry_seq", F.col("expiry_seq"))))
-    return s.select("seq", "reason", F.when(F.col("reason").isNull(), F.struct(*EVENT)).alias("event"))
+    mistaken = F.col("taken") != F.col("reason").isNull()
+    return cut(s.select("seq", "reason", F.when(F.col("reason").isNull(), F.struct(*EVENT)).alias("event"),
+                        F.when(mistaken, F.struct(*KEYS)).alias("mistaken")))
 
 
 # --------------------------------------------------------------------------- passes
@@ -274,7 +293,10 @@ def _touched(old: DataFrame | None, new: DataFrame) -> DataFrame:
         both = new.join(old.select("seq", F.col("event").alias("old")), "seq")
         effects = both.filter(~F.col("event").eqNullSafe(F.col("old"))).select("seq", F.array("event", "old").alias("effects"))
     effects = effects.select("seq", F.explode("effects").alias("event")).filter("event IS NOT NULL")
-    keys = effects.select("seq", F.explode(_named_keys("event.")).alias("key")).select("seq", "key.*")
+    keys = effects.select("seq", F.explode(_named_keys("event.")).alias("key")).select("seq", "key.*").unionByName(
+        # These are to be judged again themselves.
+        new.filter("mistaken IS NOT NULL").select((F.col("seq") - 1).alias("seq"), F.explode(_named_keys("mistaken.")).alias(
+            "key")).select("seq", "key.*"))
     return keys.filter("id IS NOT NULL").groupBy("name", "id").agg(F.min("seq").alias("since"))
 
 
@@ -282,20 +304,18 @@ def _named_keys(prefix: str = "") -> Column:
     return F.array(*(F.struct(F.lit(key).alias("name"), F.col(f"{prefix}{key}").alias("id")) for key in KEYS))
 
 
-def _affected(requests: DataFrame, events: DataFrame, facts: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+def _affected(requests: DataFrame, events: DataFrame, touched: DataFrame) -> DataFrame:
     """The requests that read a touched key after it changed."""
-    stored = facts["admission_id"].select("admission_id", F.col("stored_admission").alias("stay"))
-    made = events.filter("kind = 'admit'").select("admission_id", F.col("admission").alias("stay"))
-    stays = stored.unionByName(made).groupBy("admission_id").agg(F.first("stay").alias("stay"))
-    known = requests.select("seq", "kind", *KEYS).join(stays, "admission_id", "left")
-    known = known.withColumns({key: F.when(F.col("kind") == "discharge", F.col("stay")[key]).otherwise(F.col(key))
-                               for key in KEYS[1:]})
+    made = events.filter("kind = 'admit'").groupBy("admission_id").agg(F.first("admission").alias("made"))
+    stay = F.coalesce("stored_admission", "made", "asked_for")
+    known = requests.select("seq", "kind", "stored_admission", "asked_for", *KEYS).join(made, "admission_id", "left").select(
+        "seq", "admission_id", *(F.when(F.col("kind") == "discharge", stay[key]).otherwise(F.col(key)).alias(key)
+                                 for key in KEYS[1:]))
     reads = known.select("seq", F.explode(_named_keys()).alias("key")).select("seq", "key.*")
-    hit = reads.join(touched, ["name", "id"]).filter("seq > since").select("seq").distinct()
-    return requests.join(hit, "seq", "left_semi")
+    return requests.join(reads.join(touched, ["name", "id"]).filter("seq > since").select("seq"), "seq", "left_semi")
 
 
-def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: DataFrame, clocks: DataFrame,
+def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: DataFrame,
            passes: list[int] | None = None) -> DataFrame:
     """seq, reason and event of every request; `passes` gets how many requests each pass took up."""
     todo, judged = requests, None
@@ -307,13 +327,13 @@ def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: Data
         if passes is not None:
             passes.append(todo.count())
         events = nothing if judged is None else judged.filter("reason IS NULL").select("seq", "event.*")
-        new = _judge(todo, events, facts, late_critical, clocks)
+        new = _judge(todo, judged, events, facts, late_critical)
         touched = cut(_touched(judged, new))
         judged = new if judged is None else cut(judged.join(new.select("seq"), "seq", "left_anti").unionByName(new))
         if touched.isEmpty():
             return judged
         events = judged.filter("reason IS NULL").select("seq", "event.*")
-        todo = cut(_affected(requests, events, facts, touched))
+        todo = cut(_affected(requests, events, touched))
         if todo.isEmpty():
             return judged
 
@@ -411,12 +431,12 @@ def roll_forward(t: Tables, classified: DataFrame, passes: list[int] | None = No
     requests = requests.join(t.ward.select("ward_id", F.lit(True).alias("ward_there")), "ward_id", "left").withColumns({
         "patient_there": F.coalesce(F.col("since") < F.col("seq"), F.lit(False)), "ward_there": F.coalesce("ward_there", F.lit(False)),
         "critical": is_value("level", "Critical")})
-    requests = cut(requests)
-    requests = cut(requests.join(admissions._stored_critical_counts(t, requests), "seq", "left"))
+    facts = _stored_facts(t)
+    requests = _with_stored(t, requests.join(facts["admission_id"], "admission_id", "left"), clocks)
     # Stored admissions of a patient registered only now count from then on.
     late_critical = cut(t.admission.join(new_patients.filter(is_value("emergency_level", "Critical")), "patient_id").select(
         F.lit("admit").alias("kind"), F.lit(True).alias("critical"), "doctor_id", "seq", F.col("admission_date").alias("ts")))
-    judged = decide(requests, _stored_facts(t), late_critical, clocks, passes)
+    judged = decide(requests, facts, late_critical, passes)
     events = judged.filter("reason IS NULL").select("seq", "event.*")
     tables |= _census_tables(t, events, clocks)
 
