@@ -340,7 +340,8 @@ def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: Data
 
 # --------------------------------------------------------------------------- resulting tables
 
-def _census_tables(t: Tables, events: DataFrame, clocks: DataFrame) -> dict[str, DataFrame]:
+def census_tables(t: Tables, events: DataFrame, clocks: DataFrame) -> dict[str, DataFrame]:
+    """The admission, bed and doctor tables after the accepted requests."""
     def newest(key: str, state: str) -> DataFrame:
         return events.filter(F.col(key).isNotNull() & F.col(state).isNotNull()).groupBy(key).agg(
             F.max_by(state, "seq").alias(state)).select(key, f"{state}.*")
@@ -414,6 +415,24 @@ def _outcome(rows: DataFrame, kind: str | None = None) -> DataFrame:
                        F.col("reason").isNull().alias("accepted"), "reason")
 
 
+def decide_census(t: Tables, classified: DataFrame, clocks: DataFrame, new_patients: DataFrame | None = None,
+                  passes: list[int] | None = None) -> DataFrame:
+    """seq, kind, reason and event of the requests of the kinds in CENSUS; `new_patients` are registered by the same feed."""
+    if new_patients is None:
+        new_patients = t.spark.createDataFrame([], "patient_id long, emergency_level string, seq long")
+    requests = _census_requests(classified, clocks).join(_patients(t, new_patients), "patient_id", "left")
+    requests = requests.join(t.ward.select("ward_id", F.lit(True).alias("ward_there")), "ward_id", "left").withColumns({
+        "patient_there": F.coalesce(F.col("since") < F.col("seq"), F.lit(False)), "ward_there": F.coalesce("ward_there", F.lit(False)),
+        "critical": is_value("level", "Critical")})
+    facts = _stored_facts(t)
+    requests = _with_stored(t, requests.join(facts["admission_id"], "admission_id", "left"), clocks)
+    # Stored admissions of a patient registered only now count from then on.
+    late_critical = cut(t.admission.join(new_patients.filter(is_value("emergency_level", "Critical")), "patient_id").select(
+        F.lit("admit").alias("kind"), F.lit(True).alias("critical"), "doctor_id", "seq", F.col("admission_date").alias("ts")))
+    judged = decide(requests, facts, late_critical, passes)
+    return judged.join(requests.select("seq", "kind"), "seq")
+
+
 def roll_forward(t: Tables, classified: DataFrame, passes: list[int] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """All changed tables after both feeds, and every request's and movement's outcome: seq, kind, accepted, reason.
 
@@ -427,23 +446,14 @@ def roll_forward(t: Tables, classified: DataFrame, passes: list[int] | None = No
     registered = cut(registered)
     new_patients = cut(commands.join(registered.filter("accepted").select("seq"), "seq", "left_semi"))
 
-    requests = _census_requests(classified, clocks).join(_patients(t, new_patients), "patient_id", "left")
-    requests = requests.join(t.ward.select("ward_id", F.lit(True).alias("ward_there")), "ward_id", "left").withColumns({
-        "patient_there": F.coalesce(F.col("since") < F.col("seq"), F.lit(False)), "ward_there": F.coalesce("ward_there", F.lit(False)),
-        "critical": is_value("level", "Critical")})
-    facts = _stored_facts(t)
-    requests = _with_stored(t, requests.join(facts["admission_id"], "admission_id", "left"), clocks)
-    # Stored admissions of a patient registered only now count from then on.
-    late_critical = cut(t.admission.join(new_patients.filter(is_value("emergency_level", "Critical")), "patient_id").select(
-        F.lit("admit").alias("kind"), F.lit(True).alias("critical"), "doctor_id", "seq", F.col("admission_date").alias("ts")))
-    judged = decide(requests, facts, late_critical, passes)
+    judged = decide_census(t, classified, clocks, new_patients, passes)
     events = judged.filter("reason IS NULL").select("seq", "event.*")
-    tables |= _census_tables(t, events, clocks)
+    tables |= census_tables(t, events, clocks)
 
     more, outcomes = _stock_and_notices(t, classified)
     unknown = classified.filter("kind = 'unknown'").select("seq", F.lit("unknown_route").alias("reason"))
     outcomes += [_outcome(registered, "register_patient"), _outcome(unknown, "unknown"),
-                 _outcome(judged.join(requests.select("seq", "kind"), "seq"))]
+                 _outcome(judged)]
     out = outcomes[0]
     for rows in outcomes[1:]:
         out = out.unionByName(rows)

@@ -2,7 +2,7 @@
 admit and discharge requests.
 
 Each micro-batch of the request log is classified, and its admit and discharge requests
-are replayed together in seq order (see `operators.admissions`) against the state committed
+are replayed together in seq order (see `operators.roll_forward`) against the state committed
 by the previous batch.  The rows of admissions, beds and doctors that this changes and the
 batch's request outcomes are written as one snapshot version named after the batch id; a
 batch whose version is already committed is skipped, so a restart from the checkpoint
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
+from wardflow.operators import roll_forward as forward
 from wardflow.session import cut
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
@@ -36,11 +37,11 @@ def current_state(spark: SparkSession, initial: Tables, state_root: str) -> Tabl
     return initial.replace(**{name: latest[name] for name in STATE_TABLES})
 
 
-def _changed_rows(t: Tables, events: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+def _changed_rows(t: Tables, events: DataFrame, clocks: DataFrame) -> dict[str, DataFrame]:
     """The rows of the state tables that the accepted requests and ended rests make or change."""
     touched = {name: t[name].join(events.select(f"{name}_id").distinct(), f"{name}_id", "left_semi")
                for name in ("admission", "bed")}
-    tables = adm.apply_events(t.replace(**touched), events, requests, "census")
+    tables = forward.census_tables(t.replace(**touched), events, clocks)
     before = t.doctor.select("doctor_id", F.struct("availability_status", "fatigued_until").alias("before"))
     doctor = tables["doctor"].join(before, "doctor_id")
     same = F.struct("availability_status", "fatigued_until").eqNullSafe(F.col("before"))
@@ -51,14 +52,15 @@ def apply_request_batch(batch: DataFrame, batch_id: int, version: str, initial:
     """Replay one micro-batch of request-log rows, each new to the stream, onto the committed state."""
     spark = batch.sparkSession
     t = current_state(spark, initial, state_root)
-    classified = rq.classify(batch)
-    requests = cut(adm.census_requests(rq.commands_of(classified, "admit"), rq.commands_of(classified, "discharge")))
-    outcomes, events = adm.run_requests(t, requests, "census")
+    classified = cut(rq.classify(batch).filter(F.col("kind").isin("admit", "discharge")))
+    clocks = cut(adm._clocks(classified))
+    judged = cut(forward.decide_census(t, classified, clocks))
+    outcomes = judged.select("seq", "kind", F.col("reason").isNull().alias("accepted"), "reason")
+    events = judged.filter("reason IS NULL").select("seq", "event.*")
     if batches.writes_whole_tables(batch_id):
-        whole = adm.apply_events(t, events, requests, "census")
-        snap.write_snapshot(whole | {"census_outcome": outcomes}, state_root, version)
+        snap.write_snapshot(forward.census_tables(t, events, clocks) | {"census_outcome": outcomes}, state_root, version)
     else:
-        snap.write_snapshot({"census_outcome": outcomes}, state_root, version, _changed_rows(t, events, requests))
+        snap.write_snapshot({"census_outcome": outcomes}, state_root, version, _changed_rows(t, events, clocks))
 
 
 def run_census_stream(spark: SparkSession, request_source: str, initial: Tables, state_root: str, checkpoint: str,
