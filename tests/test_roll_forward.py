@@ -94,3 +94,17 @@ def test_empty_feeds_change_nothing(spark):
     t = made_up(spark, 1, 50)
     t = t.replace(api_request=t.api_request.limit(0), stock_movement=t.stock_movement.limit(0))
     assert check(t) == {}
+
+
+def test_stays_that_follow_each_other_in_one_bed_take_few_passes(spark):
+    t, requests = made_up(spark, 1, 0), []
+    for i in range(12):  # made up for the test: each stay can only begin when the one before has ended
+        at, body = T0 + datetime.timedelta(days=i), {"patient_id": i, "doctor_id": 1, "bed_id": 100, "admission_date": "2026-01-01"}
+        requests += [(4 * i + j, at, "POST", "/api/admissions", None, json.dumps(body | {"admission_id": 500 + 2 * i + j})) for j in (0, 1)]
+        requests.append((4 * i + 2, at, "PUT", f"/api/admissions/{500 + 2 * i}/discharge", None, json.dumps({"discharge_date": "2026-02-01"})))
+    rows = {"bed": [(100, "ICU", "Available", 7)], "patient": [(i, "Made Up", 50, "Other", "Critical") for i in range(12)],
+            "doctor": [(1, "A", "ICU", "Available", None)], "admission": [], "api_request": requests, "stock_movement": []}
+    passes = []
+    expected = check(t.replace(**{name: spark.createDataFrame(r, ALL_TABLES[name]) for name, r in rows.items()}), passes)
+    assert sum(reason is None for _, reason in expected.values()) == 24
+    assert len(passes) <= 4
