@@ -70,3 +70,19 @@ def test_fatigue_stream_equals_replay(spark, scratch_dir):
     eps = FT.fatigue_episodes(t).collect()
     want = sorted([(e.doctor_id, "fatigued", e.start) for e in eps] + [(e.doctor_id, "cleared", e.until) for e in eps])
     assert got == want
+
+
+def test_fatigue_stream_keeps_state_only_for_critical_admissions(spark, scratch_dir):
+    patient = spark.createDataFrame([(1, " critical"), (2, "Low")], "patient_id long, emergency_level string")
+    rows = spark.range(30).select(
+        F.col("id").alias("admission_id"), F.when(F.col("id") < 5, 1).otherwise(2).cast("long").alias("patient_id"),
+        F.when(F.col("id") < 10, 7).otherwise(F.col("id")).cast("long").alias("doctor_id"), F.lit(1).cast("long").alias("bed_id"),
+        F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, if(id = 29, 9, 0), 0, id)").alias("admission_date"),
+        F.lit(None).cast("date").alias("discharge_date"), F.lit("Active").alias("status"))
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    rows.write.parquet(f"{landing}/feed")
+    query = SF.run_fatigue_stream(spark, f"{landing}/*", patient, out, os.path.join(scratch_dir, "ckpt"))
+    query.awaitTermination()
+    assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 1
+    events = sorted((r.doctor_id, r.event, str(r.event_time)) for r in SF.read_events(spark, out).collect())
+    assert events == [(7, "cleared", "2024-01-01 08:04:00"), (7, "fatigued", "2024-01-01 00:04:00")]

@@ -2,9 +2,10 @@
 
 Admissions are read as a file stream with a watermark on admission_date: rows
 arrive at most 48 hours out of event-time order, so once the watermark passes a
-time no earlier admission can still come.  Per doctor, `applyInPandasWithState`
-buffers admissions until the watermark passes them, then replays them in
-(time, id) order through the same rule as the batch replay, keeping only the
+time no earlier admission can still come.  Only Critical admissions start a rest,
+and a rest ends by the clock, so only their times go on.  Per doctor,
+`applyInPandasWithState` buffers these until the watermark passes them, then replays
+them in order through the same rule as the batch replay, keeping only the
 kept Critical times of the last 12 hours and the open rest.  An event-time
 timeout wakes a doctor's state when the watermark passes its oldest buffered
 admission, even when no new rows arrive for that doctor.
@@ -16,6 +17,8 @@ folders named by the batch id, so a restart from the checkpoint repeats nothing.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from wardflow.operators.reactions import micros
 from wardflow.sources.schemas import ADMISSION
 
 EVENT_SCHEMA = "doctor_id long, event string, event_time_us long"
-STATE_SCHEMA = "buffer array<struct<t:long,id:long,c:boolean>>, recent array<long>, start long, until long, blocked long"
+STATE_SCHEMA = "buffer array<long>, recent array<long>, start long, until long"
 LATENESS = "48 hours 1 minute"  # a row at the watermark itself would be dropped
 
 
@@ -35,34 +38,30 @@ def _make_handler(rule: FatigueRule):
     def handle(key, batches, state):
         (doctor,) = key
         if state.exists:
-            buf, recent, start, until, blocked = state.get
-            buf = [tuple(x) for x in (buf or [])]
+            buf, recent, start, until = state.get
+            buf = list(buf or [])
         else:
-            buf, recent, start, until, blocked = [], [], None, None, 0
+            buf, recent, start, until = [], [], None, None
         for pdf in batches:
-            buf.extend(zip(pdf["t_us"].astype("int64"), pdf["admission_id"].astype("int64"),
-                           pdf["critical"].astype(bool)))
+            buf.extend(pdf["t_us"].tolist())
         wm_us = state.getCurrentWatermarkMs() * 1000
         buf.sort()
-        ready = [x for x in buf if x[0] < wm_us]
-        buf = [x for x in buf if x[0] >= wm_us]
+        passed = bisect_left(buf, wm_us)
+        ready, buf = buf[:passed], buf[passed:]
         fold = DoctorFatigue(rule)
         fold.recent.extend(recent or [])
-        fold.start, fold.until, fold.blocked = start, until, blocked or 0
+        fold.start, fold.until = start, until
         out = []
-        for t, _, crit in ready:
-            _, started = fold.step(int(t), bool(crit))
+        for t in ready:
+            _, started = fold.step(t, True)
             if started:
                 out.append((doctor, "fatigued", fold.start))
                 out.append((doctor, "cleared", fold.until))
-        low = (ready[-1][0] - rule.window_us) if ready else None
+        low = (ready[-1] - rule.window_us) if ready else None
         kept = [x for x in fold.recent if low is None or x >= low]
-        state.update((
-            [{"t": int(a), "id": int(b), "c": bool(c)} for a, b, c in buf],
-            [int(x) for x in kept], fold.start, fold.until, int(fold.blocked),
-        ))
+        state.update((buf, kept, fold.start, fold.until))
         if buf:
-            state.setTimeoutTimestamp(int(buf[0][0] // 1000) + 1)
+            state.setTimeoutTimestamp(int(buf[0] // 1000) + 1)
         yield pd.DataFrame(out, columns=["doctor_id", "event", "event_time_us"])
 
     return handle
@@ -79,13 +78,11 @@ def admission_stream(spark: SparkSession, source_path: str, max_files_per_trigge
 def fatigue_event_stream(admissions: DataFrame, patient: DataFrame, rule: FatigueRule | None = None) -> DataFrame:
     """doctor_id, event, event_time for every episode start and end."""
     rule = rule or FatigueRule()
-    critical = patient.filter(is_value("emergency_level", "Critical")).select("patient_id").distinct() \
-        .withColumn("critical", F.lit(True))
+    critical = patient.filter(is_value("emergency_level", "Critical")).select("patient_id").distinct()
     rows = admissions.withColumn("event_ts", F.col("admission_date").cast("timestamp")) \
         .withWatermark("event_ts", LATENESS) \
-        .join(critical, "patient_id", "left") \
-        .select("doctor_id", "admission_id", "event_ts", micros("admission_date").alias("t_us"),
-                F.coalesce("critical", F.lit(False)).alias("critical"))
+        .join(critical, "patient_id") \
+        .select("doctor_id", "event_ts", micros("admission_date").alias("t_us"))
     return rows.groupBy("doctor_id").applyInPandasWithState(
         _make_handler(rule), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
