@@ -30,11 +30,9 @@ ALLOWED_BED_TYPES = {
 
 
 def _allowed(level, value, matrix) -> Column:
-    lv, vv = norm(level), norm(value)
-    out = F.lit(False)
-    for lvl, allowed in matrix.items():
-        out = F.when(lv == lvl.lower(), F.coalesce(vv.isin([a.lower() for a in allowed]), F.lit(False))).otherwise(out)
-    return out
+    # No name in the matrix has a slash, so a pair is equal only if both its names are.
+    pairs = [f"{lvl}/{v}".lower() for lvl, values in matrix.items() for v in values]
+    return F.coalesce(F.concat(norm(level), F.lit("/"), norm(value)).isin(pairs), F.lit(False))
 
 
 def specialization_allowed(level, specialization) -> Column:

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.rules import bed_type_allowed, specialization_allowed
-from wardflow.functions.text import BED_STATUS, DOCTOR_STATUS, canonical, in_domain, is_active, is_value
+from wardflow.functions.text import BED_STATUS, DOCTOR_STATUS, canonical, is_active, is_value
 from wardflow.operators import admissions, changes, stock
-from wardflow.operators.walks import ABSENT, ENDED, walk_beds, walk_doctors
-from wardflow.session import cut
+from wardflow.operators.walks import ABSENT, ENDED, STORED, walk_beds, walk_doctors
+from wardflow.session import cut_packed as cut
 from wardflow.sources.requests import commands_of
 from wardflow.sources.schemas import ADMISSION, BED, DOCTOR
 from wardflow.sources.tables import Tables
@@ -49,7 +49,10 @@ EVENT = ["block", "ts", "clock", "kind", *KEYS, "critical", "stays", "admission"
 # --------------------------------------------------------------------------- requests and stored facts
 
 def _census_requests(classified: DataFrame, clocks: DataFrame) -> DataFrame:
-    """Requests of the kinds in CENSUS, the key that their path names in its own column."""
+    """Requests of the kinds in CENSUS, the key that their path names in its own column.
+
+    Statuses and bed types are null if they are none that can be asked for.
+    """
     kind, target = F.col("kind"), F.col("target_id")
     day = admissions.calendar_date("discharge_date")
     return classified.filter(kind.isin(CENSUS)).join(clocks.select("seq", "clock", "block"), "seq").select(
@@ -58,7 +61,9 @@ def _census_requests(classified: DataFrame, clocks: DataFrame) -> DataFrame:
         F.when(kind == "admit", F.col("patient_id")).alias("patient_id"),
         F.when(kind == "doctor_status", target).otherwise(F.col("doctor_id")).alias("doctor_id"),
         F.when(kind.isin("bed_status", "remove_bed"), target).otherwise(F.col("bed_id")).alias("bed_id"),
-        "ward_id", "bed_type", "availability_status", "status", day.alias("day"))
+        "ward_id", canonical("bed_type", changes.CREATABLE_BED_TYPES).alias("bed_type"),
+        canonical("availability_status", DOCTOR_STATUS).alias("availability_status"),
+        canonical("status", BED_STATUS).alias("status"), day.alias("day"))
 
 
 def _patients(t: Tables, registered: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def _stored_facts(t: Tables) -> dict[str, DataFrame]:
     beds = t.bed.select("bed_id", F.struct(F.lit(True).alias("there"), "bed_type", "status", "ward_id").cast(
         BED_STATE).alias("stored_bed"))
     doctors = t.doctor.select(
-        "doctor_id", "specialization", F.struct(
+        "doctor_id", F.struct(
             F.col("availability_status").alias("status"), F.col("fatigued_until").alias("until"),
             F.lit(False).alias("keeps_until"), F.lit(None).alias("expiry_seq")).cast(DOCTOR_STATE).alias("stored_doctor"))
     facts = {
@@ -135,10 +140,10 @@ def state_before(requests: DataFrame, events: DataFrame, key: str, total: str |
     return inside.join(before, [key, "block"]).select("seq", key, *both)
 
 
-def resources_before(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """seq and what the events before each request have done to its patient and bed.
+def resources_before(requests: DataFrame, events: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """seq, and what the stored tables and the events before each request have made of its patient and bed.
 
-    Both are read in one go, as keys of one table.
+    Both are read in one go, as keys of one table.  The stored state counts as an event before all blocks.
     """
     kind = F.col("kind")
 
@@ -148,6 +153,10 @@ def resources_before(requests: DataFrame, events: DataFrame) -> DataFrame:
 
     effects = F.array(effect("patient_id", F.col("stays"), F.lit(None)), effect("bed_id", kind == "admit", F.col("bed")))
     given = events.select("seq", "block", F.inline(effects)).filter("key.id IS NOT NULL")
+    for key, stored in (("patient_id", effect("patient_id", F.col("patient_stays"), F.lit(None))),
+                        ("bed_id", effect("bed_id", F.coalesce("referenced", F.lit(False)), F.col("stored_bed")))):
+        given = given.unionByName(facts[key].select(
+            F.lit(STORED).alias("seq"), F.lit(-1).alias("block"), F.inline(F.array(stored))).filter("key.id IS NOT NULL"))
     # Only admissions look at their patient's stays.
     asked = requests.withColumn("patient_id", F.when(kind == "admit", F.col("patient_id"))).select(
         "seq", "block", F.explode(F.array(*(
@@ -158,50 +167,70 @@ def resources_before(requests: DataFrame, events: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("key.name") == key, F.col("total")))
 
     return found.groupBy("seq").agg(
-        total("patient_id").alias("new_patient_stays"), total("bed_id").alias("bed_admissions"),
+        total("patient_id").alias("patient_stays"), total("bed_id").alias("bed_admissions"),
         F.first("last", ignorenulls=True).alias("bed"))
 
 
 # --------------------------------------------------------------------------- judging requests
 
-def _reasons(resting: Column) -> Column:
-    """The first failing check of each request, null for those to accept; `resting`: whether its doctor rests."""
+def _with_checks(s: DataFrame) -> DataFrame:
+    """Requests with their failing checks, and with the state that they leave their admission and bed in if accepted.
+
+    `first`, `then` and `last` are the first failures of the checks before, between and after those that
+    depend on other requests for the same doctor or bed (see `_reason`).  Only what these need goes on.
+    """
+    kind, bed, admission, stored = F.col("kind"), F.col("bed"), F.col("admission"), F.col("stored_admission")
+    no_bed = ~F.coalesce(bed["there"], F.lit(False))
+    admit, discharge, adds, removes = (kind == k for k in ("admit", "discharge", "add_bed", "remove_bed"))
+
     def first_failure(*checks: tuple[str, Column]) -> Column:
-        reason = F.when(~F.col("valid"), "malformed")
-        for name, fails in checks:
-            reason = reason.when(F.coalesce(fails, F.lit(False)), name)
-        return reason
-
-    bed, admission = F.col("bed"), F.col("admission")
-    no_bed, no_doctor = ~F.coalesce(bed["there"], F.lit(False)), F.col("stored_doctor").isNull()
-    reasons = {
-        "admit": first_failure(
-            ("patient_missing", ~F.col("patient_there")), ("doctor_missing", no_doctor),
-            ("doctor_fatigued", resting),
-            ("specialization_not_allowed", ~specialization_allowed("level", "specialization")),
-            ("patient_already_active", F.col("patient_stays") > 0), ("bed_missing", no_bed),
-            ("bed_not_available", ~F.col("free")),
-            ("bed_type_not_allowed", ~bed_type_allowed(F.col("level"), bed["bed_type"])),
-            ("duplicate_admission_id", admission.isNotNull())),
-        "discharge": first_failure(
-            ("admission_missing", admission.isNull() | (F.col("stay") == ABSENT)),
-            ("already_discharged", is_value(admission["status"], "Discharged") | (F.col("stay") == ENDED)),
-            ("date_before_admission", F.col("day") < F.to_date(admission["admission_date"]))),
-        "doctor_status": first_failure(
-            ("bad_status", ~in_domain("availability_status", DOCTOR_STATUS)), ("doctor_missing", no_doctor),
-            ("doctor_fatigued", resting & ~is_value("availability_status", "Fatigued"))),
-        "bed_status": first_failure(("bad_status", ~in_domain("status", BED_STATUS)), ("bed_missing", no_bed)),
-        "add_bed": first_failure(
-            ("bad_bed_type", ~in_domain("bed_type", changes.CREATABLE_BED_TYPES)), ("duplicate_id", ~no_bed),
-            ("ward_missing", ~F.col("ward_there"))),
-        "remove_bed": first_failure(
-            ("bed_missing", no_bed), ("bed_occupied", is_value(bed["status"], "Occupied")),
-            ("bed_referenced", F.col("referenced") | (F.col("bed_admissions") > 0))),
-    }
-    out = F.lit(None).cast("string")
-    for kind, reason in reasons.items():
-        out = F.when(F.col("kind") == kind, reason).otherwise(out)
-    return out
+        return F.coalesce(*(F.when(fails, name) for name, fails in checks))
+
+    first = first_failure(
+        ("malformed", ~F.col("valid")), ("patient_missing", admit & ~F.col("patient_there")),
+        ("admission_missing", discharge & admission.isNull()),
+        ("bad_status", ((kind == "doctor_status") & F.col("availability_status").isNull())
+         | ((kind == "bed_status") & F.col("status").isNull())),
+        ("doctor_missing", kind.isin("admit", "doctor_status") & F.col("skilled").isNull()),
+        ("bad_bed_type", adds & F.col("bed_type").isNull()), ("duplicate_id", adds & ~no_bed),
+        ("ward_missing", adds & ~F.col("ward_there")), ("bed_missing", kind.isin("bed_status", "remove_bed") & no_bed),
+        ("bed_occupied", removes & is_value(bed["status"], "Occupied")),
+        ("bed_referenced", removes & (F.col("bed_admissions") > 0)))
+    then = first_failure(
+        ("specialization_not_allowed", admit & ~F.col("skilled")),
+        ("patient_already_active", admit & (F.col("patient_stays") > 0)), ("bed_missing", admit & no_bed),
+        ("already_discharged", discharge & is_value(admission["status"], "Discharged")))
+    last = first_failure(
+        ("bed_type_not_allowed", admit & ~bed_type_allowed(F.col("level"), bed["bed_type"])),
+        ("duplicate_admission_id", admit & admission.isNotNull()),
+        ("date_before_admission", discharge & (F.col("day") < F.to_date(admission["admission_date"]))))
+    after = F.struct(
+        F.when(adds, True).when(removes, False).otherwise(bed["there"]).alias("there"),
+        F.when(adds, F.col("bed_type")).when(~removes, bed["bed_type"]).alias("bed_type"),
+        F.when(admit, "Occupied").when(discharge | adds, "Available").otherwise(F.col("status")).alias("status"),
+        F.when(adds, F.col("ward_id")).when(~removes, bed["ward_id"]).alias("ward_id")).cast(BED_STATE)
+    left = admission.withField("status", F.lit("Discharged")).withField("discharge_date", F.col("day"))
+    return s.select(
+        "seq", "block", "ts", "clock", "kind", *KEYS, "critical", "s_crit", "rest_ends", "availability_status", "rested",
+        first.alias("first"), then.alias("then"), last.alias("last"),
+        F.when(admit, 1).when(discharge & is_active(admission["status"]), -1).otherwise(0).alias("stays"),
+        (discharge & stored.isNull()).alias("own"),
+        F.when(kind == "bed_status", F.coalesce(F.col("status") == "Available", F.lit(False))).otherwise(
+            discharge | adds).alias("frees_bed"),
+        F.when(discharge, left).alias("admission"), F.when(bed.isNotNull() | adds | removes, after).alias("bed"))
+
+
+def _reason(resting: Column, free: Column, stay: Column) -> Column:
+    """The first failing check of each request, null for those to accept.
+
+    `resting`: whether its doctor rests; `free`: whether its bed is free; `stay`: what has become of the
+    admission that it ends, null if the stored tables say.
+    """
+    kind = F.col("kind")
+    minds = (kind == "admit") | ((kind == "doctor_status") & (F.col("availability_status") != "Fatigued"))
+    return F.coalesce(
+        F.col("first"), F.when(minds & resting, "doctor_fatigued"), F.when(stay == ABSENT, "admission_missing"), F.col("then"),
+        F.when((kind == "admit") & ~free, "bed_not_available"), F.when(stay == ENDED, "already_discharged"), F.col("last"))
 
 
 def _judge(todo: DataFrame, judged: DataFrame | None, events: DataFrame, facts: dict[str, DataFrame],
@@ -219,29 +248,22 @@ def _judge(todo: DataFrame, judged: DataFrame | None, events: DataFrame, facts:
     asked_for = F.when(kind == "discharge", asked_for.withField("status", F.lit("Active")).withField(
         "discharge_date", F.lit(None).cast("date"))).otherwise(asked_for)
     s = s.withColumn("admission", F.when(F.col("stored_admission").isNull(), asked_for).otherwise(
-        F.coalesce("admission", "stored_admission")))
+        F.coalesce("admission", "stored_admission"))).drop("asked_for")
     # A discharge acts on its admission's patient, doctor and bed.
     s = cut(s.withColumns({key: F.when(kind == "discharge", F.col("admission")[key]).otherwise(F.col(key))
                            for key in KEYS[1:]}))
-    for key in KEYS[1:]:
-        s = s.join(facts[key], key, "left")
-    s = s.join(resources_before(s.select("seq", "block", "kind", *KEYS), events), "seq", "left")
-    s = s.withColumns({
-        "bed": F.coalesce("bed", "stored_bed"),
-        "patient_stays": F.coalesce("patient_stays", F.lit(0)) + F.coalesce("new_patient_stays", F.lit(0)),
-    })
-    rested = F.lit(False)
-    if judged is not None:
+    s = s.join(resources_before(s.select("seq", "block", "kind", *KEYS), events, facts), "seq", "left")
+    if judged is None:
+        s = s.withColumn("rested", F.lit(False))
+    else:
         s = s.join(judged.filter("reason = 'doctor_fatigued'").select("seq", F.lit(True).alias("rested")), "seq", "left")
-        rested = F.coalesce("rested", F.lit(False))
-    s = s.withColumns({"free": F.lit(True), "stay": F.lit(None).cast("int")})
-    s = cut(s.withColumn("ok", _reasons(rested).isNull()).drop("free", "stay"))
-    s = s.join(walk_beds(s, events, facts["bed_id"]), "seq", "left").withColumns({
-        "free": F.coalesce("free", F.lit(False)),
-        "stay": F.when((kind == "discharge") & F.col("stored_admission").isNull(), F.coalesce("stay", F.lit(ABSENT)))})
-    s = cut(s.withColumn("ok", _reasons(F.lit(False)).isNull()))
+    s = cut(_with_checks(s)).withColumn("ok", _reason(
+        F.coalesce("rested", F.lit(False)), F.lit(True), F.lit(None).cast("int")).isNull())
+    s = cut(s.join(walk_beds(s, events, facts["bed_id"]), "seq", "left").withColumns({
+        "free": F.coalesce("free", F.lit(False)), "stay": F.when(F.col("own"), F.coalesce("stay", F.lit(ABSENT)))}))
+    s = s.withColumn("ok", _reason(F.lit(False), F.col("free"), F.col("stay")).isNull())
     s = s.join(walk_doctors(s, events, facts["doctor_id"], late_critical), "seq", "left")
-    return _with_events(s.withColumn("reason", _reasons(F.coalesce("resting", F.lit(False)))))
+    return _with_events(s.withColumn("reason", _reason(F.coalesce("resting", F.lit(False)), F.col("free"), F.col("stay"))))
 
 
 def _admitted() -> Column:
@@ -251,32 +273,15 @@ def _admitted() -> Column:
 
 
 def _with_events(s: DataFrame) -> DataFrame:
-    kind, bed, admission = F.col("kind"), F.col("bed"), F.col("admission")
-    was_active = F.when(kind == "discharge", is_active(admission["status"])).otherwise(F.lit(False)).cast("int")
-    tired = F.coalesce("tired", F.lit(False))
-
-    def doctor(status: Column | str, keeps_until: bool) -> Column:
-        status = F.lit(status) if isinstance(status, str) else status
-        until = F.when(tired, F.col("ts") + admissions._hours(admissions.REST_HOURS))
-        return F.struct(status.alias("status"), until.alias("until"), (F.lit(keeps_until) & ~tired).alias("keeps_until"),
-                        F.when(tired, F.col("rest_ends")).alias("expiry_seq")).cast(DOCTOR_STATE)
-
-    def changed_bed(status: Column | str) -> Column:
-        return bed.withField("status", F.lit(status) if isinstance(status, str) else status)
-
-    new_bed = F.struct(F.lit(True).alias("there"), canonical("bed_type", changes.CREATABLE_BED_TYPES).alias("bed_type"),
-                       F.lit("Available").alias("status"), "ward_id").cast(BED_STATE)
-    gone = F.struct(F.lit(False).alias("there"), *(F.lit(None).alias(c) for c in ("bed_type", "status", "ward_id")))
-    left = admission.withField("status", F.lit("Discharged")).withField("discharge_date", F.col("day"))
+    kind, tired = F.col("kind"), F.coalesce("tired", F.lit(False))
+    status = F.when(kind == "admit", F.when(tired, "Fatigued").otherwise("Busy")).when(
+        kind == "discharge", "Available").otherwise(F.col("availability_status"))
+    doctor = F.struct(
+        status.alias("status"), F.when(tired, F.col("ts") + admissions._hours(admissions.REST_HOURS)).alias("until"),
+        ((kind != "doctor_status") & ~tired).alias("keeps_until"), F.when(tired, F.col("rest_ends")).alias("expiry_seq"))
     s = s.withColumns({
-        "stays": F.when(kind == "admit", 1).when(kind == "discharge", -was_active).otherwise(0),
-        "admission": F.when(kind == "admit", _admitted()).when(kind == "discharge", left),
-        "bed": F.when(kind == "admit", changed_bed("Occupied")).when(kind == "discharge", changed_bed("Available"))
-        .when(kind == "bed_status", changed_bed(canonical("status", BED_STATUS))).when(kind == "add_bed", new_bed)
-        .when(kind == "remove_bed", gone.cast(BED_STATE)),
-        "doctor": F.when(kind == "admit", doctor(F.when(tired, "Fatigued").otherwise("Busy"), True))
-        .when((kind == "discharge") & F.col("frees"), doctor("Available", True))
-        .when(kind == "doctor_status", doctor(canonical("availability_status", DOCTOR_STATUS), False)),
+        "admission": F.when(kind == "admit", _admitted()).otherwise(F.col("admission")),
+        "doctor": F.when(kind.isin("admit", "doctor_status") | ((kind == "discharge") & F.col("frees")), doctor.cast(DOCTOR_STATE)),
     })
     mistaken = F.col("taken") != F.col("reason").isNull()
     return cut(s.select("seq", "reason", F.when(F.col("reason").isNull(), F.struct(*EVENT)).alias("event"),
@@ -312,7 +317,9 @@ def _affected(requests: DataFrame, events: DataFrame, touched: DataFrame) -> Dat
         "seq", "admission_id", *(F.when(F.col("kind") == "discharge", stay[key]).otherwise(F.col(key)).alias(key)
                                  for key in KEYS[1:]))
     reads = known.select("seq", F.explode(_named_keys()).alias("key")).select("seq", "key.*")
-    return requests.join(reads.join(touched, ["name", "id"]).filter("seq > since").select("seq"), "seq", "left_semi")
+    # Written first, so that Spark knows how few they are before it joins them.
+    again = cut(reads.join(touched, ["name", "id"]).filter("seq > since").select("seq").distinct())
+    return requests.join(again, "seq", "left_semi")
 
 
 def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: DataFrame,
@@ -424,6 +431,11 @@ def decide_census(t: Tables, classified: DataFrame, clocks: DataFrame, new_patie
     requests = requests.join(t.ward.select("ward_id", F.lit(True).alias("ward_there")), "ward_id", "left").withColumns({
         "patient_there": F.coalesce(F.col("since") < F.col("seq"), F.lit(False)), "ward_there": F.coalesce("ward_there", F.lit(False)),
         "critical": is_value("level", "Critical")})
+    # `skilled` is null if there is no such doctor.
+    doctors = t.doctor.select("doctor_id", "specialization", F.lit(True).alias("doctor_there"))
+    requests = requests.join(doctors, "doctor_id", "left").withColumn(
+        "skilled", F.when(F.col("doctor_there"), specialization_allowed("level", "specialization"))).drop(
+        "specialization", "doctor_there", "since")
     facts = _stored_facts(t)
     requests = _with_stored(t, requests.join(facts["admission_id"], "admission_id", "left"), clocks)
     # Stored admissions of a patient registered only now count from then on.

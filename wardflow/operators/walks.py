@@ -97,7 +97,7 @@ def walk_doctors(requests: DataFrame, events: DataFrame, stored: DataFrame, late
     no, zero = F.lit(False), F.lit(0)
     asked = requests.filter(F.col("doctor_id").isNotNull() & F.col("kind").isin("admit", "discharge", "doctor_status")).select(
         "doctor_id", "seq", "kind", "ok", F.coalesce("critical", no).alias("critical"), F.coalesce("s_crit", zero).alias("near"),
-        F.when((F.col("kind") == "discharge") & is_value("admission.status", "Active"), 1).otherwise(0).alias("stays"),
+        F.when(F.col("kind") == "discharge", -F.col("stays")).otherwise(0).alias("stays"),
         no.alias("sets"), is_value("availability_status", "Fatigued").alias("fatigued"), micros("ts").alias("ts"),
         micros("clock").alias("clock"), F.lit(NEVER).alias("until"), F.coalesce("rest_ends", F.lit(BY_CLOCK)).alias("ends"))
 
@@ -155,10 +155,9 @@ def walk_beds(requests: DataFrame, events: DataFrame, stored: DataFrame) -> Data
     `ok` says whether a request passes all checks that don't depend on these.
     """
     kind, yes, no = F.col("kind"), F.lit(True), F.lit(False)
-    frees = F.when(kind == "bed_status", is_value("status", "Available")).otherwise(kind.isin("discharge", "add_bed"))
     asked = requests.filter("bed_id IS NOT NULL AND kind != 'doctor_status'").select(
-        "bed_id", "seq", "kind", no.alias("given"), "ok", frees.alias("frees"), yes.alias("sets"),
-        ((kind == "discharge") & F.col("stored_admission").isNull()).alias("own"), F.coalesce("admission_id", F.lit(STORED)).alias("admission_id"))
+        "bed_id", "seq", "kind", no.alias("given"), "ok", F.col("frees_bed").alias("frees"), yes.alias("sets"),
+        "own", F.coalesce("admission_id", F.lit(STORED)).alias("admission_id"))
 
     def given(rows: DataFrame, seq, kind, bed: str, admission) -> DataFrame:
         return rows.select("bed_id", seq.alias("seq"), kind.alias("kind"), yes.alias("given"), yes.alias("ok"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import admissions as adm
 from wardflow.operators import roll_forward as forward
-from wardflow.session import cut
+from wardflow.session import cut_packed as cut
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.schemas import API_REQUEST
