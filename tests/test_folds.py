@@ -219,3 +219,14 @@ def test_no_movements_or_admissions(spark):
     assert out.isEmpty() and tables["inventory"].first().quantity == 50
     fatigue = _fatigue_tables(spark, [0])
     assert FT.fatigue_episodes(fatigue.replace(admission=fatigue["admission"].limit(0))).isEmpty()
+
+
+def test_chained_stock_parts_are_not_shuffled_back(spark):
+    item = "inventory_id long, quantity int, threshold_level int"
+    feed = "seq long, ts timestamp_ntz, inventory_id long, action string, amount int, role string, username string"
+    moves = spark.createDataFrame([(n, T0, 1, "add", 1, "admin", "a") for n in range(50)], feed)
+    checked = S.movement_checks(moves, spark.createDataFrame([(1, 5, 3)], item))
+    # Parts are chained by then; what is left is to shift their rows.
+    folded = S.fold_movements(checked)
+    assert "SortMergeJoin" not in folded._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.new_quantity for r in folded.collect()) == list(range(6, 56))

@@ -11,7 +11,8 @@ many tasks.  Each task walks its part of an item's movements from an assumed sta
 quantity and notes by how much that start could differ without changing any decision.
 The parts of an item are then chained: a part whose true start lies within its margin
 is only shifted, and the others are walked again from their new start, until all fit.
-Only items that cross a task boundary need this, at most one per boundary.
+Only items that cross a task boundary need this, at most one per boundary, so what the chain
+finds is broadcast to the movements.
 
 `mapInPandas` walks sorted Arrow batches and carries one integer per item across batch
 boundaries; within a batch, movements are applied a block at a time with a cumulative
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sequence import number_rows
-from wardflow.session import cut
+from wardflow.session import cut_packed as cut
 from wardflow.sources.tables import Tables
 
 WALKED_SCHEMA = (
@@ -173,13 +174,13 @@ def fold_movements(checked: DataFrame) -> DataFrame:
     walked = cut(live.select(*columns).sortWithinPartitions("inventory_id", "seq").mapInPandas(_walk, WALKED_SCHEMA))
     shifts, again = _chain(_split_items(walked))
     while again:
-        starts = spark.createDataFrame(again, "inventory_id long, part int, new_start long")
+        starts = F.broadcast(spark.createDataFrame(again, "inventory_id long, part int, new_start long"))
         redo = walked.join(starts, ["inventory_id", "part"]).withColumn("start", F.col("new_start")).select(*columns)
         redo = redo.repartition(tasks, "part", "inventory_id").sortWithinPartitions("part", "inventory_id", "seq")
         walked = cut(walked.join(starts, ["inventory_id", "part"], "left_anti").select(*walked.columns).unionByName(
             redo.mapInPandas(_walk, WALKED_SCHEMA)))
         shifts, again = _chain(_split_items(walked))
-    moved = spark.createDataFrame(shifts, "inventory_id long, part int, shift long").filter("shift != 0")
+    moved = F.broadcast(spark.createDataFrame(shifts, "inventory_id long, part int, shift long").filter("shift != 0"))
     shift = F.coalesce("shift", F.lit(0))
     return walked.join(moved, ["inventory_id", "part"], "left").select(
         "seq", "ts", "inventory_id", "accepted", "reason",

@@ -21,7 +21,7 @@ from wardflow.operators import admissions as adm
 from wardflow.operators import audits, changes, fatigue, history, reactions, repairs, reports, stock
 from wardflow.operators import roll_forward as forward
 from wardflow.operators.change_feed import changes_between
-from wardflow.session import cut, output_root, temporary_cuts
+from wardflow.session import cut, cut_packed, output_root, temporary_cuts
 from wardflow.sources import requests as rq
 from wardflow.sources import snapshot as snap
 from wardflow.sources.tables import Tables, load_snapshot as _load_snapshot, load_tables
@@ -392,7 +392,7 @@ def roll_forward(spark, root):
     """Apply all requests and stock movements together in arrival order; every changed table is
     written in one version, malformed requests to a quarantine.  Returns every outcome."""
     t = _tables(spark, root)
-    classified = cut(_classified(t))
+    classified = cut_packed(_classified(t))
     tables, outcomes = forward.roll_forward(t, classified)
     out = output_dir(spark, "roll_forward")
     rq.quarantine(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -405,8 +405,8 @@ def roll_forward(spark, root):
 def snapshot_changes(spark, root):
     """Roll the snapshot forward and write what that changes, value by value, beside the new version."""
     t = _tables(spark, root)
-    tables, _ = forward.roll_forward(t, cut(_classified(t)))
-    tables = {name: cut(rows) for name, rows in tables.items()}
+    tables, _ = forward.roll_forward(t, cut_packed(_classified(t)))
+    tables = {name: cut_packed(rows) for name, rows in tables.items()}
     return _persist(spark, "snapshot_changes", tables, changes_between(t, tables), "changes")
 
 
