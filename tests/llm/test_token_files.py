@@ -8,13 +8,15 @@ import pytest
 import tokenizers
 
 from tests.conftest import sf_dir
-from wardflow.llm.token_files import END, Sequences, write_token_files, written_documents
+from wardflow.llm.token_files import END, Encoder, Sequences, write_token_files, written_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test.
 ODD = [None, "", " ", "\n", "Don't STOP", "café ́x", "a b c\u001cd", "ΟΔΟΣ Σ", "x<|endoftext|>y <|ENDOFTEXT|>",
        "日本 語", "12345 ...!?", "ab " * 3000, "z" * 5000, "# # #",
-       "It's. It's, a_b. é. é., X.", "<|ENDOFTEXT|>. <|endoftext|>."]
+       "It's. It's, a_b. é. é., X.", "<|ENDOFTEXT|>. <|endoftext|>.",
+       "x<|endoftext|> École<|endoftext|>!! ", "É!' s a!'s b'! 'S  ÀB'S?! x\u0331!\u0338 H\u0331 h\u0331. İ. Iß** Ǆ,, ª() 5!! ſ≠, a=\u0338 “Où…” ",
+       "".join(f" {chr(x)}.{chr(x)}!{chr(x)}{chr(x)}'' " for x in range(1, 0x250))]
 
 
 TOKENIZER = tokenizers.Tokenizer.from_file(FILE)
@@ -47,6 +49,18 @@ def test_odd_texts_round_trip(spark, scratch_dir, length, file_tokens):
     check(spark, f"{scratch_dir}/tokens", rows, length)
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    encoded_once = []
+
+    class Watched(Encoder):
+        def _encode(self, words):
+            encoded_once.extend(words)
+            return super()._encode(words)
+
+    Watched(FILE).encode(["École!!! ÉCOLE*** école, (école) ÉCOLE", "naïve École!!! "])
+    assert sorted(encoded_once) == sorted(["école", "!!!", "***", ",", "(école", ")", "naïve", ""])
+
+
 def test_documents_round_trip(spark, scratch_dir):
     docs = spark.read.parquet(f"{sf_dir('sf0.001')}/documents.parquet")
     write_token_files(docs, f"{scratch_dir}/tokens", FILE, 128, 20_000)

@@ -65,8 +65,12 @@ def arrow_file(ids: np.ndarray, doc_ids: pa.Array, sizes: np.ndarray, length: in
     return sink.getvalue().to_pybytes()
 
 
-#: A full stop or comma between a letter and white space.
-STOP = re.compile(r"([.,])(?<=[A-Za-z].)(?=\s)")
+#: Latin letters but for U+0130, the only one that has a mark of its own when small.
+LATIN = r"A-Za-zªµºÀ-ÖØ-öø-\u012f\u0131-\u024f"
+#: Any character that may change when a text is normalized, case aside, or change one beside it.
+OTHERS = re.compile(r"[^\0-\u012f\u0131-\u024f\u2010-\u2027]")
+#: Punctuation between a letter and white space.
+STOP = re.compile(rf"([!-/:-@\[-`{{-~](?<=[{LATIN}].)[!-/:-@\[-`{{-~]*)(?=\s)")
 
 
 class Encoder:
@@ -75,22 +79,28 @@ class Encoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self._tokenizer = one = Tokenizer.from_file(path)
-        self._special = [token.content for token in one.get_added_tokens_decoder().values()]
-        #: Whether case does not matter, and a word and the full stop after it are read one by one.
-        self._plain = bool(one.normalizer and one.pre_tokenizer and one.normalizer.normalize_str("Ab.") == "ab."
-                           and [part for part, _ in one.pre_tokenizer.pre_tokenize_str("ab.")] == ["ab", "."])
+        self._special = [token.content.lower() for token in one.get_added_tokens_decoder().values()]
+        #: Whether case does not matter, and a word and the punctuation after it are read one by one.
+        self._plain = bool(one.normalizer and one.pre_tokenizer and one.normalizer.normalize_str("Àb.!") == "àb.!"
+                           and [part for part, _ in one.pre_tokenizer.pre_tokenize_str("ab.!")] == ["ab", ".!"])
+        #: How the tokenizer's model spells the small letters of LATIN.
+        self._spelling = {ord(x): one.pre_tokenizer.pre_tokenize_str(x)[0][0]
+                          for x in map(chr, range(0x250)) if x.isalpha() and x.islower()} if self._plain else {}
         self.dtype = np.uint16 if one.get_vocab_size() <= 1 << 16 else np.uint32
         self._words = Words(self._encode)
 
     def _encode(self, words: list[str]) -> tuple[list[list[int]]]:
-        letters = {word: word for word in words if self._plain and word.isascii() and word.isalpha() and word.islower()}
+        letters = {word: word if word.isascii() else word.translate(self._spelling) for word in words
+                   if self._plain and word.isalpha() and word.islower() and not OTHERS.search(word)}
         return (token_ids(self._tokenizer, words, letters),)
 
     def _split(self, text: str) -> list[str]:
-        # The names of special tokens count only as they are written.
-        if self._plain and text.isascii() and not any(name in text.lower() for name in self._special):
-            text = text.lower()
-        return (STOP.sub(r" \1", text) if self._plain else text).replace("\n", " ").split(" ")
+        if self._plain:
+            small = text.lower()
+            # The names of special tokens count only as they are written.
+            if not any(name in small for name in self._special):
+                text = STOP.sub(r" \1", small if text.isascii() or not OTHERS.search(text) else text)
+        return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and how many each has."""
