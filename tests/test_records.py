@@ -22,6 +22,17 @@ def test_nested_history_equals_the_flat_one(spark, folder):
     assert all([tuple(h) for h in r.history] == flat.get(r.patient_id, []) for r in nested)
 
 
+def test_more_admissions_are_listed_by_more_tasks(spark, monkeypatch):
+    t = load_tables(spark, sf_dir("sf0.001"))
+    want = sorted(reports.patient_history_nested(t).collect(), key=lambda r: r.patient_id)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+    monkeypatch.setattr(reports, "ADMISSIONS_A_TASK", -(-t.admission.count() // tasks), raising=False)
+    nested = reports.patient_history_nested(t)
+    used = -(-t.admission.count() // reports.ADMISSIONS_A_TASK)
+    assert f", {used}), REPARTITION_BY_NUM" in nested._jdf.queryExecution().executedPlan().toString()
+    assert sorted(nested.collect(), key=lambda r: r.patient_id) == want
+
+
 def test_exported_records_equal_the_details(spark):
     want = {r.admission_id: r.asDict() for r in reports.admission_details(load_tables(spark, sf_dir("sf0.01"))).collect()}
     got = {r.admission_id: json.loads(r.record) for r in jobs.export_admission_records(spark, sf_dir("sf0.01")).collect()}

@@ -434,20 +434,25 @@ def triage_queue(t: Tables) -> DataFrame:
     )
 
 
-def _history_rows(t: Tables, admission: DataFrame) -> DataFrame:
-    """Admissions joined to their patient, doctor, bed, ward and hospital; rows with
-    any missing link drop out."""
+def _with_place(t: Tables, admission: DataFrame) -> DataFrame:
+    """Admissions joined to their doctor, bed, ward and hospital; rows with any missing link drop out."""
     return (
-        admission.join(t.patient.select("patient_id", F.col("name").alias("patient_name"),
-                                        F.col("age").alias("patient_age"), "emergency_level"), "patient_id")
-        .join(t.doctor.select("doctor_id", F.col("name").alias("doctor_name"), "specialization",
-                              "availability_status"), "doctor_id")
+        admission.join(t.doctor.select("doctor_id", F.col("name").alias("doctor_name"), "specialization",
+                                       "availability_status"), "doctor_id")
         .join(t.bed.select("bed_id", "bed_type", "ward_id"), "bed_id")
         .join(t.ward.select("ward_id", "ward_type", "hospital_id"), "ward_id")
         .join(t.hospital.select("hospital_id", F.col("name").alias("hospital_name")), "hospital_id")
     )
 
 
+def _history_rows(t: Tables, admission: DataFrame) -> DataFrame:
+    """Admissions joined to their patient, doctor, bed, ward and hospital; rows with
+    any missing link drop out."""
+    return _with_place(t, admission.join(
+        t.patient.select("patient_id", F.col("name").alias("patient_name"), F.col("age").alias("patient_age"),
+                         "emergency_level"), "patient_id"))
+
+
 HISTORY_COLUMNS = [
     "admission_id",
     "admission_date",
@@ -481,23 +486,28 @@ def patient_history(t: Tables, patient_id: int | None = None) -> DataFrame:
     )
 
 
+#: A task that builds lists of admissions gets about so many.
+ADMISSIONS_A_TASK = 100_000
+
+
 def patient_history_nested(t: Tables) -> DataFrame:
     """Each patient with the nested list of their admissions, newest first.
 
     The list is built per patient with collect_list and sorted by a struct whose
     leading fields are the sort keys; a patient's history is bounded by their own
-    admissions, never by a hot doctor or bed.
+    admissions, never by a hot doctor or bed.  Admissions are dealt by patient before
+    they are listed, to more tasks the more there are, so a task's memory stays the same.
     """
-    rows = _history_rows(t, t.admission).select(
-        "patient_id",
-        F.struct(
-            F.col("admission_date").alias("k1"),
-            F.col("admission_id").alias("k2"),
-            F.struct(*HISTORY_COLUMNS).alias("h"),
-        ).alias("e"),
-    )
-    hist = rows.groupBy("patient_id").agg(F.sort_array(F.collect_list("e"), asc=False).alias("es"))
-    hist = hist.select("patient_id", F.transform("es", lambda e: e["h"]).alias("history"))
+    first = ["admission_date", "admission_id"]
+    element = F.struct(*first, *(c for c in HISTORY_COLUMNS if c not in first)).alias("e")
+    rows = _with_place(t, t.admission).select("patient_id", element)
+    tasks = -(-t.admission.count() // ADMISSIONS_A_TASK)
+    more = tasks > int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "patient_id") if more else rows.repartition("patient_id")
+    hist = rows.join(t.patient.select("patient_id"), "patient_id").groupBy("patient_id").agg(
+        F.sort_array(F.collect_list("e"), asc=False).alias("es"))
+    hist = hist.select("patient_id", F.transform("es", lambda e: F.struct(*(e[c].alias(c) for c in HISTORY_COLUMNS))).alias(
+        "history"))
     empty = F.array().cast(hist.schema["history"].dataType)
     return t.patient.join(hist, "patient_id", "left").select(
         "patient_id", "name", "age", "gender", "emergency_level", F.coalesce("history", empty).alias("history")
