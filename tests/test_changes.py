@@ -141,6 +141,14 @@ def test_discharge_patients(spark, folder):
     assert {r.seq: r.reason for r in A.discharge_patients(t, cmds)[1].collect()} == want
 
 
+def test_some_kinds_are_classified_as_among_all(spark):
+    log = load_tables(spark, sf_dir("sf0.001")).api_request.dropDuplicates(["seq"])
+    want = Q.classify(log).filter("kind IN ('admit', 'discharge')")
+    some = Q.classify(log, ("admit", "discharge")).filter("kind != 'unknown'")
+    assert some.schema == want.schema
+    assert sorted(some.collect(), key=lambda r: r.seq) == sorted(want.collect(), key=lambda r: r.seq) != []
+
+
 def test_classify_made_up_requests(spark):
     ts = datetime.datetime(2026, 1, 1)
     # Made-up request bodies, including truncated JSON and numbers sent as text.

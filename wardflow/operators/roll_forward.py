@@ -171,6 +171,15 @@ def resources_before(requests: DataFrame, events: DataFrame, facts: dict[str, Da
         F.first("last", ignorenulls=True).alias("bed"))
 
 
+def stored_resources(requests: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """`requests` with the columns that `resources_before` finds if there are no events yet."""
+    # A bed that is stored twice must not double its requests.
+    beds = facts["bed_id"].groupBy("bed_id").agg(
+        F.sum(F.coalesce("referenced", F.lit(False)).cast("int")).alias("bed_admissions"),
+        F.first("stored_bed", ignorenulls=True).alias("bed"))
+    return requests.join(facts["patient_id"], "patient_id", "left").join(beds, "bed_id", "left")
+
+
 # --------------------------------------------------------------------------- judging requests
 
 def _with_checks(s: DataFrame) -> DataFrame:
@@ -240,9 +249,12 @@ def _judge(todo: DataFrame, judged: DataFrame | None, events: DataFrame, facts:
     `mistaken` has the keys of a request that the walk of its bed took for accepted and that was not, or the reverse.
     """
     kind = F.col("kind")
-    s = todo.join(
-        state_before(todo.filter(kind.isin("admit", "discharge")), events, "admission_id", last="admission").drop("admission_id"),
-        "seq", "left")
+    if judged is None:
+        s = todo.withColumn("admission", F.lit(None).cast(ADMISSION_STATE))
+    else:
+        s = todo.join(
+            state_before(todo.filter(kind.isin("admit", "discharge")), events, "admission_id", last="admission").drop(
+                "admission_id"), "seq", "left")
     # What an admission made by the feed has come to is read in the walk of its bed.
     asked_for = F.when(kind == "discharge", F.coalesce("admission", "asked_for")).otherwise(F.col("admission"))
     asked_for = F.when(kind == "discharge", asked_for.withField("status", F.lit("Active")).withField(
@@ -252,10 +264,10 @@ def _judge(todo: DataFrame, judged: DataFrame | None, events: DataFrame, facts:
     # A discharge acts on its admission's patient, doctor and bed.
     s = cut(s.withColumns({key: F.when(kind == "discharge", F.col("admission")[key]).otherwise(F.col(key))
                            for key in KEYS[1:]}))
-    s = s.join(resources_before(s.select("seq", "block", "kind", *KEYS), events, facts), "seq", "left")
     if judged is None:
-        s = s.withColumn("rested", F.lit(False))
+        s = stored_resources(s, facts).withColumn("rested", F.lit(False))
     else:
+        s = s.join(resources_before(s.select("seq", "block", "kind", *KEYS), events, facts), "seq", "left")
         s = s.join(judged.filter("reason = 'doctor_fatigued'").select("seq", F.lit(True).alias("rested")), "seq", "left")
     s = cut(_with_checks(s)).withColumn("ok", _reason(
         F.coalesce("rested", F.lit(False)), F.lit(True), F.lit(None).cast("int")).isNull())
@@ -329,7 +341,7 @@ def decide(requests: DataFrame, facts: dict[str, DataFrame], late_critical: Data
     nothing = requests.sparkSession.createDataFrame([], f"seq bigint, block int, ts timestamp_ntz, clock timestamp_ntz, "
                                                     f"kind string, {', '.join(f'{key} bigint' for key in KEYS)}, "
                                                     f"critical boolean, stays int, admission {ADMISSION_STATE}, "
-                                                    f"bed {BED_STATE}, doctor {DOCTOR_STATE}")
+                                                    f"bed {BED_STATE}, doctor {DOCTOR_STATE}").filter("false")
     while True:
         if passes is not None:
             passes.append(todo.count())

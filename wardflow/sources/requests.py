@@ -83,12 +83,16 @@ def _typed(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def classify(requests: DataFrame) -> DataFrame:
+def classify(requests: DataFrame, only: tuple[str, ...] = tuple(ROUTES)) -> DataFrame:
     """seq, ts, method, path, username, body, kind, target_id, valid, reason, plus one
-    typed column per declared body field (null where it does not apply)."""
+    typed column per declared body field (null where it does not apply).
+
+    Requests of kinds that are not in `only` are unknown; their fields are not read.
+    """
+    routes = {name: route for name, route in ROUTES.items() if name in only}
     kind = F.lit("unknown")
     target = F.lit(None).cast("bigint")
-    for name, (method, pattern, _) in reversed(list(ROUTES.items())):
+    for name, (method, pattern, _) in reversed(list(routes.items())):
         hit = (F.col("method") == method) & F.col("path").rlike(f"^{pattern}$")
         kind = F.when(hit, F.lit(name)).otherwise(kind)
         if "(" in pattern:
@@ -97,7 +101,7 @@ def classify(requests: DataFrame) -> DataFrame:
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & _ends_with_value("body")
     reason = F.when(F.col("kind") == "unknown", F.lit("unknown_route"))
-    for name, (_, _, fields) in ROUTES.items():
+    for name, (_, _, fields) in routes.items():
         if not fields:
             continue
         r = F.when(~is_object, F.lit("body_not_object"))
@@ -107,8 +111,9 @@ def classify(requests: DataFrame) -> DataFrame:
     # Extract a field only for the routes that declare it.
     typed = []
     for f in _all_fields():
-        kinds = [k for k, (_, _, fields) in ROUTES.items() if f in fields]
-        typed.append(F.when(F.col("kind").isin(kinds), _typed(v, f)).alias(f))
+        kinds = [k for k, (_, _, fields) in routes.items() if f in fields]
+        none = F.lit(None).cast("int" if f in INT32_FIELDS else "bigint" if is_integer_field(f) else "string")
+        typed.append((F.when(F.col("kind").isin(kinds), _typed(v, f)) if kinds else none).alias(f))
     return df.select(
         "seq", "ts", "method", "path", "username", "body", "kind", "target_id",
         reason.isNull().alias("valid"), reason.alias("reason"), *typed,

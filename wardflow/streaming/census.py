@@ -52,7 +52,7 @@ def apply_request_batch(batch: DataFrame, batch_id: int, version: str, initial:
     """Replay one micro-batch of request-log rows, each new to the stream, onto the committed state."""
     spark = batch.sparkSession
     t = current_state(spark, initial, state_root)
-    classified = cut(rq.classify(batch).filter(F.col("kind").isin("admit", "discharge")))
+    classified = cut(rq.classify(batch, ("admit", "discharge")).filter("kind != 'unknown'"))
     clocks = cut(adm._clocks(classified))
     judged = cut(forward.decide_census(t, classified, clocks))
     outcomes = judged.select("seq", "kind", F.col("reason").isNull().alias("accepted"), "reason")
